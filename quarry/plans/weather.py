@@ -97,8 +97,9 @@ def flat_fields(doc: Column) -> list[Column]:
 def flatten_responses(ok: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten usable responses: ``keep`` columns, ``run_date`` and the ten fields."""
     keep = keep if keep is not None else ["request_id", "run_date"]
-    doc = parse_document("body")
-    return ok.select(*keep, *flat_fields(doc))
+    # Parse once into a struct column, then read its fields.
+    parsed = ok.select(*keep, parse_document("body").alias("__doc"))
+    return parsed.select(*keep, *flat_fields(F.col("__doc")))
 
 
 def validate_flat(flat: DataFrame) -> DataFrame:
@@ -128,9 +129,10 @@ def load_rows(responses: DataFrame) -> DataFrame:
 
 def condition_fields(ok: DataFrame) -> DataFrame:
     """Nested optional fields: wind gust and the weather conditions."""
-    doc = parse_document("body")
+    parsed = ok.select("request_id", parse_document("body").alias("__doc"))
+    doc = F.col("__doc")
     conditions = doc["weather"]
-    return ok.select(
+    return parsed.select(
         "request_id",
         doc["wind"]["gust"].alias("wind_gust"),
         F.when(conditions.isNotNull(), F.size(conditions)).alias("condition_count"),
@@ -204,8 +206,23 @@ def weather_etl(
 def documents_for_date(spark: SparkSession, landing: str, run_date: str) -> DataFrame:
     """Flatten the documents landed for one run date, reading only that date's folder."""
     landed = read_landed(spark, landing, LANDED_SCHEMA, "run_date", run_date)
-    doc = parse_document("body")
-    return landed.select("run_date", *flat_fields(doc))
+    parsed = landed.select("run_date", parse_document("body").alias("__doc"))
+    return parsed.select("run_date", *flat_fields(F.col("__doc")))
+
+
+def weather_documents_for_date(
+    spark: SparkSession, data_dir: str, run_date: str = "2022-05-04", landing: str | None = None
+) -> DataFrame:
+    """Flatten the documents of one run date from the landing zone.
+
+    Without ``landing`` the responses are landed first into a fresh landing
+    zone (as :func:`weather_response_landing` does); either way only the
+    folder of ``run_date`` is read back.
+    """
+    if landing is None:
+        landing = job_dir(spark, "weather_landing")
+        land_responses(read_responses(spark, data_dir), landing)
+    return documents_for_date(spark, landing, run_date)
 
 
 # ---------------------------------------------------------------- jobs (spark, data_dir)

@@ -64,12 +64,20 @@ def read_landed(
     if isinstance(dates, str):
         dates = [dates]
     root = path.rstrip("/")
-    folders = [f"{root}/{date_col}={d}" for d in dates]
+    folders = [f for f in (f"{root}/{date_col}={d}" for d in dates) if path_exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], full)
     return reader.json(folders)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists.
 
