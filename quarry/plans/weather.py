@@ -193,14 +193,20 @@ def weather_etl(
     # are a short list (one per day), so they are fetched to plan the read.
     dates = [str(r[0]) for r in ok.select("run_date").distinct().collect()]
     landed = read_landed(spark, landing, LANDED_SCHEMA, "run_date", dates)
-    marked = validate_flat(flatten_responses(landed, ["request_id", "run_date"]))
-    marked.filter(~F.col("valid")).select(
-        "request_id", "run_date", "reason", *CHECKED_FIELDS
-    ).write.mode("append").parquet(quarantine)
-    rows = to_target_rows(marked.filter(F.col("valid")))
-    ensure_table(spark, target, WEATHER_TARGET_SCHEMA)
-    append_table(rows, target, WEATHER_TARGET_SCHEMA)
-    return rows
+    # Parsed once, used by the two writes below (recomputed from the landing
+    # zone if an executor holding it is lost).
+    marked = validate_flat(flatten_responses(landed, ["request_id", "run_date"])).persist()
+    try:
+        marked.filter(~F.col("valid")).select(
+            "request_id", "run_date", "reason", *CHECKED_FIELDS
+        ).write.mode("append").parquet(quarantine)
+        ensure_table(spark, target, WEATHER_TARGET_SCHEMA)
+        append_table(to_target_rows(marked.filter(F.col("valid"))), target, WEATHER_TARGET_SCHEMA)
+    finally:
+        marked.unpersist()
+    return to_target_rows(
+        validate_flat(flatten_responses(landed, ["request_id", "run_date"])).filter(F.col("valid"))
+    )
 
 
 def documents_for_date(spark: SparkSession, landing: str, run_date: str) -> DataFrame:

@@ -7,10 +7,14 @@ through the driver.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import session_conf
+
 
 def publish_dataset(df: DataFrame, uri: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` under ``uri``, replacing whatever was there, and return it read back.
@@ -34,14 +38,17 @@ def land_by_date(df: DataFrame, path: str, date_col: str) -> None:
     """
     # Rebalance on the date first: each date is written by few tasks (few
     # files per folder instead of one per task), while AQE splits a date that
-    # holds a large share of the rows across several tasks.
-    (
-        df.hint("rebalance", date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .json(path)
-    )
+    # holds a large share of the rows across several tasks.  Coalescing is off
+    # for this write: a backfill of many small dates costs per file, not per
+    # byte, so the writers must stay parallel.
+    with session_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (
+            df.hint("rebalance", date_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(date_col)
+            .json(path)
+        )
 
 
 def read_landed(
@@ -60,14 +67,33 @@ def read_landed(
     full = T.StructType(list(schema.fields) + [T.StructField(date_col, T.DateType())])
     reader = spark.read.schema(full).option("basePath", path)
     if dates is None:
-        return reader.json(path)
+        with listing_on_driver(spark):
+            return reader.json(path)
     if isinstance(dates, str):
         dates = [dates]
     root = path.rstrip("/")
     folders = [f for f in (f"{root}/{date_col}={d}" for d in dates) if path_exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], full)
-    return reader.json(folders)
+    with listing_on_driver(spark, len(folders)):
+        return reader.json(folders)
+
+
+# Up to this many folders are listed by the driver itself; a Spark job per
+# listing costs more than it saves for a few years of daily folders.
+DRIVER_LISTING_LIMIT = 1024
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+@contextmanager
+def listing_on_driver(spark: SparkSession, folders: int = DRIVER_LISTING_LIMIT):
+    """List up to ``DRIVER_LISTING_LIMIT`` folders on the driver while a relation is created."""
+    current = int(spark.conf.get(_LISTING_THRESHOLD))
+    if folders > DRIVER_LISTING_LIMIT or current >= DRIVER_LISTING_LIMIT:
+        yield
+        return
+    with session_conf(spark, {_LISTING_THRESHOLD: str(DRIVER_LISTING_LIMIT)}):
+        yield
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
