@@ -14,7 +14,7 @@ of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import first_chars, lower_upper
@@ -181,6 +181,20 @@ def latest_with_midnight_rows(
     )
 
 
+def top_descriptions_by_type(base: DataFrame, k: int = 3) -> DataFrame:
+    """For every primary type, its ``k`` most frequent descriptions.
+
+    Counts first (one row per type and description), then ranks within each
+    type; the ranking sees only the counted groups, and Spark keeps at most
+    ``k`` rows per type before the window's shuffle.
+    """
+    counts = count_by(base, "primary_type", "description")
+    order = Window.partitionBy("primary_type").orderBy(
+        F.col("count").desc(), F.col("description").asc_nulls_last()
+    )
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def report_time_formats(raw: DataFrame) -> DataFrame:
     """Parse every report time under the known formats; label the one that matched."""
     value, label = parse_timestamp_first("date", REPORT_TIME_FORMATS)
@@ -346,6 +360,10 @@ def location_arrest_rates(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     )
 
 
+def description_top3_by_type(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return top_descriptions_by_type(base_incidents(spark, data_dir, cutoff), 3)
+
+
 def top_districts(spark: SparkSession, data_dir: str, cutoff: str = "2018-11-11 00:00:00", k: int = 10) -> DataFrame:
     """Which districts have the most incidents up to a cutoff, and what share ended in an arrest.
 
@@ -358,6 +376,7 @@ def top_districts(spark: SparkSession, data_dir: str, cutoff: str = "2018-11-11
     return with_rank(rated.orderBy(*order).limit(k), order)
 
 
+
 # ---------------------------------------------------------------- statements (DuckDB)
 
 
@@ -485,6 +504,12 @@ NON_CRIMINAL_DESCRIPTION_COUNTS_SQL = _BASE_CTE + (
     "ORDER BY count DESC, description ASC NULLS LAST"
 )
 
+DESCRIPTION_TOP3_BY_TYPE_SQL = _BASE_CTE + (
+    "SELECT * FROM (SELECT primary_type, description, count, row_number() OVER (PARTITION BY primary_type "
+    "ORDER BY count DESC, description ASC NULLS LAST)::INTEGER AS rank FROM "
+    "(SELECT primary_type, description, count(*)::BIGINT AS count FROM base GROUP BY 1, 2)) WHERE rank <= 3"
+)
+
 _STATION_KEYS = "(SELECT district AS station_district, district_name, lpad(district, 3, '0') AS format_district FROM police_stations)"
 
 DISTRICT_ARREST_COUNTS_SQL = _BASE_CTE + (
@@ -497,3 +522,12 @@ INCIDENT_STATION_ENRICHMENT_SQL = _BASE_CTE + (
     "SELECT base.*, s.station_district, s.district_name, s.format_district FROM base "
     "LEFT JOIN " + _STATION_KEYS + " s ON base.district = s.format_district"
 )
+
+
+TOP_DISTRICTS_SQL = _BASE_CTE + (
+    "SELECT *, row_number() OVER (ORDER BY incidents DESC, district_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS rank "
+    "FROM (SELECT c.district, s.district_name, c.incidents, c.arrests, (c.arrests / c.incidents)::DOUBLE AS arrest_share FROM "
+    "(SELECT district, count(*)::BIGINT AS incidents, (count(*) FILTER (WHERE arrest = 'true'))::BIGINT AS arrests FROM base GROUP BY 1) c "
+    "LEFT JOIN (SELECT district_name, lpad(district, 3, '0') AS format_district FROM police_stations) s "
+    "ON c.district = s.format_district) ORDER BY incidents DESC, district_name ASC NULLS LAST, district ASC NULLS LAST LIMIT 10"
+)
