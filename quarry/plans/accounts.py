@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, is_small
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.files import read_table
 from quarry.sources.jdbc import TableRef
 
@@ -66,6 +67,7 @@ def exchange_roles(spark: SparkSession, roles: TableRef, accounts: TableRef, new
     from a one-row ``supervisor`` frame and the job fails if it exists; a
     ``supervisor`` row is then appended to ``roles`` by column name.
     """
+    ensure_checkpoint_dir(spark)
     pairs = roles_with_accounts(roles.read(spark), accounts.read(spark)).checkpoint(eager=True)
     new_table.create(supervisor_row(spark))
     roles.append(supervisor_row(spark))

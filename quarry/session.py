@@ -82,6 +82,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``Dataset.checkpoint`` has a shared folder to write to."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     """A folder for one job's output under :func:`work_root`.
 

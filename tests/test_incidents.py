@@ -145,3 +145,20 @@ def test_group_counts_add_up_to_the_base_size(spark, small_dir):
     for job, column in [("primary_type_counts", "count"), ("weekday_counts", "count"), ("hourly_incident_profile", "incidents")]:
         total = getattr(incidents, job)(spark, small_dir).agg(F.sum(column)).first()[0]
         assert total == base_size
+
+
+def test_exact_duplicates_without_prefilter_agree(spark, odd_dir):
+    from quarry.operators.dedup import exact_duplicates
+
+    raw = incidents.read_incidents(spark, odd_dir)
+    fast = sorted(map(tuple, exact_duplicates(raw).collect()), key=str)
+    direct = sorted(map(tuple, exact_duplicates(raw, max_candidates=0).collect()), key=str)
+    assert fast == direct and len(fast) > 0
+
+
+def test_exact_duplicates_treat_nulls_and_signed_zero_as_equal(spark):
+    from quarry.operators.dedup import exact_duplicates
+
+    df = spark.createDataFrame([("1", None, 0.0), ("1", None, -0.0), (None, "a", 1.0), ("1", None, 1.0)], "a string, b string, c double")
+    got = [(r.a, r.b, r.c, r.copies) for r in exact_duplicates(df).collect()]
+    assert got == [("1", None, 0.0, 2)]

@@ -132,3 +132,15 @@ def test_merge_replaces_loaded_city_days(spark):
 def test_job_matches_statement(spark, small_dir, odd_dir, job):
     for f in (small_dir, odd_dir):
         assert_same(getattr(weather, job)(spark, f), getattr(weather, job.upper() + "_SQL"), f)
+
+
+def test_duplicate_keys_compare_copies_in_full(spark):
+    from quarry.operators.dedup import duplicate_keys
+
+    df = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "c"), (None, "x"), (None, "x")], "request_id bigint, body string"
+    )
+    got = sorted((r.request_id or 0, r.copies, r.identical) for r in duplicate_keys(df, "request_id").collect())
+    assert got == [(0, 2, True), (1, 2, True), (2, 2, False)]
+    direct = sorted((r.request_id or 0, r.copies, r.identical) for r in duplicate_keys(df, "request_id", max_candidates=0).collect())
+    assert direct == got
