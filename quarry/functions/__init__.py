@@ -20,6 +20,7 @@ from quarry.functions.times import (
     parse_timestamp,
     parse_timestamp_first,
     shift_date,
+    stamp_run_date,
     weekday_name,
     weekday_number,
 )
@@ -42,6 +43,7 @@ __all__ = [
     "parse_timestamp_first",
     "shift_date",
     "split_fields",
+    "stamp_run_date",
     "strip_control",
     "weekday_name",
     "weekday_number",

@@ -69,3 +69,10 @@ def weekday_number(c: Column | str) -> Column:
 def weekday_name(c: Column | str) -> Column:
     """Short English weekday name: Sun, Mon, ..., Sat."""
     return F.date_format(_col(c), "E")
+
+
+def stamp_run_date(run_date: str | Column) -> Column:
+    """The processing date: one literal date, or a date column for a multi-day backfill."""
+    if isinstance(run_date, str):
+        return F.lit(run_date).cast("date")
+    return run_date.cast("date")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.dedup import duplicate_keys, latest_per_key
+from quarry.operators.sets import cached_scan
 from quarry.operators.validation import mark_valid, split_by_status
 from quarry.schemas import (
     WEATHER_DOCUMENT_SCHEMA,
@@ -195,15 +196,12 @@ def weather_etl(
     landed = read_landed(spark, landing, LANDED_SCHEMA, "run_date", dates)
     # Parsed once, used by the two writes below (recomputed from the landing
     # zone if an executor holding it is lost).
-    marked = validate_flat(flatten_responses(landed, ["request_id", "run_date"])).persist()
-    try:
+    with cached_scan(validate_flat(flatten_responses(landed, ["request_id", "run_date"]))) as marked:
         marked.filter(~F.col("valid")).select(
             "request_id", "run_date", "reason", *CHECKED_FIELDS
         ).write.mode("append").parquet(quarantine)
         ensure_table(spark, target, WEATHER_TARGET_SCHEMA)
         append_table(to_target_rows(marked.filter(F.col("valid"))), target, WEATHER_TARGET_SCHEMA)
-    finally:
-        marked.unpersist()
     return to_target_rows(
         validate_flat(flatten_responses(landed, ["request_id", "run_date"])).filter(F.col("valid"))
     )

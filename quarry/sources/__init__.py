@@ -6,8 +6,10 @@ from quarry.sources.files import (
     scan_csv_inferred,
     scan_json,
     scan_lines,
+    scan_numbered_lines,
     scan_parquet,
     scan_text,
+    sql_over_views,
     table_from_rows,
 )
 
@@ -17,7 +19,9 @@ __all__ = [
     "scan_csv_inferred",
     "scan_json",
     "scan_lines",
+    "scan_numbered_lines",
     "scan_parquet",
     "scan_text",
+    "sql_over_views",
     "table_from_rows",
 ]

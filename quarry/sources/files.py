@@ -82,6 +82,30 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line with ``file_name``, 1-based ``line_no`` and ``value``.
+
+    Each file is read whole by one task (line numbers need the file's start),
+    so this suits many small files, such as daily text drops; large single
+    files should go through :func:`scan_lines`.  A final line break does not
+    start an extra empty line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace(F.col("value"), "\\r?\\n$", "").alias("text"),
+    )
+    return files.select(
+        "file_name", F.posexplode(F.split(F.col("text"), "\\r?\\n")).alias("pos", "value")
+    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+
+
+def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def scan_json(
     spark: SparkSession,
     path: str,
