@@ -177,10 +177,13 @@ def weather_etl(
 ) -> DataFrame:
     """Land, flatten, validate and load one batch of responses.
 
-    1. Responses that are not status 200 are appended to ``failed`` as rows.
-    2. Bodies of the others are landed per run date (those dates replaced).
+    1. Responses that are not status 200 are kept in ``failed`` as rows.
+    2. Bodies of the others are landed per run date.
     3. The landed documents of those dates are flattened and validated.
     4. Rejects go to ``quarantine`` with the failing column names.
+
+    ``failed``, the landing zone and ``quarantine`` are partitioned by run
+    date, and a rerun replaces exactly the dates it covers.
     5. The target table is created if missing (existing rows kept) and the
        valid rows are appended by column name.
 
@@ -188,7 +191,7 @@ def weather_etl(
     """
     spark = responses.sparkSession
     ok, bad = split_by_status(responses)
-    bad.write.mode("append").parquet(failed)
+    land_by_date(bad, failed, "run_date", fmt="parquet")
     land_responses(responses, landing)
     # Read back only the folders of this batch's dates.  The distinct dates
     # are a short list (one per day), so they are fetched to plan the read.
@@ -197,9 +200,8 @@ def weather_etl(
     # Parsed once, used by the two writes below (recomputed from the landing
     # zone if an executor holding it is lost).
     with cached_scan(validate_flat(flatten_responses(landed, ["request_id", "run_date"]))) as marked:
-        marked.filter(~F.col("valid")).select(
-            "request_id", "run_date", "reason", *CHECKED_FIELDS
-        ).write.mode("append").parquet(quarantine)
+        rejects = marked.filter(~F.col("valid")).select("request_id", "run_date", "reason", *CHECKED_FIELDS)
+        land_by_date(rejects, quarantine, "run_date", fmt="parquet")
         ensure_table(spark, target, WEATHER_TARGET_SCHEMA)
         append_table(to_target_rows(marked.filter(F.col("valid"))), target, WEATHER_TARGET_SCHEMA)
     return to_target_rows(

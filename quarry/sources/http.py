@@ -12,15 +12,21 @@ action, so persist or write the result before using it twice.
 
 from __future__ import annotations
 
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The per-partition fetch and the default transport travel to the Python
+# workers by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # (url, query parameters) -> (status code or None, body text or None)
 Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
 

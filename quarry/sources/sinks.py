@@ -29,12 +29,12 @@ def publish_dataset(df: DataFrame, uri: str, fmt: str = "parquet") -> DataFrame:
     return reader.load(uri)
 
 
-def land_by_date(df: DataFrame, path: str, date_col: str) -> None:
+def land_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "json") -> None:
     """Land rows in one folder per date; a rerun replaces only the dates it writes.
 
-    Rows are written as JSON Lines, so text fields (including documents with
-    line breaks) round-trip byte for byte.  Dynamic partition overwrite leaves
-    every date not present in ``df`` untouched.
+    By default rows are written as JSON Lines, so text fields (including
+    documents with line breaks) round-trip byte for byte.  Dynamic partition
+    overwrite leaves every date not present in ``df`` untouched.
     """
     # Rebalance on the date first: each date is written by few tasks (few
     # files per folder instead of one per task), while AQE splits a date that
@@ -47,7 +47,8 @@ def land_by_date(df: DataFrame, path: str, date_col: str) -> None:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(date_col)
-            .json(path)
+            .format(fmt)
+            .save(path)
         )
 
 

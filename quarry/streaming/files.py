@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 # How often a long-running query polls its folder for new files.
 POLL_INTERVAL = "30 seconds"
+# Files per micro-batch: a backfill of many files is split into batches of
+# bounded size instead of one batch holding all history.
+MAX_FILES_PER_BATCH = 1000
 
 
 def stream_file_arrivals(
@@ -19,7 +22,7 @@ def stream_file_arrivals(
     schema: T.StructType,
     glob: str | None = None,
     options: dict | None = None,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the rows of files appearing in ``folder`` (matching ``glob``).
 

@@ -144,3 +144,15 @@ def test_duplicate_keys_compare_copies_in_full(spark):
     assert got == [(0, 2, True), (1, 2, True), (2, 2, False)]
     direct = sorted((r.request_id or 0, r.copies, r.identical) for r in duplicate_keys(df, "request_id", max_candidates=0).collect())
     assert direct == got
+
+
+def test_etl_rerun_replaces_dates_in_side_outputs(spark, odd_dir, scratch_dir):
+    responses = weather.read_responses(spark, odd_dir)
+    paths = dict(landing=f"{scratch_dir}/l", target=f"{scratch_dir}/t", quarantine=f"{scratch_dir}/q", failed=f"{scratch_dir}/f")
+    first = weather.weather_etl(responses, **paths).count()
+    counts = {k: spark.read.format("json" if k == "landing" else "parquet").load(v).count() for k, v in paths.items() if k != "target"}
+    weather.weather_etl(responses, **paths)
+    again = {k: spark.read.format("json" if k == "landing" else "parquet").load(v).count() for k, v in paths.items() if k != "target"}
+    assert again == counts
+    # The target itself is a plain append; rerun-safe loading goes through the merge or the stream.
+    assert spark.read.parquet(paths["target"]).count() == 2 * first
