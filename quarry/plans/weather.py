@@ -336,6 +336,16 @@ def duplicate_response_requests(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicate_keys(read_responses(spark, data_dir), "request_id")
 
 
+def weather_failed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed calls per run date and status (NULL status: no response), with first and last call time."""
+    _, bad = split_by_status(read_responses(spark, data_dir))
+    return bad.groupBy("run_date", "status_code").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+    )
+
+
 def weather_rejects_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_valid_counts(weather_validation(spark, data_dir))
 
@@ -357,6 +367,11 @@ def weather_rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILED_RESPONSES_SQL = "SELECT * FROM weather_responses WHERE status_code IS DISTINCT FROM 200"
 
+WEATHER_FAILED_DAILY_SQL = (
+    "SELECT run_date, status_code, count(*)::BIGINT AS failures, min(requested_at) AS first_requested_at, "
+    "max(requested_at) AS last_requested_at FROM weather_responses WHERE status_code IS DISTINCT FROM 200 GROUP BY 1, 2"
+)
+
 RESPONSE_STATUS_DAILY_SQL = (
     "SELECT run_date, status_code, count(*)::BIGINT AS responses, count(DISTINCT request_id)::BIGINT AS distinct_requests "
     "FROM weather_responses GROUP BY 1, 2"

@@ -128,7 +128,7 @@ def test_merge_replaces_loaded_city_days(spark):
     assert merged == [("A", 1, "late"), ("A", 2, "keep"), ("A", 2, "keep"), ("A ", 1, "padded")]
 
 
-@pytest.mark.parametrize("job", ["failed_responses", "response_status_daily", "late_landed_responses", "duplicate_response_requests", "weather_response_landing"])
+@pytest.mark.parametrize("job", ["failed_responses", "weather_failed_daily", "response_status_daily", "late_landed_responses", "duplicate_response_requests", "weather_response_landing"])
 def test_job_matches_statement(spark, small_dir, odd_dir, job):
     for f in (small_dir, odd_dir):
         assert_same(getattr(weather, job)(spark, f), getattr(weather, job.upper() + "_SQL"), f)
