@@ -159,7 +159,7 @@ def merge_into_target(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     return kept.select(*WEATHER_TARGET_COLUMNS).unionByName(fresh)
 
 
-# ---------------------------------------------------------------- pipeline
+# ---------------------------------------------------------------- load steps
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:

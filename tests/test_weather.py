@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-import weather_reference as ref
+import weather_rules as rules
 from compare import _key, _norm, assert_same, spark_rows
 from quarry.plans import weather
 
@@ -20,36 +20,36 @@ def folder(request, small_dir, odd_dir):
     return small_dir if request.param == "small" else odd_dir
 
 
-def test_flatten_matches_reference(spark, folder):
+def test_flatten_matches_plain_python(spark, folder):
     got = _sorted(spark_rows(weather.weather_flatten(spark, folder)))
-    want = _sorted([tuple(_norm(v) for v in (rid, rd, *[f[k] for k in ref.FIELDS])) for rid, rd, _, f in ref.flattened(folder)])
+    want = _sorted([tuple(_norm(v) for v in (rid, rd, *[f[k] for k in rules.FIELDS])) for rid, rd, _, f in rules.flattened(folder)])
     assert got == want
 
 
-def test_validation_matches_reference(spark, folder):
+def test_validation_matches_plain_python(spark, folder):
     got = _sorted(spark_rows(weather.weather_validation(spark, folder)))
-    want = _sorted([(rid, _norm(rd), ref.reason(f) is None, ref.reason(f)) for rid, rd, _, f in ref.flattened(folder)])
+    want = _sorted([(rid, _norm(rd), rules.reason(f) is None, rules.reason(f)) for rid, rd, _, f in rules.flattened(folder)])
     assert got == want
 
 
-def test_daily_etl_appends_reference_rows(spark, folder, scratch_dir):
+def test_daily_etl_appends_plain_python_rows(spark, folder, scratch_dir):
     got = _sorted(spark_rows(weather.weather_daily_etl(spark, folder, root=scratch_dir)))
-    want = _sorted([tuple(_norm(v) for v in r) for r in ref.load_rows(folder)])
+    want = _sorted([tuple(_norm(v) for v in r) for r in rules.load_rows(folder)])
     assert got == want
     target = spark.read.parquet(f"{scratch_dir}/weather_table")
     assert target.count() == len(want)
     quarantined = spark.read.parquet(f"{scratch_dir}/quarantine").count()
     failed = spark.read.parquet(f"{scratch_dir}/failed").count()
-    assert quarantined + len(want) + failed == len(ref.responses(folder))
+    assert quarantined + len(want) + failed == len(rules.responses(folder))
 
 
-def test_derived_reports_match_reference(spark, folder):
-    rows = ref.load_rows(folder)
-    flat = ref.flattened(folder)
+def test_derived_reports_match_plain_python(spark, folder):
+    rows = rules.load_rows(folder)
+    flat = rules.flattened(folder)
     per_date = {}
     for _, rd, _, f in flat:
         v, r = per_date.get(rd, (0, 0))
-        per_date[rd] = (v + (ref.reason(f) is None), r + (ref.reason(f) is not None))
+        per_date[rd] = (v + (rules.reason(f) is None), r + (rules.reason(f) is not None))
     got = {r.run_date: (r.valid, r.rejected) for r in weather.weather_rejects_daily(spark, folder).collect()}
     assert got == per_date
     docs = [r.doc for r in weather.weather_rows_as_json(spark, folder).collect()]
@@ -57,18 +57,18 @@ def test_derived_reports_match_reference(spark, folder):
 
     # Measures are written as the shortest text of their 32-bit value; narrow them back to compare.
     def narrowed(doc):
-        return tuple(_norm(ref.f32(v) if isinstance(v, float) else v) for v in json.loads(doc).values())
+        return tuple(_norm(rules.f32(v) if isinstance(v, float) else v) for v in json.loads(doc).values())
 
     parsed = _sorted([narrowed(d) for d in docs])
     assert parsed == _sorted([tuple(_norm(v) for v in (*r[:4], r[4].isoformat(), *r[5:])) for r in rows])
     assert list(json.loads(docs[0]).keys()) == weather.WEATHER_TARGET_COLUMNS
 
 
-def test_conditions_match_reference(spark, folder):
+def test_conditions_match_plain_python(spark, folder):
     import json
 
     want = []
-    for rid, _, _, status, body in [(r[0], r[2], r[3], r[4], r[5]) for r in ref.responses(folder)]:
+    for rid, _, _, status, body in [(r[0], r[2], r[3], r[4], r[5]) for r in rules.responses(folder)]:
         if status != 200:
             continue
         try:
