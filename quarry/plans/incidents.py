@@ -44,7 +44,7 @@ from quarry.operators.ranking import sort_by_count, sorted_distinct, top_k_by_co
 from quarry.plans.stations import read_stations
 from quarry.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from quarry.session import job_dir
-from quarry.sources.files import read_table
+from quarry.sources.files import read_table, scan_csv, snake_case_columns
 
 # Base-table cutoff and the day the one-day questions look at.
 DEFAULT_CUTOFF = "2018-11-11 00:00:00"
@@ -71,6 +71,20 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_reports", INCIDENT_SCHEMA)
 
 
+def incidents_from_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Raw incident reports from the open-data CSV export (header names like ``Case Number``).
+
+    Every column is read as text; the record id (``ID``) becomes a 64-bit
+    integer, and only the columns the jobs use are kept, in table order.
+    """
+    raw = snake_case_columns(scan_csv(spark, path, null_value=null_value))
+    if "id" in raw.columns and "incident_id" not in raw.columns:
+        raw = raw.withColumnRenamed("id", "incident_id")
+    return raw.select(
+        F.col("incident_id").try_cast("bigint").alias("incident_id"), *INCIDENT_COLUMNS[1:]
+    )
+
+
 def incident_base(raw: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Parse the report time and keep reports at or before ``cutoff``.
 

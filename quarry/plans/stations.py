@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.strings import pad_key, split_fields
 from quarry.operators.filters import drop_header_lines, filter_at_least, filter_in
 from quarry.schemas import STATION_COLUMNS, STATION_SCHEMA
-from quarry.sources.files import read_table
+from quarry.sources.files import read_table, scan_csv, snake_case_columns
 
 # Fields kept by the line-based lookup: key, name, address and zip.
 TEXT_FIELD_POSITIONS = {"district": 0, "district_name": 1, "address": 2, "zip": 5}
@@ -25,6 +25,15 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "police_stations", STATION_SCHEMA)
 
 
+def stations_from_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """The station list from its CSV file (upper-case headers, quoted fields with line breaks).
+
+    Read with ``multiLine`` so a quoted address ending in a line break stays
+    one record; the file is small and fixed, so reading it in one task is fine.
+    """
+    return snake_case_columns(scan_csv(spark, path, multi_line=True, null_value=null_value)).select(*STATION_COLUMNS)
+
+
 def padded_keys(stations: DataFrame, width: int = 3) -> DataFrame:
     return stations.select("district", "district_name", pad_key("district", width).alias("format_district"))
 

@@ -41,13 +41,15 @@ def scan_csv(
     path: str,
     schema: T.StructType | str | None = None,
     multi_line: bool = False,
+    null_value: str | None = None,
 ) -> DataFrame:
     """CSV with a header and quoted fields.
 
     Without ``schema`` every column is text, named from the header.  Set
     ``multi_line`` for files whose quoted fields contain line breaks; such
     files cannot be split across tasks, so keep it for small tables.
-    Surrounding blanks are kept and empty quoted text stays empty.
+    Surrounding blanks are kept.  Empty fields are NULL unless ``null_value``
+    names another marker for missing values (then ``""`` is empty text).
     """
     reader = (
         spark.read.option("header", True)
@@ -56,11 +58,38 @@ def scan_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
     )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str | None = None) -> None:
+    """Write CSV with a header that :func:`scan_csv` reads back.
+
+    Surrounding blanks are kept (the writer trims them by default) and fields
+    with commas, quotes or line breaks are quoted.  CSV cannot tell empty
+    text from a missing value unless NULL has its own marker: with the same
+    ``null_value`` on both sides (``\\N`` is customary) the round trip is exact.
+    """
+    writer = (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+    )
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename header names such as ``Case Number`` to ``case_number``."""
+    return df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])
+
+
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with types inferred from the data; blank fields are NULL.
 

@@ -109,3 +109,27 @@ def test_sql_over_views(spark):
     a = spark.createDataFrame([("b", 6), ("b", 1), ("c", 4)], "name string, value int")
     out = sql_over_views(spark, "SELECT name AS Name, SUM(value) AS Sum FROM kv GROUP BY name ORDER BY name", kv=a)
     assert [tuple(r) for r in out.collect()] == [("b", 7), ("c", 4)]
+
+
+def test_csv_round_trip_of_incidents_and_stations(spark, odd_dir, scratch_dir):
+    from quarry.plans import incidents, stations
+    from quarry.sources.files import write_csv
+
+    raw = incidents.read_incidents(spark, odd_dir)
+    export = raw.toDF(*["ID" if c == "incident_id" else c.replace("_", " ").title() for c in raw.columns])
+    write_csv(export, f"{scratch_dir}/exact", null_value="\\N")
+    back = incidents.incidents_from_csv(spark, f"{scratch_dir}/exact", null_value="\\N")
+    assert back.columns == raw.columns
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    # Without a NULL marker, empty text comes back as NULL (as in the open-data export).
+    write_csv(export, f"{scratch_dir}/plain")
+    plain = incidents.incidents_from_csv(spark, f"{scratch_dir}/plain")
+    blanked = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c != "incident_id" else F.col(c) for c in raw.columns])
+    assert plain.exceptAll(blanked).count() == 0 and blanked.exceptAll(plain).count() == 0
+
+    st = stations.read_stations(spark, odd_dir)
+    header = st.toDF(*[c.upper().replace("_", " ") for c in st.columns]).coalesce(1)
+    write_csv(header, f"{scratch_dir}/stations_csv", null_value="\\N")
+    again = stations.stations_from_csv(spark, f"{scratch_dir}/stations_csv", null_value="\\N")
+    assert again.count() == st.count()
+    assert again.exceptAll(st).count() == 0 and st.exceptAll(again).count() == 0
