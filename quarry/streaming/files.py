@@ -93,3 +93,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole result at ``path`` (for complete-mode aggregates)."""
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def append_unseen(batch: DataFrame, target, keys: list[str]) -> None:
+    """Append the rows of ``batch`` whose ``keys`` are not in ``target`` yet.
+
+    For targets that cannot replace a batch's output (a database table), this
+    makes a replayed micro-batch harmless: rows it already wrote are skipped.
+    ``target`` is a :class:`quarry.sources.jdbc.TableRef`; there must be a
+    single writer.  Comparing is an anti join on the keys (a shuffle join, or
+    a broadcast of the batch's keys by AQE when they are small).
+    """
+    spark = batch.sparkSession
+    existing = target.read(spark).select(*keys)
+    fresh = batch.join(existing, keys, "left_anti")
+    target.append(fresh)

@@ -66,3 +66,51 @@ def test_segment_means_on_arrival_equal_batch(spark, odd_dir, scratch_dir):
     got = jobs.segment_means_on_arrival(spark, source, root=root)
     want = passengers.branch_mean_ages(spark, odd_dir).select(*got.columns)
     assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
+
+
+def test_replayed_batch_after_a_crash_is_counted_once(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.schemas import WEATHER_RESPONSE_SCHEMA
+    from quarry.streaming.files import run_incremental, stream_file_arrivals, write_batch
+
+    source = f"{scratch_dir}/landing"
+    os.makedirs(source)
+    responses = weather.read_responses(spark, small_dir)
+    land = _stage_parts(spark, responses, source, "weather_responses", 2)
+    land(0)
+    land(1)
+    out_a, out_b, checkpoint = f"{scratch_dir}/a", f"{scratch_dir}/b", f"{scratch_dir}/cp"
+    crashed = []
+
+    def handle(batch, batch_id):
+        write_batch(batch.select("request_id"), out_a, batch_id)
+        if not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash between two writes")
+        write_batch(batch.select("request_id"), out_b, batch_id)
+
+    def stream():
+        return stream_file_arrivals(spark, source, "parquet", WEATHER_RESPONSE_SCHEMA, glob="weather_responses*.parquet", max_files_per_batch=1)
+
+    try:
+        run_incremental(stream(), handle, checkpoint)
+    except Exception:
+        pass
+    run_incremental(stream(), handle, checkpoint)
+    for out in (out_a, out_b):
+        assert spark.read.parquet(out).count() == responses.count()
+        assert spark.read.parquet(out).select("load_batch").distinct().count() == 2
+    assert spark.read.parquet(out_a).groupBy("request_id").count().agg(F.sum("count")).first()[0] == responses.count()
+
+
+def test_append_unseen_skips_rows_already_written(spark, scratch_dir):
+    from quarry.sources.jdbc import TableRef
+    from quarry.streaming.files import append_unseen
+
+    target = TableRef(f"{scratch_dir}/t")
+    spark.createDataFrame([(1, "a")], "id bigint, v string").write.parquet(target.location)
+    batch = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id bigint, v string")
+    append_unseen(batch, target, ["id"])
+    append_unseen(batch, target, ["id"])
+    assert sorted(r.id for r in target.read(spark).collect()) == [1, 2, 3]
