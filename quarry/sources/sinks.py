@@ -73,7 +73,8 @@ def read_landed(
     if isinstance(dates, str):
         dates = [dates]
     root = path.rstrip("/")
-    folders = [f for f in (f"{root}/{date_col}={d}" for d in dates) if path_exists(spark, f)]
+    present = child_folders(spark, root)
+    folders = [f"{root}/{date_col}={d}" for d in dates if f"{date_col}={d}" in present]
     if not folders:
         return spark.createDataFrame([], full)
     with listing_on_driver(spark, len(folders)):
@@ -97,6 +98,16 @@ def listing_on_driver(spark: SparkSession, folders: int = DRIVER_LISTING_LIMIT):
         yield
 
 
+def child_folders(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist), in one listing."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm
