@@ -156,3 +156,51 @@ def test_etl_rerun_replaces_dates_in_side_outputs(spark, odd_dir, scratch_dir):
     assert again == counts
     # The target itself is a plain append; rerun-safe loading goes through the merge or the stream.
     assert spark.read.parquet(paths["target"]).count() == 2 * first
+
+
+def _f(v):
+    return None if v is None else float(v)
+
+
+def test_city_monthly_stats_match_plain_python(spark, folder):
+    groups = {}
+    for r in rules.load_rows(folder):
+        key = (r[0], r[4].replace(day=1))
+        groups.setdefault(key, []).append(r)
+    want = []
+    for (city, month), rows in groups.items():
+        n = len(rows)
+        want.append((city, month.isoformat(), n, _norm(sum(_f(r[9]) for r in rows) / n), _norm(min(_f(r[7]) for r in rows)),
+                     _norm(max(_f(r[8]) for r in rows)), _norm(sum(_f(r[5]) for r in rows) / n)))
+    got = spark_rows(weather.weather_city_monthly_stats(spark, folder))
+    assert _sorted(got) == _sorted(want)
+
+
+def test_latest_per_city_matches_plain_python(spark, folder):
+    best = {}
+    for rid, requested_at, row in rules.valid_rows_with_request(folder):
+        key = (row[4], requested_at, rid)
+        if row[0] not in best or key > best[row[0]][0]:
+            best[row[0]] = (key, row, rid)
+    want = [tuple(_norm(v) for v in (row[0], row[4], row[9], row[5], row[10], rid)) for _, row, rid in best.values()]
+    assert _sorted(spark_rows(weather.weather_latest_per_city(spark, folder))) == _sorted(want)
+
+
+def test_target_merge_matches_plain_python(spark, folder):
+    newest = {}
+    for rid, requested_at, row in rules.valid_rows_with_request(folder):
+        key = (row[0], row[4])
+        if key not in newest or (requested_at, rid) > newest[key][0]:
+            newest[key] = ((requested_at, rid), row)
+    kept = [r for r in rules.loaded_rows(folder) if (r[0], r[4]) not in newest]
+    want = [tuple(_norm(v) for v in r) for r in kept + [row for _, row in newest.values()]]
+    got = spark_rows(weather.weather_target_merge(spark, folder))
+    assert _sorted(got) == _sorted(want)
+
+
+def test_documents_for_one_date_match_plain_python(spark, small_dir, scratch_dir):
+    flat = rules.flattened(small_dir)
+    day = sorted({str(rd) for _, rd, _, _ in flat})[len(flat) // 7 % 50]
+    got = spark_rows(weather.weather_documents_for_date(spark, small_dir, day, landing=None))
+    want = [tuple(_norm(v) for v in (rd, *[f[k] for k in rules.FIELDS])) for _, rd, _, f in flat if str(rd) == day]
+    assert len(want) > 0 and _sorted(got) == _sorted(want)

@@ -88,3 +88,21 @@ def load_rows(data_dir: str):
                  f32(flat["temp"]), flat["weather"])
             )
     return rows
+
+
+def valid_rows_with_request(data_dir: str):
+    """(request_id, requested_at, target row) for every valid row."""
+    out = []
+    for rid, run_date, requested_at, flat in flattened(data_dir):
+        if reason(flat) is None:
+            row = (flat["city"], flat["country"], f32(flat["latitude"]), f32(flat["longitude"]), run_date,
+                   f32(flat["humidity"]), f32(flat["pressure"]), f32(flat["min_temp"]), f32(flat["max_temp"]),
+                   f32(flat["temp"]), flat["weather"])
+            out.append((rid, requested_at, row))
+    return out
+
+
+def loaded_rows(data_dir: str):
+    path = os.path.join(data_dir, "weather_loaded.parquet")
+    cols = "city, country, latitude, longitude, todays_date, humidity, pressure, min_temp, max_temp, temp, weather"
+    return duckdb.sql(f"SELECT {cols} FROM '{path}'").fetchall()
