@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import fill_template, parse_date, shift_date, stamp_run_date, weekday_name, weekday_number
