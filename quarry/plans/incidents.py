@@ -363,6 +363,17 @@ def hourly_incident_profile(spark: SparkSession, data_dir: str, cutoff: str = DE
     return share_by(base, ["hour"], is_arrest(), hits="arrests", total="incidents")
 
 
+def weekday_hour_profile(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Base incidents and arrests per weekday (1 = Sunday) and hour of the report time."""
+    base = base_incidents(spark, data_dir, cutoff).select(
+        weekday_number("date").alias("weekday_number"),
+        weekday_name("date").alias("weekday_name"),
+        F.hour("date").alias("hour"),
+        "arrest",
+    )
+    return share_by(base, ["weekday_number", "weekday_name", "hour"], is_arrest(), hits="arrests", total="incidents")
+
+
 def location_arrest_rates(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return share_by(
         base_incidents(spark, data_dir, cutoff),
@@ -545,3 +556,9 @@ TOP_DISTRICTS_SQL = _BASE_CTE + (
     "LEFT JOIN (SELECT district_name, lpad(district, 3, '0') AS format_district FROM police_stations) s "
     "ON c.district = s.format_district) ORDER BY incidents DESC, district_name ASC NULLS LAST, district ASC NULLS LAST LIMIT 10"
 )
+
+WEEKDAY_HOUR_PROFILE_SQL = _BASE_CTE + (
+    "SELECT (dayofweek(date) + 1)::INTEGER AS weekday_number, strftime(date, '%a') AS weekday_name, "
+    "hour(date)::INTEGER AS hour, count(*)::BIGINT AS incidents, "
+    "(count(*) FILTER (WHERE arrest = 'true'))::BIGINT AS arrests FROM base GROUP BY 1, 2, 3"
+)

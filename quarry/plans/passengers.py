@@ -42,6 +42,15 @@ def passenger_age_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_passengers(spark, data_dir).groupBy("pclass", "sex").agg(*age_stats("age"))
 
 
+def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers, survivors and survival rate per class and exact sex text (NULL a group)."""
+    return read_passengers(spark, data_dir).groupBy("pclass", "sex").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("survived") == 1).alias("survivors"),
+        F.try_divide(F.count_if(F.col("survived") == 1), F.count(F.lit(1))).alias("survival_rate"),
+    )
+
+
 def passenger_sex_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sex_profile(read_passengers(spark, data_dir))
 
@@ -64,3 +73,8 @@ PASSENGER_SEX_VALUES_SQL = (
     "SELECT sex, count(*)::BIGINT AS rows, coalesce(sex IN ('male', 'female'), false) AS routed "
     "FROM passengers GROUP BY sex"
 )
+
+SURVIVAL_BY_CLASS_SEX_SQL = (
+    "SELECT pclass, sex, count(*)::BIGINT AS rows, (count(*) FILTER (WHERE survived = 1))::BIGINT AS survivors, "
+    "((count(*) FILTER (WHERE survived = 1)) / count(*))::DOUBLE AS survival_rate FROM passengers GROUP BY pclass, sex"
+)

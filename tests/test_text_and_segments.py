@@ -13,7 +13,7 @@ from quarry.sources.sinks import publish_dataset
 @pytest.mark.parametrize(
     "module,job",
     [(prose, "line_term_counts"), (prose, "term_counts_per_file"), (prose, "lines_publish"),
-     (passengers, "segment_mean_age"), (passengers, "passenger_age_by_class_sex"), (passengers, "passenger_sex_values"),
+     (passengers, "segment_mean_age"), (passengers, "survival_by_class_sex"), (passengers, "passenger_age_by_class_sex"), (passengers, "passenger_sex_values"),
      (probes, "probe_message_text"), (probes, "probe_origin_counts")],
 )
 def test_job_matches_statement(spark, small_dir, odd_dir, module, job):
