@@ -181,12 +181,13 @@ def weather_etl(
     2. Bodies of the others are landed per run date.
     3. The landed documents of those dates are flattened and validated.
     4. Rejects go to ``quarantine`` with the failing column names.
-
-    ``failed``, the landing zone and ``quarantine`` are partitioned by run
-    date, and a rerun replaces exactly the dates it covers.
     5. The target table is created if missing (existing rows kept) and the
        valid rows are appended by column name.
 
+    ``failed``, the landing zone and ``quarantine`` are partitioned by run
+    date, and a rerun replaces exactly the dates it covers; the target is a
+    plain append (use :func:`merge_into_target` for rerun-safe loads).
+
     Returns the appended rows.
     """
     spark = responses.sparkSession

@@ -15,11 +15,21 @@ from quarry.plans.passengers import BRANCH_ROUTES
 from quarry.plans.weather import CHECKED_FIELDS, daily_valid_counts, flatten_responses, to_target_rows, validate_flat
 from quarry.schemas import PASSENGER_SCHEMA, WEATHER_RESPONSE_SCHEMA, WEATHER_TARGET_COLUMNS
 from quarry.session import job_dir
+from quarry.sources.sinks import child_folders
 from quarry.streaming.files import POLL_INTERVAL, run_incremental, stream_file_arrivals, write_batch, write_snapshot
 
 
-def _table_glob(name: str) -> str:
-    return f"{name}*.parquet"
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Stream the Parquet files of table ``name`` under ``data_dir``.
+
+    A table stored as a folder (``<name>.parquet/part-*.parquet``) streams the
+    files landing in that folder; otherwise files named ``<name>*.parquet``
+    landing directly in ``data_dir`` are the stream.
+    """
+    root = data_dir.rstrip("/")
+    if f"{name}.parquet" in child_folders(spark, root):
+        return stream_file_arrivals(spark, f"{root}/{name}.parquet", "parquet", schema, glob="*.parquet")
+    return stream_file_arrivals(spark, root, "parquet", schema, glob=f"{name}*.parquet")
 
 
 def load_weather_batches(
@@ -70,9 +80,7 @@ def weather_incremental_load(spark: SparkSession, data_dir: str, root: str | Non
     ``root`` adds only responses landed since.
     """
     root = root or job_dir(spark, "weather_incremental_load")
-    stream = stream_file_arrivals(
-        spark, data_dir, "parquet", WEATHER_RESPONSE_SCHEMA, glob=_table_glob("weather_responses")
-    )
+    stream = table_stream(spark, data_dir, "weather_responses", WEATHER_RESPONSE_SCHEMA)
     load_weather_batches(
         stream,
         target=f"{root}/target",
@@ -96,9 +104,7 @@ def weather_stream_daily_counts(spark: SparkSession, data_dir: str, root: str |
     each batch rewrites the complete result.
     """
     root = root or job_dir(spark, "weather_stream_daily_counts")
-    stream = stream_file_arrivals(
-        spark, data_dir, "parquet", WEATHER_RESPONSE_SCHEMA, glob=_table_glob("weather_responses")
-    )
+    stream = table_stream(spark, data_dir, "weather_responses", WEATHER_RESPONSE_SCHEMA)
     result = f"{root}/result"
     run_incremental(
         daily_counts_stream(stream),
@@ -128,7 +134,10 @@ def segment_means_on_arrival(
     after each batch; the checkpoint carries the running sums across restarts.
     """
     root = root or job_dir(spark, "segment_means_on_arrival")
-    stream = stream_file_arrivals(spark, data_dir, fmt, PASSENGER_SCHEMA, glob=glob or _table_glob("passengers"))
+    if glob or fmt != "parquet":
+        stream = stream_file_arrivals(spark, data_dir, fmt, PASSENGER_SCHEMA, glob=glob)
+    else:
+        stream = table_stream(spark, data_dir, "passengers", PASSENGER_SCHEMA)
     result = f"{root}/result"
     run_incremental(
         segment_means_stream(stream),

@@ -114,3 +114,11 @@ def test_append_unseen_skips_rows_already_written(spark, scratch_dir):
     append_unseen(batch, target, ["id"])
     append_unseen(batch, target, ["id"])
     assert sorted(r.id for r in target.read(spark).collect()) == [1, 2, 3]
+
+
+def test_table_stored_as_a_folder_streams_its_part_files(spark, small_dir, scratch_dir):
+    people = passengers.read_passengers(spark, small_dir)
+    people.repartition(3).write.parquet(f"{scratch_dir}/data/passengers.parquet")
+    got = jobs.segment_means_on_arrival(spark, f"{scratch_dir}/data", root=f"{scratch_dir}/job")
+    want = passengers.branch_mean_ages(spark, small_dir).select(*got.columns)
+    assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
