@@ -26,6 +26,7 @@ def test_pairing_without_broadcast_gives_the_same_rows(spark, small_dir):
 
 
 def _tables(spark, root):
+    # Made-up roles and accounts for the test (example.test addresses).
     roles = spark.createDataFrame([(1, "admin"), (2, "analyst"), (3, "supervisor"), (7, "Supervisor ")], "role_id bigint, role_name string")
     accts = spark.createDataFrame(
         [(1, "ann", None), (2, "BOB", "b@example.test"), (5, "cy", "c@example.test")],

@@ -25,7 +25,10 @@ def test_job_matches_statement(spark, small_dir, odd_dir, job):
 
 
 def _raw(spark, rows):
-    """Incident rows from (incident_id, date, primary_type, arrest, district, location) tuples."""
+    """Incident rows from (incident_id, date, primary_type, arrest, district, location) tuples.
+
+    The rows are made up for the tests; unused columns get placeholder text.
+    """
     full = []
     for i, (iid, date, ptype, arrest, district, loc) in enumerate(rows):
         values = {c: f"{c}-{i}" for c in INCIDENT_COLUMNS}

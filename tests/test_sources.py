@@ -20,6 +20,7 @@ def _write(path, text):
         fh.write(text)
 
 
+# A made-up station file for the test, with a quoted line break and a comma inside a field.
 STATION_CSV = (
     "DISTRICT,DISTRICT NAME,ADDRESS,ZIP,LOCATION\n"
     "Headquarters,Headquarters,100 N Main St,60600,\"(41.9, -87.6)\"\n"
@@ -40,6 +41,7 @@ def test_csv_with_quoted_line_break_needs_multi_line(spark, scratch_dir):
 
 
 def test_inferred_csv_types_and_blank_as_missing(spark, scratch_dir):
+    # Made-up passengers for the test.
     path = os.path.join(scratch_dir, "train.csv")
     _write(path, "PassengerId,Sex,Age\n1,male,22\n2,female,\n3,male,0.5\n")
     df = scan_csv_inferred(spark, path)
@@ -63,6 +65,7 @@ def test_text_lines_and_numbered_lines(spark, scratch_dir):
 
 
 def test_json_one_document_per_file_or_json_lines(spark, scratch_dir):
+    # Made-up weather documents for the test.
     pretty = os.path.join(scratch_dir, "2022-05-04.json")
     _write(pretty, '{\n  "name": "Toronto",\n  "main": {"temp": 284.08, "humidity": 95}\n}\n')
     lines = os.path.join(scratch_dir, "lines.json")

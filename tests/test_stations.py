@@ -20,6 +20,7 @@ def test_key_seven_is_text_order(spark, small_dir):
 
 
 def test_text_fields_split_on_line_breaks_and_commas(spark):
+    # Made-up stations for the test.
     columns = stations.STATION_COLUMNS
     rows = [
         ("12", "Marston", "1744 N Marston Ave\n", "Lakeport", "IL", "60612", "w", "p", "f", "t", "1", "2", "41.9", "-87.6", "(41.9, -87.6)"),
