@@ -2,8 +2,9 @@
 
 Fetching is I/O, not computation, so it runs where the requests are: one
 Python worker per partition sends that partition's requests and returns the
-status and body of each as a row (Arrow batches in and out).  The number of
-partitions bounds how many requests are in flight at once.
+status and body of each as a row (Arrow batches in and out), keeping a few
+requests in flight per task.  Partitions times per-task concurrency bound the
+load put on the service.
 
 A transport failure (no response) gives a NULL status and body instead of
 failing the job.  Spark may run a task again after a failure or for a second
@@ -13,10 +14,12 @@ action, so persist or write the result before using it twice.
 from __future__ import annotations
 
 import sys
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -55,11 +58,18 @@ def fetch_json(
     transport: Transport | None = None,
     constants: Mapping[str, str] | None = None,
     partitions: int | None = None,
+    concurrency: int = 8,
+    retries: int = 2,
+    backoff: float = 0.5,
 ) -> DataFrame:
     """GET ``url`` once per request row; add ``status_code`` and ``body``.
 
     ``params`` maps query parameter names to request columns; ``constants``
     adds fixed parameters (an API key supplied by the caller, units, ...).
+    Each task keeps up to ``concurrency`` requests in flight, so at most
+    ``partitions * concurrency`` calls run at once.  A call with no response,
+    a 429 or a 5xx answer is tried again up to ``retries`` times, waiting
+    ``backoff`` seconds and doubling; the last answer is kept.
     ``transport`` is shipped to the executors with the task; it must be a
     picklable function or object (a module-level function of a package the
     executors can import, or one registered for pickling by value).
@@ -72,24 +82,35 @@ def fetch_json(
         + [T.StructField("status_code", T.IntegerType()), T.StructField("body", T.StringType())]
     )
 
+    def call(query: dict) -> tuple[int | None, str | None]:
+        wait = backoff
+        for attempt in range(retries + 1):
+            status, body = send(url, query)
+            retry = status is None or status == 429 or status >= 500
+            if not retry or attempt == retries:
+                return status, body
+            time.sleep(wait)
+            wait *= 2
+        return status, body
+
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            statuses, bodies = [], []
-            for row in batch.itertuples(index=False):
-                record = row._asdict()
-                query = {}
-                for name, column in mapping.items():
-                    value = record[column]
-                    missing = value is None or (isinstance(value, float) and value != value)
-                    query[name] = None if missing else str(value)
-                query.update(fixed)
-                status, body = send(url, query)
-                statuses.append(status)
-                bodies.append(body)
-            yield batch.assign(
-                status_code=pd.array(statuses, dtype="Int32"), body=pd.array(bodies, dtype="object")
-            )
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                queries = []
+                for row in batch.itertuples(index=False):
+                    record = row._asdict()
+                    query = {}
+                    for name, column in mapping.items():
+                        value = record[column]
+                        missing = value is None or (isinstance(value, float) and value != value)
+                        query[name] = None if missing else str(value)
+                    query.update(fixed)
+                    queries.append(query)
+                answers = list(pool.map(call, queries))
+                yield batch.assign(
+                    status_code=pd.array([a[0] for a in answers], dtype="Int32"),
+                    body=pd.array([a[1] for a in answers], dtype="object"),
+                )
 
     source = requests.repartition(partitions) if partitions else requests
     return source.mapInPandas(fetch_batches, out_schema)
-
