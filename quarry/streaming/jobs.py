@@ -7,6 +7,7 @@ so a scheduled run picks up whatever landed since the previous run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import branch_means
@@ -119,31 +120,55 @@ def segment_means_stream(stream: DataFrame) -> DataFrame:
     return branch_means(stream, "sex", BRANCH_ROUTES, "age")
 
 
+def _passenger_stream(spark: SparkSession, data_dir: str, glob: str | None, fmt: str) -> DataFrame:
+    if glob or fmt != "parquet":
+        return stream_file_arrivals(spark, data_dir, fmt, PASSENGER_SCHEMA, glob=glob)
+    return table_stream(spark, data_dir, "passengers", PASSENGER_SCHEMA)
+
+
 def segment_means_on_arrival(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    available_now: bool = True,
     glob: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Branch mean ages kept up to date as passenger files arrive.
+    """One scheduled run: branch mean ages over every passenger file landed so far.
 
-    Scheduled (``available_now``) it processes what has landed and stops;
-    otherwise it polls every 30 seconds.  The complete result is rewritten
-    after each batch; the checkpoint carries the running sums across restarts.
+    The run processes what has arrived since the last run and stops; the
+    checkpoint under ``root`` carries the running sums across runs, and the
+    complete result is rewritten after each batch.
     """
     root = root or job_dir(spark, "segment_means_on_arrival")
-    if glob or fmt != "parquet":
-        stream = stream_file_arrivals(spark, data_dir, fmt, PASSENGER_SCHEMA, glob=glob)
-    else:
-        stream = table_stream(spark, data_dir, "passengers", PASSENGER_SCHEMA)
     result = f"{root}/result"
     run_incremental(
-        segment_means_stream(stream),
+        segment_means_stream(_passenger_stream(spark, data_dir, glob, fmt)),
         lambda batch, _: write_snapshot(batch, result),
         f"{root}/checkpoint",
-        available_now=available_now,
         output_mode="complete",
     )
     return spark.read.parquet(result)
+
+
+def start_segment_means(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    glob: str | None = None,
+    fmt: str = "parquet",
+    interval: str = POLL_INTERVAL,
+) -> StreamingQuery:
+    """Keep branch mean ages up to date, polling ``data_dir`` every ``interval``.
+
+    Returns the running query; the latest complete result is under
+    ``<root>/result`` after each batch.
+    """
+    result = f"{root}/result"
+    return run_incremental(
+        segment_means_stream(_passenger_stream(spark, data_dir, glob, fmt)),
+        lambda batch, _: write_snapshot(batch, result),
+        f"{root}/checkpoint",
+        available_now=False,
+        interval=interval,
+        output_mode="complete",
+    )

@@ -122,3 +122,22 @@ def test_table_stored_as_a_folder_streams_its_part_files(spark, small_dir, scrat
     got = jobs.segment_means_on_arrival(spark, f"{scratch_dir}/data", root=f"{scratch_dir}/job")
     want = passengers.branch_mean_ages(spark, small_dir).select(*got.columns)
     assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
+
+
+def test_polling_stream_picks_up_new_files_while_running(spark, odd_dir, scratch_dir):
+    source = f"{scratch_dir}/landing"
+    os.makedirs(source)
+    people = passengers.read_passengers(spark, odd_dir)
+    land = _stage_parts(spark, people, source, "passengers", 2)
+    land(0)
+    root = f"{scratch_dir}/job"
+    query = jobs.start_segment_means(spark, source, root, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(1)
+        query.processAllAvailable()
+        got = spark.read.parquet(f"{root}/result")
+        want = passengers.branch_mean_ages(spark, odd_dir).select(*got.columns)
+        assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
+    finally:
+        query.stop()
