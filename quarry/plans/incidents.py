@@ -401,7 +401,6 @@ def top_districts(spark: SparkSession, data_dir: str, cutoff: str = "2018-11-11
     return with_rank(rated.orderBy(*order).limit(k), order)
 
 
-
 # ---------------------------------------------------------------- statements (DuckDB)
 
 
