@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.times import stamp_run_date
 from quarry.operators.dedup import duplicate_keys, latest_per_key
 from quarry.operators.sets import cached_scan
 from quarry.operators.validation import mark_valid, split_by_status
@@ -174,9 +175,13 @@ def weather_etl(
     target: str,
     quarantine: str,
     failed: str,
+    run_dates: str | list[str] | None = None,
 ) -> DataFrame:
     """Land, flatten, validate and load one batch of responses.
 
+    ``run_dates`` limits the batch to those run dates (a daily run passes its
+    own date; a backfill several); by default every response is processed.
+
     1. Responses that are not status 200 are kept in ``failed`` as rows.
     2. Bodies of the others are landed per run date.
     3. The landed documents of those dates are flattened and validated.
@@ -191,6 +196,9 @@ def weather_etl(
     Returns the appended rows.
     """
     spark = responses.sparkSession
+    if run_dates is not None:
+        wanted = [run_dates] if isinstance(run_dates, str) else list(run_dates)
+        responses = responses.filter(F.col("run_date").isin([stamp_run_date(d) for d in wanted]))
     ok, bad = split_by_status(responses)
     land_by_date(bad, failed, "run_date", fmt="parquet")
     land_responses(responses, landing)

@@ -204,3 +204,13 @@ def test_documents_for_one_date_match_plain_python(spark, small_dir, scratch_dir
     got = spark_rows(weather.weather_documents_for_date(spark, small_dir, day, landing=None))
     want = [tuple(_norm(v) for v in (rd, *[f[k] for k in rules.FIELDS])) for _, rd, _, f in flat if str(rd) == day]
     assert len(want) > 0 and _sorted(got) == _sorted(want)
+
+
+def test_daily_run_touches_only_its_date(spark, small_dir, scratch_dir):
+    responses = weather.read_responses(spark, small_dir)
+    paths = dict(landing=f"{scratch_dir}/l", target=f"{scratch_dir}/t", quarantine=f"{scratch_dir}/q", failed=f"{scratch_dir}/f")
+    day = sorted({str(r.run_date) for r in responses.select("run_date").distinct().collect()})[3]
+    rows = weather.weather_etl(responses, run_dates=day, **paths).collect()
+    assert rows and {str(r.todays_date) for r in rows} == {day}
+    landed = spark.read.json(paths["landing"]).select("run_date").distinct().collect()
+    assert [str(r.run_date) for r in landed] == [day]
