@@ -48,3 +48,27 @@ def test_parsing_stays_in_the_jvm(spark, small_dir):
 def test_documents_are_parsed_once_per_row(spark, small_dir):
     plan = _plan(weather.weather_flatten(spark, small_dir))
     assert plan.count("from_json(") == 1
+
+
+def test_branch_means_in_one_scan(spark, small_dir):
+    from quarry.plans import passengers
+
+    assert _plan(passengers.branch_mean_ages(spark, small_dir)).count("FileScan") == 1
+
+
+def test_no_python_on_executors_outside_the_fetch(spark, small_dir):
+    from quarry.plans import passengers, probes
+
+    jobs = [
+        incidents.top_districts(spark, small_dir),
+        incidents.latest_versions(incidents.read_incidents(spark, small_dir)),
+        weather.weather_latest_per_city(spark, small_dir),
+        weather.weather_target_merge(spark, small_dir),
+        tally.tally_totals_per_file(spark, small_dir),
+        passengers.passenger_age_by_class_sex(spark, small_dir),
+        probes.probe_origin_counts(spark, small_dir),
+        accounts.roles_without_account(spark, small_dir),
+    ]
+    for df in jobs:
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
