@@ -209,6 +209,19 @@ def top_descriptions_by_type(base: DataFrame, k: int = 3) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def description_shares(base: DataFrame) -> DataFrame:
+    """Each description's count and share within its primary type.
+
+    The type totals come from a window over the counted groups (one row per
+    type and description), never over incident rows.
+    """
+    counts = count_by(base, "primary_type", "description")
+    per_type = Window.partitionBy("primary_type")
+    return counts.withColumn("type_count", F.sum("count").over(per_type)).withColumn(
+        "share", F.col("count") / F.col("type_count")
+    )
+
+
 def report_time_formats(raw: DataFrame) -> DataFrame:
     """Parse every report time under the known formats; label the one that matched."""
     value, label = parse_timestamp_first("date", REPORT_TIME_FORMATS)
@@ -389,6 +402,10 @@ def description_top3_by_type(spark: SparkSession, data_dir: str, cutoff: str = D
     return top_descriptions_by_type(base_incidents(spark, data_dir, cutoff), 3)
 
 
+def incident_description_share(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return description_shares(base_incidents(spark, data_dir, cutoff))
+
+
 def top_districts(spark: SparkSession, data_dir: str, cutoff: str = "2018-11-11 00:00:00", k: int = 10) -> DataFrame:
     """Which districts have the most incidents up to a cutoff, and what share ended in an arrest.
 
@@ -561,3 +578,9 @@ WEEKDAY_HOUR_PROFILE_SQL = _BASE_CTE + (
     "hour(date)::INTEGER AS hour, count(*)::BIGINT AS incidents, "
     "(count(*) FILTER (WHERE arrest = 'true'))::BIGINT AS arrests FROM base GROUP BY 1, 2, 3"
 )
+
+INCIDENT_DESCRIPTION_SHARE_SQL = _BASE_CTE + (
+    "SELECT primary_type, description, count, sum(count) OVER (PARTITION BY primary_type)::BIGINT AS type_count, "
+    "(count / sum(count) OVER (PARTITION BY primary_type))::DOUBLE AS share FROM "
+    "(SELECT primary_type, description, count(*)::BIGINT AS count FROM base GROUP BY 1, 2)"
+)
