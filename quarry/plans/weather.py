@@ -29,9 +29,9 @@ from quarry.schemas import (
     WEATHER_TARGET_COLUMNS,
     WEATHER_TARGET_SCHEMA,
 )
-from quarry.session import job_dir
+from quarry.session import ensure_checkpoint_dir, job_dir, session_conf
 from quarry.sources.files import read_table
-from quarry.sources.sinks import append_table, ensure_table, land_by_date, read_landed
+from quarry.sources.sinks import append_table, child_folders, ensure_table, land_by_date, read_landed
 
 # Target column <- document path.  ``todays_date`` is the run date, not a path.
 FIELD_PATHS = {
@@ -160,6 +160,29 @@ def merge_into_target(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     return kept.select(*WEATHER_TARGET_COLUMNS).unionByName(fresh)
 
 
+def merge_into_table(new_rows: DataFrame, target: str) -> None:
+    """Merge new readings into a target table partitioned by ``todays_date``, in place.
+
+    Only the dates present in ``new_rows`` are read and rewritten (dynamic
+    partition overwrite); every other date folder is left untouched, so a
+    daily merge costs one day of the table, not the whole table.  The merged
+    days are checkpointed before they replace their folders, because a job
+    may not overwrite files it is still reading.
+    """
+    spark = new_rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    dates = [r[0] for r in new_rows.select("todays_date").distinct().collect()]
+    present = child_folders(spark, target)
+    folders = [f"{target.rstrip('/')}/todays_date={d}" for d in dates if f"todays_date={d}" in present]
+    if folders:
+        existing = spark.read.option("basePath", target).parquet(*folders)
+    else:
+        existing = spark.createDataFrame([], WEATHER_TARGET_SCHEMA)
+    merged = merge_into_target(new_rows, existing.select(*WEATHER_TARGET_COLUMNS)).checkpoint(eager=True)
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        merged.write.mode("overwrite").partitionBy("todays_date").parquet(target)
+
+
 # ---------------------------------------------------------------- load steps
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -214,3 +215,20 @@ def test_daily_run_touches_only_its_date(spark, small_dir, scratch_dir):
     assert rows and {str(r.todays_date) for r in rows} == {day}
     landed = spark.read.json(paths["landing"]).select("run_date").distinct().collect()
     assert [str(r.run_date) for r in landed] == [day]
+
+
+def test_merge_into_partitioned_table_rewrites_only_new_dates(spark, small_dir, scratch_dir):
+    target = f"{scratch_dir}/weather_table"
+    existing = spark.read.parquet(f"{small_dir}/weather_loaded.parquet")
+    existing.write.partitionBy("todays_date").parquet(target)
+    new_rows = weather.valid_rows(weather.read_responses(spark, small_dir), ["request_id", "run_date", "requested_at"])
+    new_rows = new_rows.withColumnRenamed("run_date", "todays_date")
+    untouched = {p: os.path.getmtime(f"{target}/{p}") for p in os.listdir(target) if p.startswith("todays_date=")}
+    new_dates = {f"todays_date={r[0]}" for r in new_rows.select("todays_date").distinct().collect()}
+    weather.merge_into_table(new_rows, target)
+    got = spark.read.parquet(target).select(*weather.WEATHER_TARGET_COLUMNS)
+    want = weather.merge_into_target(new_rows, existing)
+    assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
+    for folder, mtime in untouched.items():
+        if folder not in new_dates:
+            assert os.path.getmtime(f"{target}/{folder}") == mtime
