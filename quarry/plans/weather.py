@@ -270,16 +270,19 @@ def weather_daily_etl(spark: SparkSession, data_dir: str, root: str | None = Non
     """Run the daily load over all responses; returns the appended rows.
 
     Landing zone, target, quarantine and failed responses live under ``root``
-    (a fresh folder of the shared work area by default).
+    (a fresh folder of the shared work area by default).  A fresh target
+    holds exactly the appended rows, so it is returned read back.
     """
+    fresh = root is None
     root = root or job_dir(spark, "weather_daily_etl")
-    return weather_etl(
+    appended = weather_etl(
         read_responses(spark, data_dir),
         landing=f"{root}/landing",
         target=f"{root}/weather_table",
         quarantine=f"{root}/quarantine",
         failed=f"{root}/failed",
     )
+    return spark.read.parquet(f"{root}/weather_table") if fresh else appended
 
 
 def weather_response_landing(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
