@@ -160,25 +160,53 @@ def merge_into_target(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     return kept.select(*WEATHER_TARGET_COLUMNS).unionByName(fresh)
 
 
+# A merged table keeps, next to the eleven target columns, the request that
+# produced each row, so later merges know which reading is the newest.
+MERGED_TABLE_SCHEMA = T.StructType(
+    list(WEATHER_TARGET_SCHEMA.fields)
+    + [T.StructField("requested_at", T.TimestampNTZType()), T.StructField("request_id", T.LongType())]
+)
+
+
+def read_merged_table(spark: SparkSession, target: str) -> DataFrame:
+    """A date-partitioned weather table; rows loaded without request details read them as NULL."""
+    return spark.read.schema(MERGED_TABLE_SCHEMA).option("basePath", target).parquet(target)
+
+
 def merge_into_table(new_rows: DataFrame, target: str) -> None:
     """Merge new readings into a target table partitioned by ``todays_date``, in place.
 
-    Only the dates present in ``new_rows`` are read and rewritten (dynamic
-    partition overwrite); every other date folder is left untouched, so a
-    daily merge costs one day of the table, not the whole table.  The merged
-    days are checkpointed before they replace their folders, because a job
-    may not overwrite files it is still reading.
+    For every (city, date) with new rows the newest reading wins -- latest
+    ``requested_at``, then greatest ``request_id`` -- among the new rows and
+    the rows earlier merges left in the table; rows loaded without request
+    details rank lowest.  Other rows stay as they are.  Only the dates present
+    in ``new_rows`` are read and rewritten (dynamic partition overwrite), so a
+    daily merge costs one day of the table, and merging the same rows twice
+    leaves the same table.  The merged days are checkpointed before they
+    replace their folders, because a job may not overwrite files it reads.
     """
     spark = new_rows.sparkSession
     ensure_checkpoint_dir(spark)
+    keys = ["city", "todays_date"]
+    order = [F.col("requested_at"), F.col("request_id")]
+    columns = [f.name for f in MERGED_TABLE_SCHEMA.fields]
     dates = [r[0] for r in new_rows.select("todays_date").distinct().collect()]
     present = child_folders(spark, target)
     folders = [f"{target.rstrip('/')}/todays_date={d}" for d in dates if f"todays_date={d}" in present]
     if folders:
-        existing = spark.read.option("basePath", target).parquet(*folders)
+        existing = (
+            spark.read.schema(MERGED_TABLE_SCHEMA).option("basePath", target).parquet(*folders).select(*columns)
+        )
     else:
-        existing = spark.createDataFrame([], WEATHER_TARGET_SCHEMA)
-    merged = merge_into_target(new_rows, existing.select(*WEATHER_TARGET_COLUMNS)).checkpoint(eager=True)
+        existing = spark.createDataFrame([], MERGED_TABLE_SCHEMA)
+    incoming = new_rows.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MERGED_TABLE_SCHEMA.fields]
+    )
+    touched = incoming.select(*keys).distinct()
+    kept = existing.join(touched, keys, "left_anti")
+    contenders = existing.filter(F.col("requested_at").isNotNull()).join(touched, keys, "left_semi").unionByName(incoming)
+    winners = latest_per_key(contenders, keys, order).select(*columns)
+    merged = kept.unionByName(winners).checkpoint(eager=True)
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         merged.write.mode("overwrite").partitionBy("todays_date").parquet(target)
 

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import branch_means
 from quarry.operators.validation import split_by_status
 from quarry.plans.passengers import BRANCH_ROUTES
-from quarry.plans.weather import CHECKED_FIELDS, daily_valid_counts, flatten_responses, to_target_rows, validate_flat
+from quarry.plans.weather import (
+    CHECKED_FIELDS,
+    daily_valid_counts,
+    flatten_responses,
+    merge_into_table,
+    read_merged_table,
+    to_target_rows,
+    valid_rows,
+    validate_flat,
+)
 from quarry.schemas import PASSENGER_SCHEMA, WEATHER_RESPONSE_SCHEMA, WEATHER_TARGET_COLUMNS
 from quarry.session import job_dir
 from quarry.sources.sinks import child_folders
@@ -92,6 +101,36 @@ def weather_incremental_load(spark: SparkSession, data_dir: str, root: str | Non
     return read_loaded(spark, f"{root}/target")
 
 
+def merge_weather_batches(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = POLL_INTERVAL,
+) -> None:
+    """Merge each micro-batch's valid readings into a date-partitioned target.
+
+    Each (city, date) ends up with one row, the latest request winning; only
+    the dates a batch touches are rewritten.  Replaying a batch after a
+    failure merges the same rows again and leaves the same table.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_rows = valid_rows(batch, ["request_id", "run_date", "requested_at"]).withColumnRenamed(
+            "run_date", "todays_date"
+        )
+        merge_into_table(new_rows, target)
+
+    run_incremental(stream, handle, checkpoint, available_now, interval)
+
+
+def weather_incremental_merge(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """One scheduled run merging newly landed responses into ``<root>/target``; returns the table."""
+    stream = table_stream(spark, data_dir, "weather_responses", WEATHER_RESPONSE_SCHEMA)
+    merge_weather_batches(stream, f"{root}/target", f"{root}/checkpoint")
+    return read_merged_table(spark, f"{root}/target").select(*WEATHER_TARGET_COLUMNS)
+
+
 def daily_counts_stream(stream: DataFrame) -> DataFrame:
     """Running valid / rejected counts per run date (no watermark: late rows still count)."""
     ok, _ = split_by_status(stream)

@@ -141,3 +141,23 @@ def test_polling_stream_picks_up_new_files_while_running(spark, odd_dir, scratch
         assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
     finally:
         query.stop()
+
+
+def test_incremental_merge_equals_the_batch_merge(spark, small_dir, scratch_dir):
+    source = f"{scratch_dir}/landing"
+    os.makedirs(source)
+    responses = weather.read_responses(spark, small_dir)
+    land = _stage_parts(spark, responses, source, "weather_responses", 3)
+    root = f"{scratch_dir}/job"
+    existing = spark.read.parquet(f"{small_dir}/weather_loaded.parquet")
+    existing.write.partitionBy("todays_date").parquet(f"{root}/target")
+    land(0)
+    jobs.weather_incremental_merge(spark, source, root)
+    land(1)
+    land(2)
+    got = jobs.weather_incremental_merge(spark, source, root)
+    again = jobs.weather_incremental_merge(spark, source, root)
+    new_rows = weather.valid_rows(responses, ["request_id", "run_date", "requested_at"]).withColumnRenamed("run_date", "todays_date")
+    want = weather.merge_into_target(new_rows, existing)
+    assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
+    assert again.count() == got.count()

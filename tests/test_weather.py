@@ -226,7 +226,8 @@ def test_merge_into_partitioned_table_rewrites_only_new_dates(spark, small_dir,
     untouched = {p: os.path.getmtime(f"{target}/{p}") for p in os.listdir(target) if p.startswith("todays_date=")}
     new_dates = {f"todays_date={r[0]}" for r in new_rows.select("todays_date").distinct().collect()}
     weather.merge_into_table(new_rows, target)
-    got = spark.read.parquet(target).select(*weather.WEATHER_TARGET_COLUMNS)
+    weather.merge_into_table(new_rows, target)
+    got = weather.read_merged_table(spark, target).select(*weather.WEATHER_TARGET_COLUMNS)
     want = weather.merge_into_target(new_rows, existing)
     assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
     for folder, mtime in untouched.items():
