@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from quarry.functions.times import stamp_run_date
 from quarry.operators.dedup import duplicate_keys, latest_per_key
@@ -99,9 +100,14 @@ def flat_fields(doc: Column) -> list[Column]:
 def flatten_responses(ok: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten usable responses: ``keep`` columns, ``run_date`` and the ten fields."""
     keep = keep if keep is not None else ["request_id", "run_date"]
-    # Parse once into a struct column, then read its fields.
+    # Parse once into a struct column, then read its fields.  The fields come
+    # out of a generator (``inline`` over a one-element array): Catalyst does
+    # not push a predicate on generator output below it, so a later filter on
+    # the fields (validity) is not inlined into the scan's Filter, which would
+    # parse every document a second time.  Filters on the ``keep`` columns
+    # still reach the scan.
     parsed = ok.select(*keep, parse_document("body").alias("__doc"))
-    return parsed.select(*keep, *flat_fields(F.col("__doc")))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*flat_fields(F.col("__doc"))))))
 
 
 def validate_flat(flat: DataFrame) -> DataFrame:
@@ -379,6 +385,44 @@ def weather_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("city", "todays_date", "temp", "humidity", "weather", "request_id")
 
 
+def weather_city_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each city's temperature and humidity, to spot sensor jumps.
+
+    Valid readings are first reduced to one per city and day -- the newest
+    request, as the merge keeps it (a partial aggregate, so a hot city spreads
+    over its dates).  Each day is then compared with the city's previous
+    reading day; the first day of a city has no previous values.  The window is
+    partitioned by city, and after the reduction a city holds at most one row
+    per calendar day, so a window partition grows with the span of dates, not
+    with the number of readings.
+    """
+    valid = valid_rows(read_responses(spark, data_dir), ["request_id", "run_date", "requested_at"])
+    rows = valid.select(
+        "city",
+        F.col("run_date").alias("todays_date"),
+        "requested_at",
+        "request_id",
+        F.col("temp").cast("float").alias("temp"),
+        F.col("humidity").cast("float").alias("humidity"),
+    )
+    daily = latest_per_key(rows, ["city", "todays_date"], [F.col("requested_at"), F.col("request_id")])
+    by_day = Window.partitionBy("city").orderBy("todays_date")
+    previous_date = F.lag("todays_date").over(by_day)
+    previous_temp = F.lag("temp").over(by_day)
+    previous_humidity = F.lag("humidity").over(by_day)
+    return daily.select(
+        "city",
+        "todays_date",
+        "temp",
+        "humidity",
+        previous_date.alias("previous_date"),
+        F.datediff("todays_date", previous_date).alias("days_since_previous"),
+        (F.col("temp").cast("double") - previous_temp.cast("double")).alias("temp_change"),
+        (F.col("humidity").cast("double") - previous_humidity.cast("double")).alias("humidity_change"),
+        "request_id",
+    )
+
+
 def response_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_responses(spark, data_dir).groupBy("run_date", "status_code").agg(
         F.count(F.lit(1)).alias("responses"),

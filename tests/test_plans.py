@@ -48,6 +48,9 @@ def test_parsing_stays_in_the_jvm(spark, small_dir):
 def test_documents_are_parsed_once_per_row(spark, small_dir):
     plan = _plan(weather.weather_flatten(spark, small_dir))
     assert plan.count("from_json(") == 1
+    # Filtering on validity must not copy the parse into the scan's Filter.
+    for df in (weather.weather_latest_per_city(spark, small_dir), weather.weather_city_daily_changes(spark, small_dir)):
+        assert _plan(df).count("from_json(") == 1
 
 
 def test_branch_means_in_one_scan(spark, small_dir):

@@ -187,6 +187,32 @@ def test_latest_per_city_matches_plain_python(spark, folder):
     assert _sorted(spark_rows(weather.weather_latest_per_city(spark, folder))) == _sorted(want)
 
 
+def test_city_daily_changes_match_plain_python(spark, folder):
+    newest = {}
+    for rid, requested_at, row in rules.valid_rows_with_request(folder):
+        key = (row[0], row[4])
+        if key not in newest or (requested_at, rid) > newest[key][0]:
+            newest[key] = ((requested_at, rid), row, rid)
+    by_city = {}
+    for (city, day), (_, row, rid) in newest.items():
+        by_city.setdefault(city, []).append((day, row, rid))
+    want = []
+    for city, days in by_city.items():
+        days.sort(key=lambda d: d[0])
+        previous = None
+        for day, row, rid in days:
+            temp, humidity = row[9], row[5]
+            if previous is None:
+                changes = (None, None, None, None)
+            else:
+                p_day, p_row = previous
+                changes = (p_day, (day - p_day).days, float(temp) - float(p_row[9]), float(humidity) - float(p_row[5]))
+            want.append(tuple(_norm(v) for v in (city, day, temp, humidity, *changes, rid)))
+            previous = (day, row)
+    got = spark_rows(weather.weather_city_daily_changes(spark, folder))
+    assert _sorted(got) == _sorted(want)
+
+
 def test_target_merge_matches_plain_python(spark, folder):
     newest = {}
     for rid, requested_at, row in rules.valid_rows_with_request(folder):
