@@ -17,6 +17,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``withColumns`` whose values are computed once per row, even under later filters.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    derives it, so a costly expression (text to timestamp, JSON parsing) would
+    run in the Filter and again in the Project.  Emitting the values from a
+    one-row generator (``inline`` over a one-element array) keeps filters on
+    them above it, while filters on the other columns still reach the scan and
+    unused columns are still pruned.  Column order is that of ``withColumns``.
+    """
+    kept = [c for c in df.columns if c not in columns]
+    derived = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()])))
+    order = list(df.columns) + [name for name in columns if name not in df.columns]
+    return df.select(*kept, derived).select(*order)
+
+
 def filter_until(df: DataFrame, ts: str, cutoff: str) -> DataFrame:
     """Keep rows whose timestamp is at or before ``cutoff`` (NULL times drop out).
 

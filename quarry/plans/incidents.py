@@ -38,7 +38,7 @@ from quarry.operators.aggregates import (
     value_range,
 )
 from quarry.operators.dedup import exact_duplicates, latest_per_key
-from quarry.operators.filters import day_bounds, filter_any, filter_until
+from quarry.operators.filters import day_bounds, filter_any, filter_until, with_columns_once
 from quarry.operators.joins import enrich_lookup, join_padded_key
 from quarry.operators.ranking import sort_by_count, sorted_distinct, top_k_by_count, with_rank
 from quarry.plans.stations import read_stations
@@ -91,7 +91,7 @@ def incident_base(raw: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     Unparseable or missing times become NULL and drop out; nothing fails.
     Every other column keeps its raw text.
     """
-    return filter_until(raw.withColumn("date", parse_timestamp("date")), "date", cutoff)
+    return filter_until(with_columns_once(raw, {"date": parse_timestamp("date")}), "date", cutoff)
 
 
 def base_incidents(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -149,8 +149,8 @@ def case_forms(base: DataFrame) -> DataFrame:
 def reports_on_day(raw: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
     """Reports of one calendar day, flagging those stamped exactly at midnight."""
     start, end = day_bounds(day)
-    parsed = raw.select(
-        "incident_id", "case_number", parse_timestamp("date").alias("date"), "primary_type"
+    parsed = with_columns_once(
+        raw.select("incident_id", "case_number", "date", "primary_type"), {"date": parse_timestamp("date")}
     )
     return parsed.filter((F.col("date") >= start) & (F.col("date") < end)).withColumn(
         "at_midnight", F.col("date") == start

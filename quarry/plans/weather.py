@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.times import stamp_run_date
 from quarry.operators.dedup import duplicate_keys, latest_per_key
+from quarry.operators.filters import with_columns_once
 from quarry.operators.sets import cached_scan
 from quarry.operators.validation import mark_valid, split_by_status
 from quarry.schemas import (
@@ -100,14 +101,12 @@ def flat_fields(doc: Column) -> list[Column]:
 def flatten_responses(ok: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten usable responses: ``keep`` columns, ``run_date`` and the ten fields."""
     keep = keep if keep is not None else ["request_id", "run_date"]
-    # Parse once into a struct column, then read its fields.  The fields come
-    # out of a generator (``inline`` over a one-element array): Catalyst does
-    # not push a predicate on generator output below it, so a later filter on
-    # the fields (validity) is not inlined into the scan's Filter, which would
-    # parse every document a second time.  Filters on the ``keep`` columns
-    # still reach the scan.
+    # Parse once into a struct column, then read its fields.  The fields are
+    # derived once per row, so a later validity filter does not parse every
+    # document a second time; filters on the ``keep`` columns reach the scan.
     parsed = ok.select(*keep, parse_document("body").alias("__doc"))
-    return parsed.select(*keep, F.inline(F.array(F.struct(*flat_fields(F.col("__doc"))))))
+    fields = dict(zip(CHECKED_FIELDS, flat_fields(F.col("__doc"))))
+    return with_columns_once(parsed, fields).drop("__doc")
 
 
 def validate_flat(flat: DataFrame) -> DataFrame:
