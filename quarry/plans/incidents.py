@@ -170,13 +170,9 @@ def latest_with_midnight_rows(
     ts = F.col("date")
     in_base = F.coalesce(ts <= F.lit(cutoff).cast("timestamp"), F.lit(False))
     at_midnight = F.coalesce(ts == start, F.lit(False))
-    parsed = raw.select(
-        "incident_id",
-        "case_number",
-        parse_timestamp("date").alias("date"),
-        "primary_type",
-        "arrest",
-        "updated_on",
+    parsed = with_columns_once(
+        raw.select("incident_id", "case_number", "date", "primary_type", "arrest", "updated_on"),
+        {"date": parse_timestamp("date")},
     )
     copies = in_base.cast("int") + at_midnight.cast("int")
     union = (
