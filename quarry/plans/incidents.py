@@ -355,6 +355,30 @@ def monthly_type_trend(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     return share_by(base, ["month", "primary_type"], is_arrest(), hits="arrests", total="incidents")
 
 
+def district_year_over_year(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Base incidents per district and month next to the same month a year earlier.
+
+    ``incidents_year_before`` is NULL when the district had no base incidents
+    in that month of the previous year; ``change`` and ``change_share``
+    (change over the earlier count) are NULL then too.  Months are counted
+    first (a partial aggregate, so a hot district is reduced inside each
+    task); the window then holds one row per year for every district and
+    calendar month, and its range frame picks exactly the previous year.
+    """
+    base = base_incidents(spark, data_dir, cutoff).select("district", F.trunc("date", "month").alias("month"))
+    monthly = base.groupBy("district", "month").agg(F.count(F.lit(1)).alias("incidents"))
+    same_month = (
+        Window.partitionBy("district", F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
+    )
+    before = F.sum("incidents").over(same_month)
+    change = F.col("incidents") - F.col("incidents_year_before")
+    return (
+        monthly.withColumn("incidents_year_before", before)
+        .withColumn("change", change)
+        .withColumn("change_share", F.col("change") / F.col("incidents_year_before").cast("double"))
+    )
+
+
 def incident_latest_version(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the current-version table (one row per incident) and return it read back."""
     output = output or job_dir(spark, "incident_latest_version")
@@ -509,6 +533,15 @@ MONTHLY_TYPE_TREND_SQL = _BASE_CTE + (
     "count(*) FILTER (WHERE arrest = 'true')::BIGINT AS arrests FROM base GROUP BY 1, 2"
 )
 
+DISTRICT_YEAR_OVER_YEAR_SQL = _BASE_CTE + (
+    ", m AS (SELECT district, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS incidents "
+    "FROM base GROUP BY 1, 2) "
+    "SELECT m.district, m.month, m.incidents, p.incidents AS incidents_year_before, "
+    "m.incidents - p.incidents AS change, (m.incidents - p.incidents) / p.incidents::DOUBLE AS change_share "
+    "FROM m LEFT JOIN m AS p ON p.district IS NOT DISTINCT FROM m.district "
+    "AND p.month = (m.month - INTERVAL 1 YEAR)::DATE"
+)
+
 INCIDENT_LATEST_VERSION_SQL = (
     "SELECT * EXCLUDE (rn, upd) FROM (SELECT *, row_number() OVER (PARTITION BY incident_id "
     "ORDER BY upd DESC NULLS LAST, arrest DESC NULLS LAST, case_number DESC NULLS LAST, "

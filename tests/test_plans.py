@@ -32,6 +32,11 @@ def test_single_scan_for_multi_measure_aggregates(spark, small_dir):
         assert _plan(df).count("FileScan") == 1
 
 
+def test_year_over_year_needs_no_self_join(spark, small_dir):
+    plan = _plan(incidents.district_year_over_year(spark, small_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_accounts_are_not_shuffled_for_the_pairing(spark, small_dir):
     plan = _plan(accounts.role_account_pairs(spark, small_dir))
     assert "BroadcastHashJoin" in plan
