@@ -25,3 +25,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def same_text(a: DataFrame, b: DataFrame) -> Column:
+    """Join condition: equal ``doc_id`` (NULL equals NULL) and ``text_hash``."""
+    return a["text_hash"].eqNullSafe(b["text_hash"]) & a["doc_id"].eqNullSafe(b["doc_id"])
