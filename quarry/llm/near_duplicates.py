@@ -184,8 +184,11 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Documents without an id and texts without words stay.
+    Of repeated rows (equal in id and text) one stays.  Documents without an id
+    and texts without words stay.
     """
-    found = near_duplicate_groups(docs)
-    gone = staged(found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    found = near_duplicate_groups(docs).where("doc_id IS NOT NULL")
+    states = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    special = staged(states.where("repeated OR NOT kept"), "near-duplicates")
+    repeated = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(special.select("doc_id"), "doc_id", "left_anti").unionByName(repeated).select(docs.columns)

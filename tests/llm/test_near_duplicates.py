@@ -73,7 +73,7 @@ def test_odd_rows(spark):
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [1, 1, 1]
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [1, 1]
 
 
 def test_empty_table(spark):
