@@ -17,6 +17,7 @@ by itself, so nothing is shuffled and memory doesn't grow with the input:
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,20 +38,35 @@ MAX_CACHED_WORDS = 500_000
 #: Pieces returned at a time.
 ROWS = 2000
 
+#: Byte-level vocabularies write a byte as the letter of its number, and the unprintable ones as letters from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_UNPRINTABLE)}
+
 
 class WordIds(dict):
     """A text's token ids as little-endian 32-bit bytes, remembered per word.
 
     The tokenizer drops white space and never joins characters across it, so
-    encoding the words one by one gives the ids of the whole text.
+    encoding the words one by one gives the ids of the whole text.  It also
+    lowers capitals and sets a closing comma or full stop apart, so such words
+    share the ids of the plain word.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._merge = self._tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        western = max(word, default="") < "\u0100"  # no case or composition rules beyond one letter
+        if western and word[-1:] in (",", ".") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif western and word.isalpha() and word != word.lower():
+            ids = self[word.lower()]
+        elif western and word.isalpha():  # one pre-token: only the merges are left to do
+            ids = array("I", [t.id for t in self._merge(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
         if len(word) < 64:
