@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import same_text, staged
+from quarry.llm.tables import let, same_text, staged
 from quarry.sources.files import read_table
 
 #: Phrases and the labels that they give.
@@ -55,8 +55,11 @@ def _phrase_pattern(phrase: str) -> str:
     return f"(?<![^{_GAP}])" + f"[{_GAP}]+".join(words) + f"(?![^{_GAP}])"
 
 
-def _phrase_places(text: Column, phrase: str) -> Column:
-    """Struct of ``n``, ``first``, ``last``: how often the phrase stands in the text, and its outermost word positions."""
+def _phrase_places(text: Column, lower: Column, phrase: str) -> Column:
+    """Struct of ``n``, ``first``, ``last``: how often the phrase stands in the text, and its outermost word positions.
+
+    The pattern only runs on texts that hold all of the phrase's words somewhere.
+    """
     pattern = _phrase_pattern(phrase)
     parts = F.split(text, pattern, -1)
     last = _count_words(text) - _count_words(F.element_at(parts, -1)) - len(phrase.split())
@@ -66,33 +69,53 @@ def _phrase_places(text: Column, phrase: str) -> Column:
         last.cast("long").alias("last"),
     )
     none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))
-    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(none)
+    holds = F.lit(True)
+    for word in sorted(phrase.split(), key=len, reverse=True):
+        holds = holds & F.contains(lower, F.lit(word))
+    return F.when(holds & F.rlike(text, F.lit(pattern)), found).otherwise(none)
+
+
+def text_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_words``, ``places`` of the phrases, and the words of ``vocabulary`` that each text holds."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+
+    def read(lower: Column) -> Column:
+        words = F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
+        places = F.array(*[_phrase_places(text, lower, phrase) for phrase in PHRASES])
+        counted = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.array_intersect(w, F.lit(vocabulary)).alias("held")))
+        return F.struct(counted.alias("counted"), places.alias("places"))
 
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), let(F.lower(text), read).alias("found"))
+    return rows.select("doc_id", "text_hash", "found.counted.*", "found.places")
 
-def find_license_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+
+def find_license_blocks(docs: DataFrame, words: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """Text blocks that hold a template: ``doc_id``, ``text_hash``, ``label``, ``word``, ``containment``.
 
     ``word`` is the position of one of the template's rarest words there.  A
-    block reaches as far to both sides of it as the template is long.  Needs
-    ``doc_id`` and ``text``; NULL and empty texts hold nothing.
+    block reaches as far to both sides of it as the template is long.  ``words``
+    comes from :func:`text_words` for the same ``docs`` and all template words;
+    only texts that hold enough of a template at all are read again.
     """
     spark = docs.sparkSession
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
-    vocabulary = sorted({w for _, t in templates for w in t.split()})
-    wanted = F.broadcast(spark.createDataFrame([(w,) for w in vocabulary], "word string"))
-    held = texts.select(F.explode(F.array_distinct("words")).alias("word")).join(wanted, "word")
-    frequency = {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
-
-    prefixes = []
+    counted = words.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    frequency = {r["word"]: r["n"] for r in counted.collect()}
+
+    prefixes, enough = [], F.lit(False)
     for label, template in templates:
         ordered = sorted(set(template.split()), key=lambda w: (frequency.get(w, 0), w))
         needed = math.ceil(len(ordered) * MIN_PERCENT / 100)
+        enough = enough | (F.size(F.array_intersect("held", F.lit(ordered))) >= needed)
         for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
             prefixes.append((word, label, ordered, place, needed, len(template.split())))
     schema = "word string, label string, template array<string>, place int, needed int, reach int"
     prefixes = F.broadcast(spark.createDataFrame(prefixes, schema))
 
+    candidates = staged(words.where(enough).select("doc_id", "text_hash").distinct(), "license-candidates")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts.join(candidates, same_text(texts, candidates), "left_semi")
+    split = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
+    texts = texts.select("doc_id", "text_hash", split.alias("words"))
     places = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word")).join(prefixes, "word")
     begin = F.greatest(F.col("at") - F.col("reach"), F.lit(0))
     block = F.array_distinct(F.slice("words", begin + 1, F.col("at") - begin + F.col("reach") + 1))
@@ -116,17 +139,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     and joined by commas.  ``score`` is the best containment of a template, and 1
     with a phrase.  A NULL text is empty.  Other columns are ignored.
     """
-    blocks = find_license_blocks(docs).groupBy("doc_id", "text_hash").agg(
+    vocabulary = sorted({w for _, template in TEMPLATES for w in template.split()})
+    rows = staged(text_words(docs, vocabulary), "text-words")
+    blocks = find_license_blocks(docs, rows).groupBy("doc_id", "text_hash").agg(
         F.collect_set("label").alias("found"), F.max("containment").alias("containment")
     )
     blocks = staged(blocks, "license-blocks")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        _count_words(text).cast("long").alias("n_words"),
-        F.array(*[_phrase_places(text, phrase) for phrase in PHRASES]).alias("places"),
-    )
     joined = rows.join(blocks, same_text(rows, blocks), "left").select(rows["*"], "found", "containment")
     base = F.array_compact(
         F.array(*[F.when(F.get("places", F.lit(k))["n"] > 0, F.lit(label)) for k, label in enumerate(PHRASES.values())])

@@ -18,10 +18,10 @@ from quarry.sources.files import read_table
 
 #: Everyday words of each language that has a reference.
 COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with"),
-    "fr": ("le", "la", "de", "et", "les", "des", "un", "une", "que", "pour"),
-    "de": ("der", "die", "und", "das", "ist", "nicht", "ein", "den", "von", "mit"),
-    "es": ("el", "los", "que", "en", "y", "del", "las", "por", "con", "una"),
+    "en": ("the", "of", "and", "to", "in", "is"),
+    "fr": ("le", "la", "de", "et", "les", "des"),
+    "de": ("der", "die", "und", "das", "ist", "den"),
+    "es": ("el", "los", "que", "en", "del", "las"),
 }
 #: Character classes; what is in none of them forms another.
 CLASSES = (r"\p{Lu}", r"\p{Ll}", r"\p{N}", r"\s", r"[\p{P}&&[^#*%&]]", r"[\p{S}#*%&]")
@@ -80,7 +80,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     def word_counts(t: Column) -> Column:
         common = sorted({w for several in COMMON_WORDS.values() for w in several})
-        return F.array(*[(F.length(t) - F.length(F.replace(t, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in common])
+        return F.array(*[(F.octet_length(t) - F.octet_length(F.replace(t, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in common])
 
     rows = docs.select(
         "doc_id",
@@ -89,7 +89,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         _removed(text, f"[^{_SPACE}]").cast("long").alias("word_chars"),
         _removed(text, r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _histogram([_removed(text, c) for c in CLASSES], F.length(text)).alias("characters"),
+        F.length(text).alias("n_chars"),
+        *[_removed(text, c).alias(f"class_{k}") for k, c in enumerate(CLASSES)],
         let(spaced, word_counts).alias("common"),
     )
     n_words = F.col("counted.n").cast("long")
@@ -98,7 +99,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", "lang", n_words.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
         F.col("counted.repeated").cast("long").alias("n_repeat_words"),
-        "characters", F.concat(share, F.array(rest)).alias("words"),
+        _histogram([F.col(f"class_{k}") for k in range(len(CLASSES))], F.col("n_chars")).alias("characters"),
+        F.concat(share, F.array(rest)).alias("words"),
     )
 
 
