@@ -94,8 +94,8 @@ def count_lines_with(lines: DataFrame, terms: Mapping[str, str] | Iterable[str],
     counts = lines.agg(
         *[F.count_if(F.col(column).contains(F.lit(t))).alias(f"t{i}") for i, t in enumerate(terms)]
     )
-    pairs = ", ".join(f"'{t.replace(chr(39), chr(39) * 2)}', t{i}" for i, t in enumerate(terms))
-    return counts.selectExpr(f"stack({len(terms)}, {pairs}) as (term, lines)")
+    rows = F.array(*[F.struct(F.lit(t).alias("term"), F.col(f"t{i}").alias("lines")) for i, t in enumerate(terms)])
+    return counts.select(F.inline(rows))
 
 
 def age_stats(age: Column | str) -> list[Column]:

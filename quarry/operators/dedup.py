@@ -1,9 +1,9 @@
 """Versions and copies.
 
 Picking the latest version per key is a ``max`` over a struct whose leading
-fields are the ordering: a hash aggregate with a map-side partial step, so a
-key with many versions is reduced inside each task, and no per-key sort or
-window buffer is needed.
+fields are the ordering: an aggregate with a map-side partial step, so a key
+with many versions is reduced inside each task, and no window buffers a key.
+Copies are found by grouping the full rows, which also reduces them map-side.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import is_small
-from quarry.session import ensure_checkpoint_dir
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values.
@@ -35,73 +32,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     )
 
 
-# Largest candidate set (rows) shipped whole to every task for the
-# duplicate pre-filter; beyond it the exact grouping runs over all rows.
-DEFAULT_CANDIDATE_ROWS = 2_000_000
-
-
-def _normalised(df: DataFrame, column: str) -> Column:
-    """A column as grouping compares it: -0.0 and 0.0 hash alike."""
-    kind = df.schema[column].dataType.typeName()
-    return F.col(column) + F.lit(0.0) if kind in ("float", "double") else F.col(column)
-
-
-def _repeated(df: DataFrame, key: Column, max_candidates: int) -> DataFrame | None:
-    """Values of ``key`` that occur more than once, or None when there are too many to broadcast.
-
-    Only the key travels through the shuffle (with map-side counting), and
-    the result is checkpointed to the shared folder so the size check and the
-    later broadcast read it without recomputing.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    repeated = (
-        df.select(key.alias("__key"))
-        .groupBy("__key")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .select("__key")
-        .checkpoint(eager=True)
-    )
-    return repeated if is_small(repeated, max_candidates) else None
-
-
-def _only_repeated(df: DataFrame, key: Column, max_candidates: int) -> DataFrame:
-    """The rows of ``df`` whose ``key`` repeats (all rows when the candidates are too many)."""
-    candidates = _repeated(df, key, max_candidates)
-    if candidates is None:
-        return df
-    tagged = df.withColumn("__key", key)
-    wanted = F.broadcast(candidates.withColumnRenamed("__key", "__wanted"))
-    # Null-safe: a NULL key that repeats is a candidate too.
-    return tagged.join(wanted, tagged["__key"].eqNullSafe(wanted["__wanted"]), "left_semi").drop("__key")
-
-
-def exact_duplicates(df: DataFrame, name: str = "copies", max_candidates: int = DEFAULT_CANDIDATE_ROWS) -> DataFrame:
+def exact_duplicates(df: DataFrame, name: str = "copies") -> DataFrame:
     """Every distinct full row occurring at least twice, with its count.
 
-    NULLs compare equal to NULLs; text is compared exactly.  A first pass
-    shuffles only a 64-bit hash of each row to find hashes seen twice; the
-    exact grouping then shuffles just the rows carrying those hashes (hash
-    collisions only add candidates, never lose a copy).
+    NULLs compare equal to NULLs; text is compared exactly.
     """
-    row_hash = F.xxhash64(*[_normalised(df, c) for c in df.columns])
-    candidates = _only_repeated(df, row_hash, max_candidates)
-    return (
-        candidates.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias(name))
-        .filter(F.col(name) >= 2)
-    )
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) >= 2)
 
 
-def duplicate_keys(df: DataFrame, key: str, max_candidates: int = DEFAULT_CANDIDATE_ROWS) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring in more than one row: ``copies`` and whether all copies agree.
 
-    Keys seen more than once are found by shuffling the key alone; only their
-    rows are then compared in full.  The distinct full rows of each key are
-    counted (NULLs equal); a key whose copies all agree has one variant.
+    The distinct full rows of each key are counted (NULLs equal); a key whose
+    copies all agree has one variant.
     """
-    rows = _only_repeated(df, F.col(key), max_candidates)
-    variants = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         variants.groupBy(key)
         .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("__variants"))

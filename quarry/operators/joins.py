@@ -1,43 +1,17 @@
-"""Lookup joins with a checked broadcast.
+"""Lookup joins.
 
-A dimension is broadcast only after a bounded check proves it small:
-``limit(max_rows + 1).count()`` reads at most ``max_rows + 1`` rows whatever
-the table's size.  Beyond the bound the join stays a shuffle join, where AQE
+Spark picks the strategy by the dimension's size in bytes: a small one is
+broadcast, beyond the session's threshold both sides are shuffled and AQE
 splits skewed keys (one district or city may hold a large share of facts).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import pad_key
 
-# Largest dimension (in rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    condition: Column,
-    how: str = "left_outer",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(maybe_broadcast(dim, max_broadcast_rows), condition, how)
-
-
 def join_padded_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -45,7 +19,6 @@ def join_padded_key(
     dim_key: str,
     width: int = 3,
     padded_name: str = "format_district",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left outer join where only the dimension key is zero-padded to ``width``.
 
@@ -54,13 +27,7 @@ def join_padded_key(
     becomes ``'Hea'``.
     """
     keyed = dim.withColumn(padded_name, pad_key(dim_key, width))
-    return lookup_join(
-        fact,
-        keyed,
-        fact[fact_key] == keyed[padded_name],
-        "left_outer",
-        max_broadcast_rows,
-    )
+    return fact.join(keyed, fact[fact_key] == keyed[padded_name], "left_outer")
 
 
 def enrich_lookup(
@@ -71,7 +38,6 @@ def enrich_lookup(
     keep: dict[str, str],
     width: int = 3,
     padded_name: str = "format_district",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach selected dimension columns to every fact row.
 
@@ -82,7 +48,5 @@ def enrich_lookup(
     projected = dim.select(
         F.col(dim_key).alias("__dim_key"), *[F.col(src).alias(dst) for src, dst in keep.items()]
     )
-    joined = join_padded_key(
-        fact, projected, fact_key, "__dim_key", width, padded_name, max_broadcast_rows
-    )
+    joined = join_padded_key(fact, projected, fact_key, "__dim_key", width, padded_name)
     return joined.drop("__dim_key")

@@ -1,11 +1,9 @@
 """Database exchange: roles and accounts.
 
-Roles are a small table, accounts a large one.  Pairing them by
-``role_id = user_id`` never shuffles the accounts: when the roles are proven
-small, their ids are broadcast to a semi join that scans the accounts once
-and keeps only the matching rows (at most a few per role), and the final
-left or anti join runs on those few rows.  Beyond the size bound the joins
-fall back to shuffle joins.
+Roles are a small table, accounts a large one.  A semi join first keeps the
+accounts that some role points to (at most a few per role), so the left or anti
+join that follows runs on those few rows.  Spark broadcasts the role ids as long
+as they are small.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, is_small
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.files import read_table
 from quarry.sources.jdbc import TableRef
@@ -31,25 +28,21 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matching_accounts(roles: DataFrame, accounts: DataFrame) -> DataFrame:
     ids = roles.select(F.col("role_id").alias("__rid")).distinct()
-    return accounts.join(F.broadcast(ids), accounts["user_id"] == ids["__rid"], "left_semi")
+    return accounts.join(ids, accounts["user_id"] == ids["__rid"], "left_semi")
 
 
-def roles_with_accounts(
-    roles: DataFrame, accounts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def roles_with_accounts(roles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Roles left-joined to accounts on ``role_id = user_id``; both keys kept."""
-    right = _matching_accounts(roles, accounts) if is_small(roles, max_broadcast_rows) else accounts
+    right = _matching_accounts(roles, accounts)
     joined = roles.join(right, roles["role_id"] == right["user_id"], "left_outer")
     return joined.select(
         "role_id", "role_name", "user_id", "username", "email", "created_on", "last_login"
     )
 
 
-def roles_without_accounts(
-    roles: DataFrame, accounts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def roles_without_accounts(roles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Roles whose id matches no account's ``user_id`` (a NULL id never matches)."""
-    right = _matching_accounts(roles, accounts) if is_small(roles, max_broadcast_rows) else accounts
+    right = _matching_accounts(roles, accounts)
     ids = right.select(F.col("user_id").alias("__uid"))
     return roles.join(ids, roles["role_id"] == ids["__uid"], "left_anti").select("role_id", "role_name")
 

@@ -31,7 +31,7 @@ from quarry.schemas import (
     WEATHER_TARGET_COLUMNS,
     WEATHER_TARGET_SCHEMA,
 )
-from quarry.session import ensure_checkpoint_dir, job_dir, session_conf
+from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.files import read_table
 from quarry.sources.sinks import append_table, child_folders, ensure_table, land_by_date, read_landed
 
@@ -212,8 +212,7 @@ def merge_into_table(new_rows: DataFrame, target: str) -> None:
     contenders = existing.filter(F.col("requested_at").isNotNull()).join(touched, keys, "left_semi").unionByName(incoming)
     winners = latest_per_key(contenders, keys, order).select(*columns)
     merged = kept.unionByName(winners).checkpoint(eager=True)
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        merged.write.mode("overwrite").partitionBy("todays_date").parquet(target)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("todays_date").parquet(target)
 
 
 # ---------------------------------------------------------------- load steps
@@ -464,8 +463,12 @@ def daily_valid_counts(validated: DataFrame) -> DataFrame:
 
 
 def weather_rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid daily row as one JSON object, keys in table order."""
+    """Each valid daily row as one JSON object, keys in table order.
+
+    Measures are widened first, so the numbers written equal the stored 32-bit values.
+    """
     rows = load_rows(read_responses(spark, data_dir))
+    rows = rows.withColumns({c: F.col(c).cast("double") for c, kind in rows.dtypes if kind == "float"})
     return rows.select(F.to_json(F.struct(*WEATHER_TARGET_COLUMNS)).alias("doc"))
 
 

@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The per-partition fetch and the default transport travel to the Python
@@ -97,20 +98,16 @@ def fetch_json(
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for batch in batches:
                 queries = []
-                for row in batch.itertuples(index=False):
-                    record = row._asdict()
-                    query = {}
-                    for name, column in mapping.items():
-                        value = record[column]
-                        missing = value is None or (isinstance(value, float) and value != value)
-                        query[name] = None if missing else str(value)
-                    query.update(fixed)
-                    queries.append(query)
+                for values in batch.pop("__parameters"):
+                    queries.append(dict(zip(mapping, values)) | fixed)
                 answers = list(pool.map(call, queries))
                 yield batch.assign(
                     status_code=pd.array([a[0] for a in answers], dtype="Int32"),
                     body=pd.array([a[1] for a in answers], dtype="object"),
                 )
 
+    # Written as text by Spark: pandas would turn whole numbers next to a NULL into fractions.
+    parameters = F.array(*[F.col(f"`{column}`").cast("string") for column in mapping.values()])
+    requests = requests.withColumn("__parameters", parameters.cast("array<string>"))
     source = requests.repartition(partitions) if partitions else requests
     return source.mapInPandas(fetch_batches, out_schema)

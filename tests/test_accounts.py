@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from quarry.plans import accounts
+from quarry.session import session_conf
 from quarry.sources.jdbc import TableRef
 
 
@@ -16,13 +17,9 @@ def test_pairing_and_anti_join_match_statements(spark, small_dir, odd_dir):
 
 
 def test_pairing_without_broadcast_gives_the_same_rows(spark, small_dir):
-    roles, accts = accounts.read_roles(spark, small_dir), accounts.read_accounts(spark, small_dir)
-    small = sorted(map(tuple, accounts.roles_with_accounts(roles, accts).collect()), key=str)
-    big = sorted(map(tuple, accounts.roles_with_accounts(roles, accts, max_broadcast_rows=1).collect()), key=str)
-    assert small == big
-    assert sorted(map(tuple, accounts.roles_without_accounts(roles, accts, max_broadcast_rows=1).collect())) == sorted(
-        map(tuple, accounts.roles_without_accounts(roles, accts).collect())
-    )
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(accounts.role_account_pairs(spark, small_dir), accounts.ROLE_ACCOUNT_EXCHANGE_SQL, small_dir)
+        assert_same(accounts.roles_without_account(spark, small_dir), accounts.ROLES_WITHOUT_ACCOUNT_SQL, small_dir)
 
 
 def _tables(spark, root):

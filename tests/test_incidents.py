@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,13 +151,12 @@ def test_group_counts_add_up_to_the_base_size(spark, small_dir):
         assert total == base_size
 
 
-def test_exact_duplicates_without_prefilter_agree(spark, odd_dir):
+def test_exact_duplicates_equal_a_plain_count(spark, odd_dir):
     from quarry.operators.dedup import exact_duplicates
 
     raw = incidents.read_incidents(spark, odd_dir)
-    fast = sorted(map(tuple, exact_duplicates(raw).collect()), key=str)
-    direct = sorted(map(tuple, exact_duplicates(raw, max_candidates=0).collect()), key=str)
-    assert fast == direct and len(fast) > 0
+    found = {tuple(r)[:-1]: r.copies for r in exact_duplicates(raw).collect()}
+    assert found == {row: n for row, n in Counter(map(tuple, raw.collect())).items() if n > 1} and found
 
 
 def test_exact_duplicates_treat_nulls_and_signed_zero_as_equal(spark):

@@ -67,3 +67,11 @@ def test_probe_text_with_missing_origin(spark):
                       "Seems like today your server is connected from IP 203.0.113.5, 198.51.100.7<br>")
     assert got[2][0] == "" and got[3] == (None, "Server connected from null", "Seems like today your server is connected from IP null<br>")
     assert got[4][0] is None
+
+
+def test_terms_come_back_unchanged(spark):
+    from quarry.operators.aggregates import count_lines_with
+
+    terms = ["a\\b", "it's", "\\n"]
+    lines = spark.createDataFrame([("x a\\b it's",), ("a\\b",), (None,)], "value string")
+    assert {r.term: r.lines for r in count_lines_with(lines, terms).collect()} == dict(zip(terms, [2, 1, 0]))

@@ -56,11 +56,7 @@ def test_derived_reports_match_plain_python(spark, folder):
     docs = [r.doc for r in weather.weather_rows_as_json(spark, folder).collect()]
     import json
 
-    # Measures are written as the shortest text of their 32-bit value; narrow them back to compare.
-    def narrowed(doc):
-        return tuple(_norm(rules.f32(v) if isinstance(v, float) else v) for v in json.loads(doc).values())
-
-    parsed = _sorted([narrowed(d) for d in docs])
+    parsed = _sorted([tuple(_norm(v) for v in json.loads(d).values()) for d in docs])
     assert parsed == _sorted([tuple(_norm(v) for v in (*r[:4], r[4].isoformat(), *r[5:])) for r in rows])
     assert list(json.loads(docs[0]).keys()) == weather.WEATHER_TARGET_COLUMNS
 
@@ -143,8 +139,6 @@ def test_duplicate_keys_compare_copies_in_full(spark):
     )
     got = sorted((r.request_id or 0, r.copies, r.identical) for r in duplicate_keys(df, "request_id").collect())
     assert got == [(0, 2, True), (1, 2, True), (2, 2, False)]
-    direct = sorted((r.request_id or 0, r.copies, r.identical) for r in duplicate_keys(df, "request_id", max_candidates=0).collect())
-    assert direct == got
 
 
 def test_etl_rerun_replaces_dates_in_side_outputs(spark, odd_dir, scratch_dir):
