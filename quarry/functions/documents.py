@@ -35,3 +35,14 @@ def nan_to_null(c: Column | str) -> Column:
     """Treat NaN as missing, so ``avg`` and ``count`` skip it."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+def variant_text(value: Column) -> Column:
+    """The text in a variant; NULL when it holds any other kind of value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def variant_number(value: Column) -> Column:
+    """The number in a variant as a double (a bare ``NaN`` included); NULL for any other kind, quoted numbers too."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))

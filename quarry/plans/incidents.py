@@ -358,23 +358,37 @@ def monthly_type_trend(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
 def district_year_over_year(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Base incidents per district and month next to the same month a year earlier.
 
-    ``incidents_year_before`` is NULL when the district had no base incidents
-    in that month of the previous year; ``change`` and ``change_share``
-    (change over the earlier count) are NULL then too.  Months are counted
-    first (a partial aggregate, so a hot district is reduced inside each
-    task); the window then holds one row per year for every district and
-    calendar month, and its range frame picks exactly the previous year.
+    Only whole months are compared: a month that the cutoff splits is left
+    out.  A month without incidents appears with 0 when the district had some
+    a year earlier.  ``incidents_year_before`` is NULL when the district had
+    no base incidents in that month of the previous year; ``change`` and
+    ``change_share`` (change over the earlier count) are NULL then too.
+
+    Months are counted first (a partial aggregate, so a hot district is
+    reduced inside each task).  Each count then stands in two rows, for its own
+    month and for the one a year later, and a second small aggregate pairs them.
     """
     base = base_incidents(spark, data_dir, cutoff).select("district", F.trunc("date", "month").alias("month"))
-    monthly = base.groupBy("district", "month").agg(F.count(F.lit(1)).alias("incidents"))
-    same_month = (
-        Window.partitionBy("district", F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
-    )
-    before = F.sum("incidents").over(same_month)
-    change = F.col("incidents") - F.col("incidents_year_before")
+    return year_over_year(base, cutoff)
+
+
+def year_over_year(base: DataFrame, cutoff: str) -> DataFrame:
+    """Rows per ``district`` and ``month`` next to a year earlier, for months over by ``cutoff``."""
+    monthly = base.groupBy("district", "month").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(None).cast("bigint")
+    own = F.struct(F.col("month"), F.col("n").alias("now"), none.alias("before"))
+    later = F.struct(F.add_months("month", 12).alias("month"), none.alias("now"), F.col("n").alias("before"))
+    # Times are whole seconds, so a month is over when its last second is.
+    next_second = F.lit(cutoff).cast("timestamp") + F.expr("INTERVAL 1 SECOND")
+    paired = monthly.select("district", F.inline(F.array(own, later)))
     return (
-        monthly.withColumn("incidents_year_before", before)
-        .withColumn("change", change)
+        paired.filter(F.add_months("month", 1).cast("timestamp") <= next_second)
+        .groupBy("district", "month")
+        .agg(
+            F.coalesce(F.sum("now"), F.lit(0).cast("bigint")).alias("incidents"),
+            F.sum("before").alias("incidents_year_before"),
+        )
+        .withColumn("change", F.col("incidents") - F.col("incidents_year_before"))
         .withColumn("change_share", F.col("change") / F.col("incidents_year_before").cast("double"))
     )
 
@@ -534,12 +548,13 @@ MONTHLY_TYPE_TREND_SQL = _BASE_CTE + (
 )
 
 DISTRICT_YEAR_OVER_YEAR_SQL = _BASE_CTE + (
-    ", m AS (SELECT district, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS incidents "
-    "FROM base GROUP BY 1, 2) "
-    "SELECT m.district, m.month, m.incidents, p.incidents AS incidents_year_before, "
-    "m.incidents - p.incidents AS change, (m.incidents - p.incidents) / p.incidents::DOUBLE AS change_share "
-    "FROM m LEFT JOIN m AS p ON p.district IS NOT DISTINCT FROM m.district "
-    "AND p.month = (m.month - INTERVAL 1 YEAR)::DATE"
+    ", m AS (SELECT district, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS n FROM base GROUP BY 1, 2), "
+    "k AS (SELECT district, month FROM m UNION SELECT district, (month + INTERVAL 1 YEAR)::DATE FROM m) "
+    "SELECT k.district, k.month, coalesce(m.n, 0) AS incidents, p.n AS incidents_year_before, "
+    "coalesce(m.n, 0) - p.n AS change, (coalesce(m.n, 0) - p.n) / p.n::DOUBLE AS change_share "
+    "FROM k LEFT JOIN m ON m.district IS NOT DISTINCT FROM k.district AND m.month = k.month "
+    "LEFT JOIN m AS p ON p.district IS NOT DISTINCT FROM k.district AND p.month = (k.month - INTERVAL 1 YEAR)::DATE "
+    "WHERE k.month < DATE '2018-11-01'"
 )
 
 INCIDENT_LATEST_VERSION_SQL = (

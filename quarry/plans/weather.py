@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from quarry.functions.documents import variant_number, variant_text
 from quarry.functions.times import stamp_run_date
 from quarry.operators.dedup import duplicate_keys, latest_per_key
 from quarry.operators.filters import with_columns_once
@@ -33,7 +34,7 @@ from quarry.schemas import (
 )
 from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.files import read_table
-from quarry.sources.sinks import append_table, child_folders, ensure_table, land_by_date, read_landed
+from quarry.sources.sinks import append_table, child_folders, empty_dates, ensure_table, land_by_date, read_landed
 
 # Target column <- document path.  ``todays_date`` is the run date, not a path.
 FIELD_PATHS = {
@@ -89,12 +90,13 @@ def flat_fields(doc: Column) -> list[Column]:
     out = []
     for name in CHECKED_FIELDS:
         if name == "weather":
-            out.append(F.get(doc["weather"], 0)["description"].alias("weather"))
+            out.append(variant_text(F.get(doc["weather"], 0)["description"]).alias("weather"))
             continue
         node = doc
         for part in FIELD_PATHS[name].split("."):
             node = node[part]
-        out.append(node.alias(name))
+        read = variant_number if name in MEASURES else variant_text
+        out.append(read(node).alias(name))
     return out
 
 
@@ -141,10 +143,10 @@ def condition_fields(ok: DataFrame) -> DataFrame:
     conditions = doc["weather"]
     return parsed.select(
         "request_id",
-        doc["wind"]["gust"].alias("wind_gust"),
+        variant_number(doc["wind"]["gust"]).alias("wind_gust"),
         F.when(conditions.isNotNull(), F.size(conditions)).alias("condition_count"),
-        F.get(conditions, 0)["description"].alias("first_condition"),
-        F.get(conditions, 1)["description"].alias("second_condition"),
+        variant_text(F.get(conditions, 0)["description"]).alias("first_condition"),
+        variant_text(F.get(conditions, 1)["description"]).alias("second_condition"),
     )
 
 
@@ -154,12 +156,14 @@ def merge_into_target(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     ``new_rows`` carries ``requested_at`` and ``request_id``; the latest
     request wins.  Existing rows of other city-days are kept as they are,
     duplicates included.  The replaced keys are removed with an anti join
-    (a shuffle on city and date, where AQE splits a hot city).
+    (a shuffle on city and date, where AQE splits a hot city).  The winning
+    rows are checkpointed, because both the join and the union read them.
     """
+    ensure_checkpoint_dir(new_rows.sparkSession)
     latest = latest_per_key(
         new_rows, ["city", "todays_date"], [F.col("requested_at"), F.col("request_id")]
     )
-    fresh = to_target_rows(latest)
+    fresh = to_target_rows(latest).checkpoint()
     keys = fresh.select("city", "todays_date")
     kept = existing.join(keys, ["city", "todays_date"], "left_anti")
     return kept.select(*WEATHER_TARGET_COLUMNS).unionByName(fresh)
@@ -187,15 +191,22 @@ def merge_into_table(new_rows: DataFrame, target: str) -> None:
     details rank lowest.  Other rows stay as they are.  Only the dates present
     in ``new_rows`` are read and rewritten (dynamic partition overwrite), so a
     daily merge costs one day of the table, and merging the same rows twice
-    leaves the same table.  The merged days are checkpointed before they
+    leaves the same table.  The new rows are checkpointed, so they are parsed
+    once for all the steps that read them; so are the merged days before they
     replace their folders, because a job may not overwrite files it reads.
+    Readings without a date belong to no folder: they raise a ``ValueError``.
     """
     spark = new_rows.sparkSession
     ensure_checkpoint_dir(spark)
     keys = ["city", "todays_date"]
     order = [F.col("requested_at"), F.col("request_id")]
     columns = [f.name for f in MERGED_TABLE_SCHEMA.fields]
-    dates = [r[0] for r in new_rows.select("todays_date").distinct().collect()]
+    incoming = new_rows.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MERGED_TABLE_SCHEMA.fields]
+    ).checkpoint()
+    dates = [r[0] for r in incoming.select("todays_date").distinct().collect()]
+    if None in dates:
+        raise ValueError("readings without todays_date can't be merged into a table partitioned by it")
     present = child_folders(spark, target)
     folders = [f"{target.rstrip('/')}/todays_date={d}" for d in dates if f"todays_date={d}" in present]
     if folders:
@@ -204,9 +215,6 @@ def merge_into_table(new_rows: DataFrame, target: str) -> None:
         )
     else:
         existing = spark.createDataFrame([], MERGED_TABLE_SCHEMA)
-    incoming = new_rows.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MERGED_TABLE_SCHEMA.fields]
-    )
     touched = incoming.select(*keys).distinct()
     kept = existing.join(touched, keys, "left_anti")
     contenders = existing.filter(F.col("requested_at").isNotNull()).join(touched, keys, "left_semi").unionByName(incoming)
@@ -245,8 +253,12 @@ def weather_etl(
        valid rows are appended by column name.
 
     ``failed``, the landing zone and ``quarantine`` are partitioned by run
-    date, and a rerun replaces exactly the dates it covers; the target is a
-    plain append (use :func:`merge_into_target` for rerun-safe loads).
+    date, and a rerun replaces exactly the dates it covers: the dates in
+    ``run_dates``, or else those of ``responses``.  A covered date without
+    failures (or rejects) ends up with none.  When no call of a date succeeds,
+    the documents landed for it earlier stay, with their rejects.  Documents
+    without a run date are rejected for that reason.  The target is a plain
+    append (use :func:`merge_into_target` for rerun-safe loads).
 
     Returns the appended rows.
     """
@@ -254,23 +266,32 @@ def weather_etl(
     if run_dates is not None:
         wanted = [run_dates] if isinstance(run_dates, str) else list(run_dates)
         responses = responses.filter(F.col("run_date").isin([stamp_run_date(d) for d in wanted]))
-    ok, bad = split_by_status(responses)
+    # One short row per calendar day, fetched to plan the reads and writes below.
+    per_date = responses.groupBy("run_date").agg(
+        F.count_if(F.col("status_code").eqNullSafe(200)).alias("ok"), F.count(F.lit(1)).alias("calls")
+    ).collect()
+    covered = wanted if run_dates is not None else [r.run_date for r in per_date]
+    with_failures = [r.run_date for r in per_date if r.calls > r.ok]
+    landed_dates = [r.run_date for r in per_date if r.ok]
+    _, bad = split_by_status(responses)
     land_by_date(bad, failed, "run_date", fmt="parquet")
+    empty_dates(bad, failed, "run_date", covered, with_failures)
     land_responses(responses, landing)
-    # Read back only the folders of this batch's dates.  The distinct dates
-    # are a short list (one per day), so they are fetched to plan the read.
-    dates = [str(r[0]) for r in ok.select("run_date").distinct().collect()]
-    landed = read_landed(spark, landing, LANDED_SCHEMA, "run_date", dates)
-    # Parsed once, used by the two writes below (recomputed from the landing
+    # Read back only the folders of this batch's dates.
+    landed = read_landed(spark, landing, LANDED_SCHEMA, "run_date", landed_dates)
+    checked = mark_valid(
+        flatten_responses(landed, ["request_id", "run_date"]), ["run_date", *CHECKED_FIELDS], nan_checked=MEASURES
+    )
+    # Parsed once, used by the writes below (recomputed from the landing
     # zone if an executor holding it is lost).
-    with cached_scan(validate_flat(flatten_responses(landed, ["request_id", "run_date"]))) as marked:
+    with cached_scan(checked) as marked:
         rejects = marked.filter(~F.col("valid")).select("request_id", "run_date", "reason", *CHECKED_FIELDS)
         land_by_date(rejects, quarantine, "run_date", fmt="parquet")
+        with_rejects = [r.run_date for r in rejects.select("run_date").distinct().collect()]
+        empty_dates(rejects, quarantine, "run_date", landed_dates, with_rejects)
         ensure_table(spark, target, WEATHER_TARGET_SCHEMA)
         append_table(to_target_rows(marked.filter(F.col("valid"))), target, WEATHER_TARGET_SCHEMA)
-    return to_target_rows(
-        validate_flat(flatten_responses(landed, ["request_id", "run_date"])).filter(F.col("valid"))
-    )
+    return to_target_rows(checked.filter(F.col("valid")))
 
 
 def documents_for_date(spark: SparkSession, landing: str, run_date: str) -> DataFrame:
@@ -285,13 +306,13 @@ def weather_documents_for_date(
 ) -> DataFrame:
     """Flatten the documents of one run date from the landing zone.
 
-    Without ``landing`` the responses are landed first into a fresh landing
-    zone (as :func:`weather_response_landing` does); either way only the
-    folder of ``run_date`` is read back.
+    Without ``landing`` the responses of that date are landed first into a
+    fresh landing zone; either way only the folder of ``run_date`` is read back.
     """
     if landing is None:
         landing = job_dir(spark, "weather_landing")
-        land_responses(read_responses(spark, data_dir), landing)
+        responses = read_responses(spark, data_dir).filter(F.col("run_date") == stamp_run_date(run_date))
+        land_responses(responses, landing)
     return documents_for_date(spark, landing, run_date)
 
 

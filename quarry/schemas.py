@@ -65,13 +65,14 @@ WEATHER_RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-# The current-weather document.  Pressure and humidity arrive as integers but
-# are read as doubles, the type the load target narrows from.
+# The current-weather document.
+# Texts and measures are read as variants: they keep the kind of the JSON value, so
+# a number where a text belongs (or a quoted number) can be told from the real thing.
 WEATHER_DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField(
             "coord",
-            T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]),
+            T.StructType([T.StructField("lon", T.VariantType()), T.StructField("lat", T.VariantType())]),
         ),
         T.StructField(
             "weather",
@@ -80,7 +81,7 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
                     [
                         T.StructField("id", T.LongType()),
                         T.StructField("main", T.StringType()),
-                        T.StructField("description", T.StringType()),
+                        T.StructField("description", T.VariantType()),
                         T.StructField("icon", T.StringType()),
                     ]
                 )
@@ -91,12 +92,12 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
             "main",
             T.StructType(
                 [
-                    T.StructField("temp", T.DoubleType()),
-                    T.StructField("feels_like", T.DoubleType()),
-                    T.StructField("temp_min", T.DoubleType()),
-                    T.StructField("temp_max", T.DoubleType()),
-                    T.StructField("pressure", T.DoubleType()),
-                    T.StructField("humidity", T.DoubleType()),
+                    T.StructField("temp", T.VariantType()),
+                    T.StructField("feels_like", T.VariantType()),
+                    T.StructField("temp_min", T.VariantType()),
+                    T.StructField("temp_max", T.VariantType()),
+                    T.StructField("pressure", T.VariantType()),
+                    T.StructField("humidity", T.VariantType()),
                 ]
             ),
         ),
@@ -105,9 +106,9 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
             "wind",
             T.StructType(
                 [
-                    T.StructField("speed", T.DoubleType()),
+                    T.StructField("speed", T.VariantType()),
                     T.StructField("deg", T.LongType()),
-                    T.StructField("gust", T.DoubleType()),
+                    T.StructField("gust", T.VariantType()),
                 ]
             ),
         ),
@@ -119,7 +120,7 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
                 [
                     T.StructField("type", T.LongType()),
                     T.StructField("id", T.LongType()),
-                    T.StructField("country", T.StringType()),
+                    T.StructField("country", T.VariantType()),
                     T.StructField("sunrise", T.LongType()),
                     T.StructField("sunset", T.LongType()),
                 ]
@@ -127,7 +128,7 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
         ),
         T.StructField("timezone", T.LongType()),
         T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
+        T.StructField("name", T.VariantType()),
         T.StructField("cod", T.LongType()),
     ]
 )

@@ -39,9 +39,6 @@ def build_session(
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    if master and master.startswith("local"):
-        # One machine lists folders faster itself than through a Spark job.
-        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

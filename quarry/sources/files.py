@@ -111,7 +111,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line with ``file_name``, 1-based ``line_no`` and ``value``.
 
     Each file is read whole by one task (line numbers need the file's start),

@@ -75,17 +75,20 @@ class TableRef:
 
     ``identity`` names a column the store assigns when an appended frame
     leaves it out: a database fills it itself (a serial column); for a folder
-    new values are taken above the current maximum.
+    new values are taken above the current maximum.  ``split`` makes several
+    tasks read a database table, each a range of a numeric column; a folder is
+    read in parallel anyway.
     """
 
     location: str
     url: str | None = None
     properties: dict = field(default_factory=dict)
     identity: str | None = None
+    split: RangeSplit | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.url:
-            return scan_jdbc(spark, self.url, self.location, self.properties)
+            return scan_jdbc(spark, self.url, self.location, self.properties, self.split)
         return spark.read.parquet(self.location)
 
     def create(self, df: DataFrame) -> None:

@@ -7,7 +7,8 @@ through the driver.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +53,39 @@ def land_by_date(df: DataFrame, path: str, date_col: str, fmt: str = "json") ->
         )
 
 
+def _date_folder(date_col: str, day: date | str | None) -> str:
+    """Spark's folder name for one date; rows without a date have a folder of their own."""
+    return f"{date_col}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+
+
+def empty_dates(
+    df: DataFrame,
+    path: str,
+    date_col: str,
+    covered: Iterable[date | str | None],
+    written: Iterable[date | str | None],
+) -> None:
+    """Leave no rows for the ``covered`` dates that :func:`land_by_date` had nothing to write for.
+
+    Dynamic partition overwrite keeps the earlier rows of a date that got no
+    new ones.  Each such date that has a Parquet folder under ``path`` gets an
+    empty file of ``df``'s columns in their place.
+    """
+    spark = df.sparkSession
+    stale = {_date_folder(date_col, d) for d in covered} - {_date_folder(date_col, d) for d in written}
+    nothing = spark.createDataFrame([], df.drop(date_col).schema)
+    for name in sorted(stale & child_folders(spark, path)):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+
+
 def read_landed(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     date_col: str,
-    dates: str | list[str] | None = None,
+    dates: str | Iterable[date | str | None] | None = None,
 ) -> DataFrame:
-    """Read landed rows back: all dates, or only the folders of ``dates``.
+    """Read landed rows back: all dates, or only the folders of ``dates`` (None: rows without a date).
 
     ``schema`` describes the landed fields (without the date); the date comes
     from the folder name.  Naming the dates means only their folders are
@@ -68,34 +94,16 @@ def read_landed(
     full = T.StructType(list(schema.fields) + [T.StructField(date_col, T.DateType())])
     reader = spark.read.schema(full).option("basePath", path)
     if dates is None:
-        with listing_on_driver(spark):
-            return reader.json(path)
+        return reader.json(path)
     if isinstance(dates, str):
         dates = [dates]
     root = path.rstrip("/")
     present = child_folders(spark, root)
-    folders = [f"{root}/{date_col}={d}" for d in dates if f"{date_col}={d}" in present]
+    names = [_date_folder(date_col, d) for d in dates]
+    folders = [f"{root}/{name}" for name in names if name in present]
     if not folders:
         return spark.createDataFrame([], full)
-    with listing_on_driver(spark, len(folders)):
-        return reader.json(folders)
-
-
-# Up to this many folders are listed by the driver itself; a Spark job per
-# listing costs more than it saves for a few years of daily folders.
-DRIVER_LISTING_LIMIT = 1024
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-@contextmanager
-def listing_on_driver(spark: SparkSession, folders: int = DRIVER_LISTING_LIMIT):
-    """List up to ``DRIVER_LISTING_LIMIT`` folders on the driver while a relation is created."""
-    current = int(spark.conf.get(_LISTING_THRESHOLD))
-    if folders > DRIVER_LISTING_LIMIT or current >= DRIVER_LISTING_LIMIT:
-        yield
-        return
-    with session_conf(spark, {_LISTING_THRESHOLD: str(DRIVER_LISTING_LIMIT)}):
-        yield
+    return reader.json(folders)
 
 
 def child_folders(spark: SparkSession, path: str) -> set[str]:
@@ -108,14 +116,6 @@ def child_folders(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists.
 

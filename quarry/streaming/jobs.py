@@ -112,11 +112,13 @@ def merge_weather_batches(
 
     Each (city, date) ends up with one row, the latest request winning; only
     the dates a batch touches are rewritten.  Replaying a batch after a
-    failure merges the same rows again and leaves the same table.
+    failure merges the same rows again and leaves the same table.  Responses
+    without a run date stay out: no city-day of the table is theirs.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_rows = valid_rows(batch, ["request_id", "run_date", "requested_at"]).withColumnRenamed(
+        dated = batch.filter(F.col("run_date").isNotNull())
+        new_rows = valid_rows(dated, ["request_id", "run_date", "requested_at"]).withColumnRenamed(
             "run_date", "todays_date"
         )
         merge_into_table(new_rows, target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from quarry.cli import available_jobs, main
 
 
@@ -9,10 +11,25 @@ def test_lists_jobs_with_spark_and_data_dir():
     jobs = available_jobs()
     for name in ("incident_count", "weather_daily_etl", "key_value_totals", "segment_means_on_arrival", "roles_without_account"):
         assert name in jobs
-    assert "incident_base" not in jobs and "read_incidents" not in jobs
+    assert "key_value_totals_from_text" in jobs and "incidents_from_csv" in jobs
+    assert not {"incident_base", "read_incidents", "table_stream", "start_segment_means"} & set(jobs)
 
 
 def test_run_writes_the_result(spark, tiny_dir, scratch_dir):
     out = f"{scratch_dir}/count"
     main(["run", "incident_count", tiny_dir, out, "--master", "local[2]"])
     assert spark.read.parquet(out).first().incidents > 0
+
+
+def test_second_scheduled_run_adds_nothing(spark, tiny_dir, scratch_dir):
+    run = ["run", "weather_incremental_load", tiny_dir, f"{scratch_dir}/out", "--root", f"{scratch_dir}/root", "--master", "local[2]"]
+    main(run)
+    first = spark.read.parquet(f"{scratch_dir}/root/target").count()
+    main(run)
+    assert spark.read.parquet(f"{scratch_dir}/root/target").count() == first > 0
+
+
+def test_root_is_checked_before_the_job_starts(tiny_dir, scratch_dir):
+    for args in (["weather_incremental_merge"], ["incident_count", "--root", scratch_dir], ["no_such_job"]):
+        with pytest.raises(SystemExit):
+            main(["run", args[0], tiny_dir, f"{scratch_dir}/out", *args[1:]])

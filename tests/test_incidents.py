@@ -165,3 +165,13 @@ def test_exact_duplicates_treat_nulls_and_signed_zero_as_equal(spark):
     df = spark.createDataFrame([("1", None, 0.0), ("1", None, -0.0), (None, "a", 1.0), ("1", None, 1.0)], "a string, b string, c double")
     got = [(r.a, r.b, r.c, r.copies) for r in exact_duplicates(df).collect()]
     assert got == [("1", None, 0.0, 2)]
+
+
+def test_year_over_year_compares_whole_months_and_shows_zeros(spark):
+    months = ["2017-09-01"] * 4 + ["2017-10-01"] * 3 + ["2018-09-01"] * 5 + ["2018-11-01"] + ["2017-11-01"] * 2
+    base = spark.createDataFrame([("001", m) for m in months], "district string, month string").selectExpr("district", "date(month) AS month")
+    got = sorted((str(r.month), r.incidents, r.incidents_year_before, r.change) for r in incidents.year_over_year(base, "2018-11-11 00:00:00").collect())
+    assert got == [("2017-09-01", 4, None, None), ("2017-10-01", 3, None, None), ("2017-11-01", 2, None, None),
+                   ("2018-09-01", 5, 4, 1), ("2018-10-01", 0, 3, -3)]
+    whole = incidents.year_over_year(base, "2018-11-30 23:59:59").filter("month = DATE '2018-11-01'").collect()
+    assert [(r.incidents, r.incidents_year_before) for r in whole] == [(1, 2)]

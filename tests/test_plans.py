@@ -80,3 +80,12 @@ def test_no_python_on_executors_outside_the_fetch(spark, small_dir):
     for df in jobs:
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
+
+
+def test_merges_parse_documents_once(spark, small_dir):
+    new_rows = weather.valid_rows(weather.read_responses(spark, small_dir), ["request_id", "run_date", "requested_at"])
+    assert _plan(new_rows).count("from_json(") == 1
+    new_rows = new_rows.withColumnRenamed("run_date", "todays_date")
+    existing = spark.createDataFrame([], weather.WEATHER_TARGET_SCHEMA)
+    # The merge reads the parsed rows from their checkpoint.
+    assert "from_json(" not in _plan(weather.merge_into_target(new_rows, existing))

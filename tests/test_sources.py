@@ -135,3 +135,29 @@ def test_csv_round_trip_of_incidents_and_stations(spark, odd_dir, scratch_dir):
     again = stations.stations_from_csv(spark, f"{scratch_dir}/stations_csv", null_value="\\N")
     assert again.count() == st.count()
     assert again.exceptAll(st).count() == 0 and st.exceptAll(again).count() == 0
+
+
+def test_database_tables_are_read_in_ranges():
+    from types import SimpleNamespace
+
+    from quarry.sources.jdbc import RangeSplit, TableRef
+
+    calls = []
+    session = SimpleNamespace(read=SimpleNamespace(jdbc=lambda *args, **options: calls.append((args, options))))
+    TableRef("accounts", url="jdbc:example", split=RangeSplit("user_id", 1, 900, 8)).read(session)
+    assert calls == [(("jdbc:example", "accounts"), {
+        "column": "user_id", "lowerBound": 1, "upperBound": 900, "numPartitions": 8, "properties": {},
+    })]
+
+
+def test_text_totals_number_lines_of_files_with_malformed_ones(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "text files")
+    os.makedirs(folder)
+    # Made-up lines, one of them deliberately malformed.
+    for name, text in (("good.txt", "name, value\na, 1\na, 2\n"), ("bad.txt", "name, value\nb, 5\nb, x\n")):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(text)
+    quarantine = os.path.join(scratch_dir, "bad lines")
+    totals = {r.Name: r.Sum for r in tally.key_value_totals_from_text(spark, folder, quarantine).collect()}
+    assert totals == {"a": 3, "b": 5}
+    assert [(os.path.basename(r.file_name), r.line_no) for r in spark.read.parquet(quarantine).collect()] == [("bad.txt", 3)]

@@ -253,3 +253,75 @@ def test_merge_into_partitioned_table_rewrites_only_new_dates(spark, small_dir,
     for folder, mtime in untouched.items():
         if folder not in new_dates:
             assert os.path.getmtime(f"{target}/{folder}") == mtime
+
+
+def _response(request_id, day, status, body):
+    return (request_id, "Toronto, CA", day, dt.datetime(2022, 5, 4, 6, 0), status, body)
+
+
+# A made-up complete document.
+GOOD = (
+    '{"name":"Toronto","sys":{"country":"CA"},"coord":{"lat":1,"lon":2.5},"weather":[{"description":"mist"}],'
+    '"main":{"temp":3,"temp_min":2,"temp_max":4,"pressure":1000,"humidity":50}}'
+)
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    bodies = [
+        GOOD,
+        GOOD.replace('"Toronto"', "123"),
+        GOOD.replace('"CA"', '{"a":1}'),
+        GOOD.replace('"mist"', "true"),
+        GOOD.replace('"temp":3', '"temp":"NaN"'),
+        GOOD.replace('"temp":3', '"temp":true'),
+        GOOD.replace('"temp":3', '"temp":NaN'),
+        GOOD.replace('"Toronto"', '"123"'),
+        GOOD.replace('"Toronto"', "NaN"),
+    ]
+    rows = [_response(i, dt.date(2022, 5, 4), 200, body) for i, body in enumerate(bodies)]
+    flat = weather.flatten_responses(spark.createDataFrame(rows, weather.WEATHER_RESPONSE_SCHEMA))
+    got = {r.request_id: r for r in weather.validate_flat(flat).collect()}
+    assert [got[i].reason for i in range(9)] == [None, "city", "country", "weather", "temp", "temp", "temp", None, "city"]
+    assert [got[i].temp is None for i in (4, 5, 6)] == [True, True, False]
+    assert got[7].city == "123"
+
+
+def test_rerun_clears_failures_and_rejects_of_its_dates(spark, scratch_dir):
+    day, other = dt.date(2022, 5, 4), dt.date(2022, 5, 5)
+    places = {k: f"{scratch_dir}/{k}" for k in ("landing", "target", "quarantine", "failed")}
+
+    def run(rows, **options):
+        weather.weather_etl(spark.createDataFrame(rows, weather.WEATHER_RESPONSE_SCHEMA), **places, **options)
+
+    def ids(place):
+        return sorted((r.run_date, r.request_id) for r in spark.read.parquet(places[place]).collect())
+
+    run([_response(n, d, status, body) for d, base in ((day, 0), (other, 10))
+         for n, status, body in ((base + 1, 500, None), (base + 2, 200, "{}"), (base + 3, 200, GOOD))])
+    assert ids("failed") == [(day, 1), (other, 11)] and ids("quarantine") == [(day, 2), (other, 12)]
+    run([_response(4, day, 200, GOOD), _response(14, other, 200, GOOD)], run_dates="2022-05-04")
+    assert ids("failed") == [(other, 11)] and ids("quarantine") == [(other, 12)]
+    # A rerun without any success keeps the documents landed before.
+    run([_response(5, day, 503, None)])
+    assert ids("failed") == [(day, 5), (other, 11)]
+    assert weather.documents_for_date(spark, places["landing"], "2022-05-04").count() == 1
+
+
+def test_documents_without_a_run_date_are_rejected(spark, scratch_dir):
+    rows = spark.createDataFrame([_response(1, None, 200, GOOD)], weather.WEATHER_RESPONSE_SCHEMA)
+    weather.weather_etl(rows, *[f"{scratch_dir}/{k}" for k in ("landing", "target", "quarantine", "failed")])
+    assert [r.reason for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()] == ["run_date"]
+    assert spark.read.parquet(f"{scratch_dir}/target").count() == 0
+    undated = weather.valid_rows(rows, ["request_id", "run_date", "requested_at"]).withColumnRenamed("run_date", "todays_date")
+    with pytest.raises(ValueError):
+        weather.merge_into_table(undated, f"{scratch_dir}/merged")
+
+
+def test_only_the_requested_date_is_landed(spark, small_dir, scratch_dir, monkeypatch):
+    landing = f"{scratch_dir}/landing"
+    monkeypatch.setattr(weather, "job_dir", lambda *_: landing)
+    ok = weather.read_responses(spark, small_dir).filter("status_code = 200")
+    day = ok.selectExpr("min(run_date) AS day").first().day
+    documents = weather.weather_documents_for_date(spark, small_dir, str(day))
+    assert documents.count() == ok.filter(ok.run_date == day).count() > 0
+    assert [f for f in os.listdir(landing) if f.startswith("run_date=")] == [f"run_date={day}"]
