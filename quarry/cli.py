@@ -11,11 +11,26 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quarry.plans import accounts, incidents, passengers, probes, prose, stations, tally, weather
+from quarry.plans import (
+    accounts,
+    incident_patterns,
+    incident_records,
+    incidents,
+    passengers,
+    probes,
+    prose,
+    stations,
+    tally,
+    weather,
+    weather_checks,
+)
 from quarry.session import build_session
 from quarry.streaming import jobs as streaming_jobs
 
-_MODULES = (incidents, stations, weather, tally, prose, passengers, probes, accounts, streaming_jobs)
+_MODULES = (
+    incidents, incident_patterns, incident_records, stations, weather, weather_checks, tally, prose, passengers, probes,
+    accounts, streaming_jobs,
+)
 
 
 def available_jobs() -> dict:

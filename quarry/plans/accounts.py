@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.files import read_table
-from quarry.sources.jdbc import TableRef
+from quarry.sources.jdbc import TableRef, id_ranges
 
 SUPERVISOR = "supervisor"
 
@@ -73,6 +73,25 @@ def append_supervisor(spark: SparkSession, roles: TableRef) -> DataFrame:
     return roles.read(spark)
 
 
+def export_accounts(spark: SparkSession, accounts: TableRef, destination: str, ranges: int = 8) -> DataFrame:
+    """Copy the accounts table into storage, one folder per month of creation; returns the copy read back.
+
+    The table is read in ``ranges`` disjoint ranges of ``user_id`` that hold
+    about as many rows each.  Whatever was at ``destination`` is replaced.
+    Raises a ``RuntimeError`` if the copy doesn't have as many rows as the table.
+    """
+    source = accounts.read(spark)
+    rows = accounts.read_ranges(spark, id_ranges(source.select("user_id"), "user_id", ranges))
+    dated = rows.withColumn("created_month", F.trunc("created_on", "month"))
+    writer = dated.hint("rebalance", "created_month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("created_month").parquet(destination)
+    copy = spark.read.schema(dated.schema).parquet(destination)
+    expected, found = source.count(), copy.count()
+    if found != expected:
+        raise RuntimeError(f"the table has {expected} accounts but its copy {found}")
+    return copy
+
+
 def roles_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles_without_accounts(read_roles(spark, data_dir), read_accounts(spark, data_dir))
 
@@ -89,3 +108,5 @@ ROLE_ACCOUNT_EXCHANGE_SQL = (
     "SELECT r.role_id, r.role_name, a.user_id, a.username, a.email, a.created_on, a.last_login "
     "FROM roles r LEFT JOIN accounts a ON r.role_id = a.user_id"
 )
+
+ACCOUNT_TABLE_EXPORT_SQL = "SELECT *, date_trunc('month', created_on)::DATE AS created_month FROM accounts"

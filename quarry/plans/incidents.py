@@ -455,7 +455,7 @@ def top_districts(spark: SparkSession, data_dir: str, cutoff: str = "2018-11-11
 # ---------------------------------------------------------------- statements (DuckDB)
 
 
-def _us12_sql(column: str) -> str:
+def us12_sql(column: str) -> str:
     """DuckDB: parse ``MM/dd/yyyy hh:mm:ss a`` text, two-digit fields required."""
     return (
         f"CASE WHEN regexp_full_match({column}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} [AP]M') "
@@ -463,73 +463,73 @@ def _us12_sql(column: str) -> str:
     )
 
 
-_BASE_CTE = (
-    "WITH b AS (SELECT * REPLACE (" + _us12_sql("date") + " AS date) FROM incident_reports), "
+BASE_CTE = (
+    "WITH b AS (SELECT * REPLACE (" + us12_sql("date") + " AS date) FROM incident_reports), "
     "base AS (SELECT * FROM b WHERE date <= TIMESTAMP '2018-11-11 00:00:00') "
 )
 
-INCIDENT_BASE_LOAD_SQL = _BASE_CTE + "SELECT * FROM base"
+INCIDENT_BASE_LOAD_SQL = BASE_CTE + "SELECT * FROM base"
 
-INCIDENT_COUNT_SQL = _BASE_CTE + "SELECT count(*)::BIGINT AS incidents FROM base"
+INCIDENT_COUNT_SQL = BASE_CTE + "SELECT count(*)::BIGINT AS incidents FROM base"
 
-PRIMARY_TYPE_COUNTS_SQL = _BASE_CTE + "SELECT primary_type, count(*)::BIGINT AS count FROM base GROUP BY 1"
+PRIMARY_TYPE_COUNTS_SQL = BASE_CTE + "SELECT primary_type, count(*)::BIGINT AS count FROM base GROUP BY 1"
 
-PRIMARY_TYPE_TOP10_SQL = _BASE_CTE + (
+PRIMARY_TYPE_TOP10_SQL = BASE_CTE + (
     "SELECT primary_type, count, row_number() OVER (ORDER BY count DESC, primary_type ASC NULLS LAST)::INTEGER AS rank "
     "FROM (SELECT primary_type, count(*)::BIGINT AS count FROM base GROUP BY 1) "
     "ORDER BY count DESC, primary_type ASC NULLS LAST LIMIT 10"
 )
 
-LOCATION_TOP3_SQL = _BASE_CTE + (
+LOCATION_TOP3_SQL = BASE_CTE + (
     "SELECT location_description, count, row_number() OVER (ORDER BY count DESC, location_description ASC NULLS LAST)::INTEGER AS rank "
     "FROM (SELECT location_description, count(*)::BIGINT AS count FROM base GROUP BY 1) "
     "ORDER BY count DESC, location_description ASC NULLS LAST LIMIT 3"
 )
 
-ARREST_SHARE_SQL = _BASE_CTE + (
+ARREST_SHARE_SQL = BASE_CTE + (
     "SELECT count(*) FILTER (WHERE arrest = 'true')::BIGINT AS arrests, count(*)::BIGINT AS incidents, "
     "CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE arrest = 'true') / count(*) END::DOUBLE AS arrest_share FROM base"
 )
 
-ARREST_VALUES_SQL = _BASE_CTE + "SELECT DISTINCT arrest FROM base"
+ARREST_VALUES_SQL = BASE_CTE + "SELECT DISTINCT arrest FROM base"
 
-WEEKDAY_COUNTS_SQL = _BASE_CTE + "SELECT strftime(date, '%a') AS weekday, count(*)::BIGINT AS count FROM base GROUP BY 1"
+WEEKDAY_COUNTS_SQL = BASE_CTE + "SELECT strftime(date, '%a') AS weekday, count(*)::BIGINT AS count FROM base GROUP BY 1"
 
-INCIDENT_DATE_RANGE_SQL = _BASE_CTE + "SELECT min(date) AS earliest, max(date) AS latest FROM base"
+INCIDENT_DATE_RANGE_SQL = BASE_CTE + "SELECT min(date) AS earliest, max(date) AS latest FROM base"
 
-PADDED_DATE_RANGE_SQL = _BASE_CTE + (
+PADDED_DATE_RANGE_SQL = BASE_CTE + (
     "SELECT (min(date)::DATE - INTERVAL 3 DAY)::DATE AS start_date, (max(date)::DATE + INTERVAL 3 DAY)::DATE AS end_date FROM base"
 )
 
-PRIMARY_TYPE_SORTED_DISTINCT_SQL = _BASE_CTE + (
+PRIMARY_TYPE_SORTED_DISTINCT_SQL = BASE_CTE + (
     "SELECT DISTINCT primary_type FROM base ORDER BY primary_type ASC NULLS FIRST"
 )
 
-PRIMARY_TYPE_CASE_FORMS_SQL = _BASE_CTE + (
+PRIMARY_TYPE_CASE_FORMS_SQL = BASE_CTE + (
     "SELECT incident_id, primary_type, lower(primary_type) AS lower, upper(primary_type) AS upper, "
     "substr(primary_type, 1, 4) AS first4 FROM base"
 )
 
 INCIDENTS_ON_DAY_SQL = (
-    "WITH b AS (SELECT incident_id, case_number, " + _us12_sql("date") + " AS date, primary_type FROM incident_reports) "
+    "WITH b AS (SELECT incident_id, case_number, " + us12_sql("date") + " AS date, primary_type FROM incident_reports) "
     "SELECT incident_id, case_number, date, primary_type, date = TIMESTAMP '2015-09-05 00:00:00' AS at_midnight "
     "FROM b WHERE date >= TIMESTAMP '2015-09-05 00:00:00' AND date < TIMESTAMP '2015-09-06 00:00:00'"
 )
 
 LATEST_INCIDENTS_WITH_DAY_UNION_SQL = (
-    "WITH p AS (SELECT incident_id, case_number, " + _us12_sql("date") + " AS date, primary_type, arrest, updated_on, "
-    + _us12_sql("updated_on") + " AS upd FROM incident_reports), "
+    "WITH p AS (SELECT incident_id, case_number, " + us12_sql("date") + " AS date, primary_type, arrest, updated_on, "
+    + us12_sql("updated_on") + " AS upd FROM incident_reports), "
     "u AS (SELECT * FROM p WHERE date <= TIMESTAMP '2018-11-11 00:00:00' "
     "UNION ALL SELECT * FROM p WHERE date = TIMESTAMP '2015-09-05 00:00:00') "
     "SELECT incident_id, case_number, date, primary_type, arrest, updated_on FROM u "
     "ORDER BY date DESC NULLS LAST, incident_id ASC NULLS LAST, upd DESC NULLS LAST LIMIT 15"
 )
 
-INCIDENT_WITHOUT_IUCR_SQL = _BASE_CTE + "SELECT * EXCLUDE (iucr), 1::INTEGER AS one FROM base"
+INCIDENT_WITHOUT_IUCR_SQL = BASE_CTE + "SELECT * EXCLUDE (iucr), 1::INTEGER AS one FROM base"
 
 INCIDENT_DATE_FORMATS_SQL = (
     "WITH p AS (SELECT incident_id, date, "
-    + _us12_sql("date") + " AS a, "
+    + us12_sql("date") + " AS a, "
     "CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
     "THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS b, "
     "CASE WHEN regexp_full_match(date, '\\d{2}/[A-Za-z]{3}/\\d{4} \\d{2}:\\d{2}:\\d{2}') "
@@ -538,16 +538,16 @@ INCIDENT_DATE_FORMATS_SQL = (
     "CASE WHEN a IS NOT NULL THEN 'us_12h' WHEN b IS NOT NULL THEN 'iso' WHEN c IS NOT NULL THEN 'day_month' END AS format FROM p"
 )
 
-INCIDENT_WEEKDAY_NUMBERS_SQL = _BASE_CTE + (
+INCIDENT_WEEKDAY_NUMBERS_SQL = BASE_CTE + (
     "SELECT incident_id, date, (dayofweek(date) + 1)::INTEGER AS weekday_number, strftime(date, '%a') AS weekday_name FROM base"
 )
 
-MONTHLY_TYPE_TREND_SQL = _BASE_CTE + (
+MONTHLY_TYPE_TREND_SQL = BASE_CTE + (
     "SELECT date_trunc('month', date)::DATE AS month, primary_type, count(*)::BIGINT AS incidents, "
     "count(*) FILTER (WHERE arrest = 'true')::BIGINT AS arrests FROM base GROUP BY 1, 2"
 )
 
-DISTRICT_YEAR_OVER_YEAR_SQL = _BASE_CTE + (
+DISTRICT_YEAR_OVER_YEAR_SQL = BASE_CTE + (
     ", m AS (SELECT district, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS n FROM base GROUP BY 1, 2), "
     "k AS (SELECT district, month FROM m UNION SELECT district, (month + INTERVAL 1 YEAR)::DATE FROM m) "
     "SELECT k.district, k.month, coalesce(m.n, 0) AS incidents, p.n AS incidents_year_before, "
@@ -564,7 +564,7 @@ INCIDENT_LATEST_VERSION_SQL = (
     "description DESC NULLS LAST, location_description DESC NULLS LAST, domestic DESC NULLS LAST, "
     "beat DESC NULLS LAST, district DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST, "
     "updated_on DESC NULLS LAST) AS rn "
-    "FROM (SELECT *, " + _us12_sql("updated_on") + " AS upd FROM incident_reports)) WHERE rn = 1"
+    "FROM (SELECT *, " + us12_sql("updated_on") + " AS upd FROM incident_reports)) WHERE rn = 1"
 )
 
 INCIDENT_EXACT_DUPLICATES_SQL = (
@@ -573,23 +573,23 @@ INCIDENT_EXACT_DUPLICATES_SQL = (
     "arrest, domestic, beat, district, latitude, longitude, updated_on HAVING count(*) >= 2"
 )
 
-HOURLY_INCIDENT_PROFILE_SQL = _BASE_CTE + (
+HOURLY_INCIDENT_PROFILE_SQL = BASE_CTE + (
     "SELECT hour(date)::INTEGER AS hour, count(*)::BIGINT AS incidents, count(*) FILTER (WHERE arrest = 'true')::BIGINT AS arrests "
     "FROM base GROUP BY 1"
 )
 
-LOCATION_ARREST_RATES_SQL = _BASE_CTE + (
+LOCATION_ARREST_RATES_SQL = BASE_CTE + (
     "SELECT location_description, count(*)::BIGINT AS incidents, count(*) FILTER (WHERE arrest = 'true')::BIGINT AS arrests, "
     "(count(*) FILTER (WHERE arrest = 'true') / count(*))::DOUBLE AS arrest_share FROM base GROUP BY 1"
 )
 
-NON_CRIMINAL_DESCRIPTION_COUNTS_SQL = _BASE_CTE + (
+NON_CRIMINAL_DESCRIPTION_COUNTS_SQL = BASE_CTE + (
     "SELECT description, count(*)::BIGINT AS count FROM base "
     "WHERE primary_type = 'NON-CRIMINAL' OR primary_type = 'NON - CRIMINAL' GROUP BY 1 "
     "ORDER BY count DESC, description ASC NULLS LAST"
 )
 
-DESCRIPTION_TOP3_BY_TYPE_SQL = _BASE_CTE + (
+DESCRIPTION_TOP3_BY_TYPE_SQL = BASE_CTE + (
     "SELECT * FROM (SELECT primary_type, description, count, row_number() OVER (PARTITION BY primary_type "
     "ORDER BY count DESC, description ASC NULLS LAST)::INTEGER AS rank FROM "
     "(SELECT primary_type, description, count(*)::BIGINT AS count FROM base GROUP BY 1, 2)) WHERE rank <= 3"
@@ -597,19 +597,19 @@ DESCRIPTION_TOP3_BY_TYPE_SQL = _BASE_CTE + (
 
 _STATION_KEYS = "(SELECT district AS station_district, district_name, lpad(district, 3, '0') AS format_district FROM police_stations)"
 
-DISTRICT_ARREST_COUNTS_SQL = _BASE_CTE + (
+DISTRICT_ARREST_COUNTS_SQL = BASE_CTE + (
     "SELECT c.district, s.district_name, c.incidents, c.arrests FROM "
     "(SELECT district, count(*)::BIGINT AS incidents, count(*) FILTER (WHERE arrest = 'true')::BIGINT AS arrests FROM base GROUP BY 1) c "
     "LEFT JOIN " + _STATION_KEYS + " s ON c.district = s.format_district"
 )
 
-INCIDENT_STATION_ENRICHMENT_SQL = _BASE_CTE + (
+INCIDENT_STATION_ENRICHMENT_SQL = BASE_CTE + (
     "SELECT base.*, s.station_district, s.district_name, s.format_district FROM base "
     "LEFT JOIN " + _STATION_KEYS + " s ON base.district = s.format_district"
 )
 
 
-TOP_DISTRICTS_SQL = _BASE_CTE + (
+TOP_DISTRICTS_SQL = BASE_CTE + (
     "SELECT *, row_number() OVER (ORDER BY incidents DESC, district_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS rank "
     "FROM (SELECT c.district, s.district_name, c.incidents, c.arrests, (c.arrests / c.incidents)::DOUBLE AS arrest_share FROM "
     "(SELECT district, count(*)::BIGINT AS incidents, (count(*) FILTER (WHERE arrest = 'true'))::BIGINT AS arrests FROM base GROUP BY 1) c "
@@ -617,13 +617,13 @@ TOP_DISTRICTS_SQL = _BASE_CTE + (
     "ON c.district = s.format_district) ORDER BY incidents DESC, district_name ASC NULLS LAST, district ASC NULLS LAST LIMIT 10"
 )
 
-WEEKDAY_HOUR_PROFILE_SQL = _BASE_CTE + (
+WEEKDAY_HOUR_PROFILE_SQL = BASE_CTE + (
     "SELECT (dayofweek(date) + 1)::INTEGER AS weekday_number, strftime(date, '%a') AS weekday_name, "
     "hour(date)::INTEGER AS hour, count(*)::BIGINT AS incidents, "
     "(count(*) FILTER (WHERE arrest = 'true'))::BIGINT AS arrests FROM base GROUP BY 1, 2, 3"
 )
 
-INCIDENT_DESCRIPTION_SHARE_SQL = _BASE_CTE + (
+INCIDENT_DESCRIPTION_SHARE_SQL = BASE_CTE + (
     "SELECT primary_type, description, count, sum(count) OVER (PARTITION BY primary_type)::BIGINT AS type_count, "
     "(count / sum(count) OVER (PARTITION BY primary_type))::DOUBLE AS share FROM "
     "(SELECT primary_type, description, count(*)::BIGINT AS count FROM base GROUP BY 1, 2)"

@@ -8,16 +8,20 @@ one aggregation pass instead of one job per branch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import age_stats, branch_means, segment_mean
+from quarry.operators.dedup import latest_per_key
 from quarry.schemas import PASSENGER_SCHEMA
 from quarry.sources.files import read_table
 
 # Segment value -> branch label.
 BRANCH_ROUTES = {"male": "foo", "female": "bar"}
 
+# Passengers that a group's wider group counts as, when survival chances are estimated.
+PRIOR_PASSENGERS = 20
+
 
 def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passengers", PASSENGER_SCHEMA)
@@ -30,6 +34,46 @@ def sex_profile(passengers: DataFrame, routes: dict[str, str] = BRANCH_ROUTES) -
     )
 
 
+def survival_chances(passengers: DataFrame) -> DataFrame:
+    """Each passenger's survival chance, learned from all passengers but themselves.
+
+    The model is the share of survivors in ever narrower groups: all, by sex, by
+    class, by age group.  A narrow group starts from its wider group's share,
+    weighed as ``PRIOR_PASSENGERS`` passengers, so few members say little.  The
+    passenger's own outcome is taken out of every count before it is used.
+    Spelling of ``sex`` is forgiven; missing values form groups of their own.
+    Copies of a ``passenger_id`` count once.  A lone passenger gets 0.5.
+    """
+    people = latest_per_key(passengers, ["passenger_id"], [])
+    sex = F.lower(F.trim("sex"))
+    age = F.when(F.isnan("age"), None).otherwise(F.col("age"))
+    people = people.select(
+        "passenger_id",
+        "survived",
+        F.when(sex.isin("male", "female"), sex).otherwise("unknown").alias("by_sex"),
+        F.when(F.col("pclass").between(1, 3), F.col("pclass")).otherwise(0).alias("by_class"),
+        F.when(age < 13, "child").when(age < 50, "adult").when(age >= 50, "elder").otherwise("unknown").alias("by_age"),
+    )
+    levels = ["by_sex", "by_class", "by_age"]
+    groups = people.groupBy(*levels).agg(F.count("survived").alias("n"), F.coalesce(F.sum("survived"), F.lit(0)).alias("alive"))
+    sums = []  # at most 48 groups, so their totals come from windows without a cost
+    for depth in range(len(levels) + 1):
+        wider = Window.partitionBy(*levels[:depth])
+        sums += [F.sum("n").over(wider).alias(f"n{depth}"), F.sum("alive").over(wider).alias(f"alive{depth}")]
+    own, one = F.coalesce("survived", F.lit(0)), F.col("survived").isNotNull().cast("int")
+    chance = F.lit(0.5)
+    for depth in range(len(levels) + 1):
+        prior = PRIOR_PASSENGERS if depth else 1
+        chance = (F.col(f"alive{depth}") - own + prior * chance) / (F.col(f"n{depth}") - one + prior)
+    scored = people.join(groups.select(*levels, *sums), levels).select("passenger_id", "survived", chance.alias("survival_chance"))
+    return scored.withColumn("predicted", (F.col("survival_chance") >= 0.5).cast("int"))
+
+
+def passenger_survival_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A survival chance per passenger from a model that hasn't seen their outcome."""
+    return survival_chances(read_passengers(spark, data_dir))
+
+
 def segment_mean_age(spark: SparkSession, data_dir: str, segment: str = "male") -> DataFrame:
     return segment_mean(read_passengers(spark, data_dir), "sex", segment, "age")
 

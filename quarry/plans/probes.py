@@ -6,7 +6,7 @@ be a comma-separated proxy chain (kept whole), empty, or absent (NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,44 @@ def origin_counts(ok: DataFrame) -> DataFrame:
     )
 
 
+def outages(probes: DataFrame) -> DataFrame:
+    """Unbroken runs of failed calls (any status but 200, or none), in order of time and request.
+
+    The failed calls before one and the same success are one outage.  That
+    success is looked up within the hour first and then among the first
+    successes of later hours, so no task orders more calls than an hour holds,
+    or more than one row per hour.
+    """
+    calls = probes.select(
+        F.date_trunc("hour", "requested_at").alias("hour"),
+        F.struct("requested_at", "request_id").alias("call"),
+        F.col("status_code").eqNullSafe(200).alias("ok"),
+    )
+    success = F.when(F.col("ok"), F.col("call"))
+    latest_first = Window.partitionBy("hour").orderBy(F.col("call").desc(), "ok")
+    failed = calls.withColumn("same_hour", F.last(success, ignorenulls=True).over(latest_first)).filter("NOT ok")
+    hours = calls.groupBy(F.col("hour").alias("__hour")).agg(F.min(success).alias("first_success"))
+    later = Window.orderBy(F.col("__hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("__hour", F.last("first_success", ignorenulls=True).over(later).alias("later_hour"))
+    return (
+        failed.join(hours, F.col("hour").eqNullSafe(F.col("__hour")))
+        .groupBy(F.coalesce("same_hour", "later_hour").alias("success"))
+        .agg(F.min("call").alias("first"), F.max("call").alias("last"), F.count(F.lit(1)).alias("failed_calls"))
+        .select(
+            F.col("first.request_id").alias("first_request_id"),
+            F.col("first.requested_at").alias("started_at"),
+            F.col("last.requested_at").alias("last_failed_at"),
+            "failed_calls",
+            F.col("success.requested_at").alias("recovered_at"),
+        )
+    )
+
+
+def probe_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When calls of the probed endpoint began to fail, how many failed in a row, and when it recovered."""
+    return outages(read_probes(spark, data_dir))
+
+
 def probe_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     ok, _ = split_by_status(read_probes(spark, data_dir))
     return message_text(ok)
@@ -81,3 +119,12 @@ PROBE_ORIGIN_COUNTS_SQL = (
     "SELECT " + _ORIGIN_SQL + " AS origin, count(*)::BIGINT AS responses, min(requested_at) AS first_seen, "
     "max(requested_at) AS last_seen FROM probe_responses WHERE status_code = 200 GROUP BY 1"
 )
+
+PROBE_OUTAGES_SQL = (
+    "WITH c AS (SELECT *, coalesce(status_code = 200, false) AS ok FROM probe_responses), "
+    "n AS (SELECT *, count(*) FILTER (WHERE ok) OVER (ORDER BY requested_at, request_id) AS successes FROM c), "
+    "r AS (SELECT successes, requested_at FROM n WHERE ok) "
+    "SELECT arg_min(request_id, (n.requested_at, request_id)) AS first_request_id, min(n.requested_at) AS started_at, "
+    "max(n.requested_at) AS last_failed_at, count(*)::BIGINT AS failed_calls, any_value(r.requested_at) AS recovered_at "
+    "FROM n LEFT JOIN r ON r.successes = n.successes + 1 WHERE NOT ok GROUP BY n.successes"
+)

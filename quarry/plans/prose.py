@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import count_lines_with
 from quarry.schemas import LINE_SCHEMA
-from quarry.session import job_dir
+from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.files import read_table
 from quarry.sources.sinks import publish_dataset
 
@@ -34,6 +34,40 @@ def term_counts_by_file(lines: DataFrame, k_term: str = "K.", trial_term: str =
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """Where every word occurs: one row per word and file, with its weight there.
+
+    Words are runs of letters, marks and numbers; case counts.  ``weight`` is
+    the number of occurrences times the logarithm of all files over the files
+    with the word, so a word found everywhere weighs nothing.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    words = F.array_sort(F.regexp_extract_all("value", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    # Sorted, the first of equal words counts the line.
+    marked = F.transform(
+        "words", lambda w, i: F.struct(w.alias("word"), (~w.eqNullSafe(F.get("words", i - 1))).alias("new_line"))
+    )
+    entries = (
+        lines.select("file_name", "line_no", words.alias("words"))
+        .select("file_name", "line_no", F.inline(marked))
+        .groupBy("word", "file_name")
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"), F.count_if("new_line").alias("lines"), F.min("line_no").alias("first_line")
+        )
+        .checkpoint()
+    )
+    n_files = lines.select("file_name").distinct().count()
+    spread = entries.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("occurrences") * F.log(F.lit(n_files) / F.col("files"))
+    return entries.join(spread, "word").select("word", "file_name", "occurrences", "lines", "first_line", weight.alias("weight"))
+
+
+def prose_word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the word index of all text files and return it read back."""
+    output = output or job_dir(spark, "prose_word_index")
+    return publish_dataset(word_index(read_prose_lines(spark, data_dir)), output)
+
+
 def line_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_lines_with(read_prose_lines(spark, data_dir), TERMS)
 
@@ -59,3 +93,12 @@ TERM_COUNTS_PER_FILE_SQL = (
 )
 
 LINES_PUBLISH_SQL = "SELECT file_name, line_no, value FROM prose_lines"
+
+PROSE_WORD_INDEX_SQL = (
+    "WITH w AS (SELECT file_name, line_no, row_number() OVER () AS line, "
+    "regexp_extract_all(value, '[\\p{L}\\p{M}\\p{N}]+') AS words FROM prose_lines), "
+    "e AS (SELECT unnest(words) AS word, file_name, line_no, line FROM w), "
+    "i AS (SELECT word, file_name, count(*)::BIGINT AS occurrences, count(DISTINCT line)::BIGINT AS lines, min(line_no) AS first_line "
+    "FROM e GROUP BY word, file_name) "
+    "SELECT *, occurrences * ln((SELECT count(DISTINCT file_name) FROM prose_lines) / count(*) OVER (PARTITION BY word)) AS weight FROM i"
+)

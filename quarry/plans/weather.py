@@ -150,6 +150,13 @@ def condition_fields(ok: DataFrame) -> DataFrame:
     )
 
 
+def newest_readings(new_rows: DataFrame) -> DataFrame:
+    """One target row per (city, date): of the latest ``requested_at``, ties to the greatest ``request_id``."""
+    return to_target_rows(
+        latest_per_key(new_rows, ["city", "todays_date"], [F.col("requested_at"), F.col("request_id")])
+    )
+
+
 def merge_into_target(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Rerun-safe merge: one new row per (city, date) replaces every existing row of that city-day.
 
@@ -160,10 +167,7 @@ def merge_into_target(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
     rows are checkpointed, because both the join and the union read them.
     """
     ensure_checkpoint_dir(new_rows.sparkSession)
-    latest = latest_per_key(
-        new_rows, ["city", "todays_date"], [F.col("requested_at"), F.col("request_id")]
-    )
-    fresh = to_target_rows(latest).checkpoint()
+    fresh = newest_readings(new_rows).checkpoint()
     keys = fresh.select("city", "todays_date")
     kept = existing.join(keys, ["city", "todays_date"], "left_anti")
     return kept.select(*WEATHER_TARGET_COLUMNS).unionByName(fresh)

@@ -85,6 +85,34 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str
     writer.csv(path)
 
 
+#: Marks missing fields while a CSV is parsed; a character that Unicode never assigns.
+_MISSING = "\uffff"
+
+
+def scan_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """CSV as spreadsheets and open-data portals write it: header, quotes doubled, backslashes plain.
+
+    Text comes back unchanged, line breaks and surrounding blanks included.  An
+    empty field is NULL and a quoted empty one is empty text.  Files can't be
+    split across tasks.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"', emptyValue="", nullValue=_MISSING)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+        .csv(path)
+    )
+
+
+def write_quoted_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write CSV files that :func:`scan_quoted_csv` reads back exactly."""
+    (
+        df.write.options(header=True, lineSep="\n", quote='"', escape='"', emptyValue='""', nullValue="")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=rows_per_file)
+        .csv(path)
+    )
+
+
 def snake_case_columns(df: DataFrame) -> DataFrame:
     """Rename header names such as ``Case Number`` to ``case_number``."""
     return df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])

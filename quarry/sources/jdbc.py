@@ -8,6 +8,7 @@ batched inserts, one transaction per partition.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def scan_jdbc(
     )
 
 
+def id_ranges(ids: DataFrame, column: str, partitions: int) -> list[str]:
+    """Disjoint conditions on a numeric column that together hold for every row, NULLs included.
+
+    The bounds are approximate quantiles, so each range holds about as many
+    rows, however unevenly the ids are spread.
+    """
+    shares = [k / partitions for k in range(1, partitions)]
+    bounds = sorted({int(b) for b in ids.approxQuantile(column, shares, 0.1 / partitions)}) if shares else []
+    if not bounds:
+        return ["1 = 1"]
+    middle = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *middle, f"{column} >= {bounds[-1]}"]
+
+
 def sink_jdbc_create(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Create and fill a table; fail if it already exists."""
     df.write.jdbc(url, table, mode="errorifexists", properties=dict(properties or {}))
@@ -91,6 +106,12 @@ class TableRef:
             return scan_jdbc(spark, self.url, self.location, self.properties, self.split)
         return spark.read.parquet(self.location)
 
+    def read_ranges(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
+        """Read the rows of each condition by themselves: a database runs one query, in one task, for each."""
+        if self.url:
+            return spark.read.jdbc(self.url, self.location, predicates=conditions, properties=dict(self.properties))
+        return reduce(DataFrame.union, [self.read(spark).where(condition) for condition in conditions])
+
     def create(self, df: DataFrame) -> None:
         """Create and fill; fail if the table exists."""
         if self.url:
