@@ -60,6 +60,12 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_gaps(read_responses(spark, data_dir))
 
 
+def source_readings(responses: DataFrame) -> DataFrame:
+    """What the target table should hold: the newest valid response of each city and day."""
+    new_rows = valid_rows(responses, ["request_id", "run_date", "requested_at"])
+    return newest_readings(new_rows.withColumnRenamed("run_date", "todays_date"))
+
+
 def audit_load(readings: DataFrame, loaded: DataFrame) -> DataFrame:
     """City-days whose loaded rows are missing, repeated, unexpected, or unlike their reading.
 
@@ -83,6 +89,5 @@ def audit_load(readings: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def weather_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the loaded weather table against the newest valid response of each city and day."""
-    new_rows = valid_rows(read_responses(spark, data_dir), ["request_id", "run_date", "requested_at"])
-    readings = newest_readings(new_rows.withColumnRenamed("run_date", "todays_date"))
+    readings = source_readings(read_responses(spark, data_dir))
     return audit_load(readings, read_table(spark, data_dir, "weather_loaded", WEATHER_TARGET_SCHEMA))

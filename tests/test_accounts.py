@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same
 from quarry.plans import accounts
 from quarry.session import session_conf
-from quarry.sources.jdbc import TableRef
+from quarry.sources.jdbc import TableRef, id_ranges
 
 
 def test_pairing_and_anti_join_match_statements(spark, small_dir, odd_dir):
@@ -54,3 +54,32 @@ def test_append_assigns_new_distinct_ids(spark, scratch_dir):
     ids = [r.role_id for r in table]
     assert len(table) == 6 and None not in ids and len(set(ids)) == 6
     assert sorted(r.role_name for r in table).count("supervisor") == 3
+
+
+def test_ranges_hold_every_id_once(spark):
+    uneven = [-(10**12), -5, -5, None, 0, 1, 2, 3, 4, 5, 10**15, 2**62]
+    for ids in (uneven, [7] * 5, [None], []):
+        df = spark.createDataFrame([(i,) for i in ids], "user_id long")
+        for partitions in (1, 4, 30):
+            found = [r.user_id for c in id_ranges(df, "user_id", partitions) for r in df.where(c).collect()]
+            assert sorted(found, key=str) == sorted(ids, key=str)
+
+
+def test_export_replaces_the_destination_and_is_complete(spark, small_dir, scratch_dir):
+    table = TableRef(f"{small_dir}/accounts.parquet")
+    older = table.read(spark).selectExpr("user_id", "username", "email", "created_on - INTERVAL 9 YEARS AS created_on", "last_login")
+    older.write.parquet(f"{scratch_dir}/older")
+    for source in (TableRef(f"{scratch_dir}/older"), table, table):
+        copy = accounts.export_accounts(spark, source, f"{scratch_dir}/copy", ranges=3)
+    assert_same(copy, accounts.ACCOUNT_TABLE_EXPORT_SQL, small_dir)
+
+
+def test_incomplete_export_fails(spark, small_dir, scratch_dir):
+    class Forgetful(TableRef):
+        """A made-up table that leaves out its first range."""
+
+        def read_ranges(self, spark, conditions):
+            return super().read_ranges(spark, conditions[1:])
+
+    with pytest.raises(RuntimeError, match="its copy"):
+        accounts.export_accounts(spark, Forgetful(f"{small_dir}/accounts.parquet"), f"{scratch_dir}/copy")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from quarry.operators.aggregates import branch_means, count_lines_with, segment_mean
@@ -14,7 +18,7 @@ from quarry.sources.sinks import publish_dataset
     "module,job",
     [(prose, "line_term_counts"), (prose, "term_counts_per_file"), (prose, "lines_publish"),
      (passengers, "segment_mean_age"), (passengers, "survival_by_class_sex"), (passengers, "passenger_age_by_class_sex"), (passengers, "passenger_sex_values"),
-     (probes, "probe_message_text"), (probes, "probe_origin_counts")],
+     (probes, "probe_message_text"), (probes, "probe_origin_counts"), (probes, "probe_outages"), (prose, "prose_word_index")],
 )
 def test_job_matches_statement(spark, small_dir, odd_dir, module, job):
     for folder in (small_dir, odd_dir):
@@ -75,3 +79,55 @@ def test_terms_come_back_unchanged(spark):
     terms = ["a\\b", "it's", "\\n"]
     lines = spark.createDataFrame([("x a\\b it's",), ("a\\b",), (None,)], "value string")
     assert {r.term: r.lines for r in count_lines_with(lines, terms).collect()} == dict(zip(terms, [2, 1, 0]))
+
+
+def test_outages_span_hours_and_stay_open_at_the_end(spark):
+    at = lambda *a: dt.datetime(2022, 6, *a)
+    calls = [
+        (5, at(1, 0, 10), 500), (6, at(1, 0, 10), 200), (4, at(1, 0, 10), None),  # one time, ordered by id
+        (7, at(1, 0, 50), 502), (8, at(1, 2, 5), 504), (9, at(1, 5, 0), None), (10, at(1, 9, 0), 200),
+        (11, at(1, 9, 1), 200), (12, at(1, 9, 2), 404), (13, at(2, 9, 2), 404),
+    ]
+    df = spark.createDataFrame(calls, "request_id long, requested_at timestamp_ntz, status_code int")
+    assert sorted(map(tuple, probes.outages(df).collect())) == [
+        (4, at(1, 0, 10), at(1, 0, 10), 2, at(1, 0, 10)),
+        (7, at(1, 0, 50), at(1, 5, 0), 3, at(1, 9, 0)),
+        (12, at(1, 9, 2), at(2, 9, 2), 2, None),
+    ]
+    assert probes.outages(df.where("status_code = 200")).count() == probes.outages(df.limit(0)).count() == 0
+
+
+def test_word_index_counts_words_and_lines(spark):
+    lines = spark.createDataFrame(
+        [("a", 1, "Trial, trial; trial-run"), ("a", 2, ""), ("a", 3, "trial e\u0301t\u00e9 x2"), ("b", 1, "trial"), ("b", 1, "run"), ("c", 1, None)],
+        "file_name string, line_no int, value string",
+    )
+    found = {tuple(r)[:5]: r.weight for r in prose.word_index(lines).collect()}
+    assert found == pytest.approx({
+        ("trial", "a", 3, 2, 1): 3 * math.log(3 / 2), ("trial", "b", 1, 1, 1): math.log(3 / 2), ("Trial", "a", 1, 1, 1): math.log(3),
+        ("run", "a", 1, 1, 1): math.log(3 / 2), ("run", "b", 1, 1, 1): math.log(3 / 2),
+        ("e\u0301t\u00e9", "a", 1, 1, 3): math.log(3), ("x2", "a", 1, 1, 3): math.log(3),
+    })
+
+
+def test_survival_chances_beat_the_share_by_sex(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        people = passengers.read_passengers(spark, folder)
+        scores = passengers.survival_chances(people)
+        assert scores.count() == people.select("passenger_id").distinct().count()
+        assert scores.where("survival_chance IS NULL OR NOT survival_chance BETWEEN 0 AND 1").isEmpty()
+        by_sex = people.dropDuplicates(["passenger_id"]).groupBy("sex").agg(F.var_pop("survived").alias("v"), F.count("*").alias("n"))
+        plain = by_sex.agg(F.sum(F.expr("v * n")) / F.sum("n")).first()[0]
+        error = scores.agg(F.avg(F.expr("pow(survival_chance - survived, 2)"))).first()[0]
+        assert error < plain
+
+
+def test_own_outcome_never_moves_the_chance(spark, small_dir):
+    people = passengers.read_passengers(spark, small_dir)
+    before = {r.passenger_id: r.survival_chance for r in passengers.survival_chances(people).collect()}
+    for one in sorted(before)[::400]:
+        changed = people.withColumn("survived", F.when(F.col("passenger_id") == one, 1 - F.col("survived")).otherwise(F.col("survived")))
+        after = passengers.survival_chances(changed).where(F.col("passenger_id") == one).first()
+        assert after.survival_chance == pytest.approx(before[one], abs=1e-9)
+    alone = passengers.survival_chances(people.where(F.col("passenger_id") == min(before))).first()
+    assert alone.survival_chance == 0.5
