@@ -8,10 +8,11 @@ ever order days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import decimal_number
+from quarry.operators.filters import with_columns_once
 from quarry.plans.incidents import BASE_CTE, DEFAULT_CUTOFF, base_incidents, is_arrest
 from quarry.plans.stations import read_stations
 
@@ -105,38 +106,40 @@ def incident_repeat_series(
 # ---------------------------------------------------------------- nearest station
 
 
-def _position() -> Column:
-    """Latitude and longitude in degrees, NULL unless both are usable numbers."""
-    lat, lon = decimal_number("latitude"), decimal_number("longitude")
-    return F.when(lat.between(-90, 90) & lon.between(-180, 180), F.struct(lat.alias("lat"), lon.alias("lon")))
-
-
-def great_circle_km(a: Column, b: Column) -> Column:
-    """Distance of two positions (structs of ``lat``, ``lon`` in degrees) on a sphere."""
-    half = lambda name: F.sin(F.radians(b[name] - a[name]) / 2)
-    chord = half("lat") * half("lat") + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * half("lon") * half("lon")
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+def _located(df: DataFrame) -> DataFrame:
+    """``df`` with the point ``x``, ``y``, ``z`` of the unit sphere for its coordinates, NULL unless both are usable."""
+    degrees = with_columns_once(df, {name: decimal_number(name) for name in ("latitude", "longitude")})
+    usable = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    lat, lon = F.when(usable, F.radians("latitude")), F.when(usable, F.radians("longitude"))
+    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return with_columns_once(degrees, point).drop("latitude", "longitude")
 
 
 def nearest_stations(base: DataFrame, stations: DataFrame) -> DataFrame:
-    """Incidents per district and nearest station, with their mean distance.
+    """Incidents per district and nearest station, with their mean great-circle distance.
 
     The district an incident belongs to plays no part in which station is near.
     The station list is a fixed dimension of a few rows and reaches the
     incidents as one array value; ties go to the smallest station key.
     """
-    located = stations.select("district", "district_name", _position().alias("at")).filter("at IS NOT NULL")
-    listed = located.agg(F.collect_list(F.struct("district", "district_name", "at"))).scalar()
-    placed = base.select("district", _position().alias("at"), listed.alias("stations"))
-    distances = F.transform(
-        "stations", lambda s: F.struct(great_circle_km(F.col("at"), s["at"]).alias("km"), s["district"], s["district_name"])
-    )
-    nearest = placed.select("district", F.when(F.col("at").isNotNull(), F.array_min(distances)).alias("nearest"))
+    x, y, z = F.col("x"), F.col("y"), F.col("z")
+    known = _located(stations.select("district", "district_name", "latitude", "longitude")).filter("x IS NOT NULL")
+    listed = known.agg(F.array_sort(F.collect_list(F.struct("district", "district_name", "x", "y", "z")))).scalar()
+    placed = _located(base.select("district", "latitude", "longitude")).withColumn("stations", listed)
+    # The product of two points is the cosine of the angle between them: greatest for the nearest station.
+    cosines = F.when(x.isNotNull(), F.transform("stations", lambda s: x * s["x"] + y * s["y"] + z * s["z"]))
+    measured = with_columns_once(placed, {"cosines": cosines})
+    # The first of equally near stations has the smallest key.
+    place = F.array_position("cosines", F.array_max("cosines")).cast("int")
+    nearest = with_columns_once(measured, {"station": F.get("stations", place - 1)})
+    # The straight line between the points is exact for short distances too.
+    half_chord = F.sqrt(sum((F.pow(c - F.col("station")[n], F.lit(2)) for n, c in (("x", x), ("y", y), ("z", z))), F.lit(0.0))) / 2
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
     return nearest.select(
         "district",
-        F.col("nearest.district").alias("station_district"),
-        F.col("nearest.district_name").alias("district_name"),
-        F.col("nearest.km").alias("km"),
+        F.col("station.district").alias("station_district"),
+        F.col("station.district_name").alias("district_name"),
+        km.alias("km"),
     ).groupBy("district", "station_district", "district_name").agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("km").alias("mean_km")
     )
