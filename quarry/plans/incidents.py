@@ -40,7 +40,7 @@ from quarry.operators.aggregates import (
 from quarry.operators.dedup import exact_duplicates, latest_per_key
 from quarry.operators.filters import day_bounds, filter_any, filter_until, with_columns_once
 from quarry.operators.joins import enrich_lookup, join_padded_key
-from quarry.operators.ranking import sort_by_count, sorted_distinct, top_k_by_count, with_rank
+from quarry.operators.ranking import latest_rows, sort_by_count, sorted_distinct, top_k_by_count, with_rank
 from quarry.plans.stations import read_stations
 from quarry.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from quarry.session import job_dir
@@ -180,14 +180,9 @@ def latest_with_midnight_rows(
         .filter(F.col("__copies") > 0)
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     )
-    return (
-        union.orderBy(
-            ts.desc_nulls_last(),
-            F.col("incident_id").asc_nulls_last(),
-            parse_timestamp("updated_on").desc_nulls_last(),
-        )
-        .limit(n)
-        .select("incident_id", "case_number", "date", "primary_type", "arrest", "updated_on")
+    ties = [F.col("incident_id").asc_nulls_last(), parse_timestamp("updated_on").desc_nulls_last()]
+    return latest_rows(union, "date", n, ties).select(
+        "incident_id", "case_number", "date", "primary_type", "arrest", "updated_on"
     )
 
 

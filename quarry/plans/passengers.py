@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.documents import nan_to_null
 from quarry.operators.aggregates import age_stats, branch_means, segment_mean
 from quarry.operators.dedup import latest_per_key
 from quarry.schemas import PASSENGER_SCHEMA
@@ -46,7 +47,7 @@ def survival_chances(passengers: DataFrame) -> DataFrame:
     """
     people = latest_per_key(passengers, ["passenger_id"], [])
     sex = F.lower(F.trim("sex"))
-    age = F.when(F.isnan("age"), None).otherwise(F.col("age"))
+    age = nan_to_null("age")
     people = people.select(
         "passenger_id",
         "survived",

@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.operators.filters import with_columns_once
+from quarry.functions.documents import array_element, is_nan
+from quarry.operators.filters import filter_contains, filter_equals, filter_on_day, with_columns_once
+from quarry.operators.ranking import limit_rows
+from quarry.sources.files import scan_parquet
 
 
 def _plan(df) -> str:
@@ -47,3 +50,21 @@ def test_with_columns_once_keeps_pushdown_and_evaluates_once(spark, small_dir):
     assert plan.count("gettimestamp(") == 1
     assert "EqualTo(primary_type,THEFT)" in plan
     assert "ReadSchema: struct<incident_id:bigint,date:string,primary_type:string>" in plan
+
+
+def test_row_filters_match_exactly(spark):
+    rows = [(1, "K. ran", dt.datetime(2018, 1, 2)), (2, "k. ran ", dt.datetime(2018, 1, 2, 23, 59, 59)), (3, "Kx", dt.datetime(2018, 1, 3)), (4, None, None)]
+    df = spark.createDataFrame(rows, "id long, text string, at timestamp")
+    ids = lambda found: sorted(r.id for r in found.collect())
+    assert ids(filter_equals(df, "text", "k. ran")) == [] and ids(filter_equals(df, "text", "Kx")) == [3]
+    assert ids(filter_contains(df, "text", "K.")) == [1]
+    assert ids(filter_on_day(df, "at", "2018-01-02")) == [1]
+    assert ids(filter_on_day(df, "at", "2018-01-02", whole_day=True)) == [1, 2]
+    assert ids(limit_rows(df, 2, [F.col("id").desc()])) == [3, 4] and limit_rows(df, 9).count() == 4
+
+
+def test_missing_elements_and_numbers(spark, scratch_dir):
+    df = spark.createDataFrame([([7, 8], float("nan")), ([], 1.0), (None, None)], "items array<int>, x double")
+    df.coalesce(1).write.parquet(f"{scratch_dir}/table")
+    found = scan_parquet(spark, f"{scratch_dir}/table").select(array_element("items", 1), is_nan("x")).collect()
+    assert sorted(map(tuple, found), key=str) == [(8, True), (None, False), (None, False)]
