@@ -22,6 +22,9 @@ from quarry.llm.tables import staged
 from quarry.llm.toxicity import drop_toxic, train_on_tables
 from quarry.sources.files import read_table
 
+#: Documents count as near duplicates from this similarity on, in hundredths.
+NEAR_PERCENT = 80
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.5 by a model of the labels under ``sf_dir``.  NULL and empty texts stay."""
@@ -30,7 +33,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group.  Texts without words stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_PERCENT)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

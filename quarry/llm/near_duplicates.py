@@ -1,14 +1,16 @@
 """Groups of nearly equal documents: MinHash with tensored banding.
 
 Two documents are linked when their sets of five-word shingles have a Jaccard
-similarity of at least 0.85; a group is everything that links connect.
+similarity of at least 0.85, or another threshold; a group is everything that
+links connect.
 
 1. Every text becomes its shingle set, and 32 minhashes of it.  Documents with
    equal sets are one *set* from here on, so copies cost nothing more.
 2. The minhashes form two collections of eight pairs.  Each of the 64 table
    keys combines a pair of the first with a pair of the second collection: 64
    tables of four hashes for 32 hashes rather than 256.  Two sets at the
-   threshold share no key with a probability of 7 in 100,000.
+   threshold share no key with a probability of 7 in 100,000.  Lower thresholds
+   take more pairs, so that they miss no more: eleven of them at 0.80.
 3. Per table key, every set follows the smallest one with that key.  The
    followers of one leader hold every pair that shares a key, at one row per
    follower rather than per pair.
@@ -34,16 +36,29 @@ from quarry.llm.shingles import WordHasher, mix, shingle_sets
 from quarry.llm.tables import staged
 from quarry.sources.files import read_table
 
-#: Linked from this similarity on, in hundredths.
+#: Linked from this similarity on, in hundredths, unless the caller names another.
 MIN_PERCENT = 85
-#: Pairs of minhashes in each of the two collections.
-BANDS = 8
+#: Chance at most that two sets at the threshold share no key.
+MAX_MISSED = 7.1e-5
 #: Followers of one leader that a task compares with as many others at most.
 BLOCK = 2000
 #: Columns of the membership matrix held at a time when sets are compared.
 COLUMNS = 4096
 
-_ODD = np.random.default_rng(3).integers(1, 1 << 63, 4 * BANDS, dtype=np.uint64) | np.uint64(1)
+
+def bands_needed(percent: int) -> int:
+    """Pairs of minhashes in each of the two collections, for sets linked from ``percent`` on."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    bands = 1
+    while 1 - (1 - (1 - (percent / 100) ** 2) ** bands) ** 2 > MAX_MISSED:
+        bands += 1
+    return bands
+
+
+def _multipliers(bands: int) -> np.ndarray:
+    """Odd constants, one for each minhash."""
+    return np.random.default_rng(3).integers(1, 1 << 63, 4 * bands, dtype=np.uint64) | np.uint64(1)
 
 
 def _set_hash(shingles: np.ndarray) -> int:
@@ -51,19 +66,19 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(mix(shingles + np.uint64(1)), keepdims=True) + np.uint64(len(shingles)))[0].view(np.int64))
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    """Sixteen pairs of minhashes, each hashed to one value."""
-    least = np.full(len(_ODD), np.iinfo(np.uint64).max)
+def _bands(shingles: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    """The pairs of minhashes of both collections, each hashed to one value."""
+    least = np.full(len(odd), np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), COLUMNS):
-        np.minimum(least, (shingles[at : at + COLUMNS] * _ODD[:, None]).min(axis=1), out=least)
+        np.minimum(least, (shingles[at : at + COLUMNS] * odd[:, None]).min(axis=1), out=least)
     return mix(mix(least[0::2]) + least[1::2]).view(np.int64)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher = WordHasher()
+def _sketch(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFrame]:
+    hasher, odd = WordHasher(), _multipliers(bands)
     for batch in batches:
         rows = [
-            (len(s), _set_hash(s), _bands(s)) if len(s) else (0, None, None)
+            (len(s), _set_hash(s), _bands(s, odd)) if len(s) else (0, None, None)
             for s in shingle_sets(hasher, batch["text"].fillna(""))
         ]
         out = pd.DataFrame(rows, columns=["n_shingles", "set_hash", "bands"], dtype=object)
@@ -81,7 +96,7 @@ def _member_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"set_hash": found[same], "shingles": [s.tobytes() for s, ok in zip(sets, same) if ok]})
 
 
-def linked(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of distinct-valued sets have 100 * intersection >= percent * union, as a Boolean matrix."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -100,13 +115,13 @@ def linked(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
     return (100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :])
 
 
-def _links(group: pa.Table) -> pa.Table:
+def _links(group: pa.Table, percent: int) -> pa.Table:
     """Links from each set to the smallest one that it is connected with inside this task."""
     names = group["set_hash"].to_numpy()
     names, first = np.unique(names, return_index=True)
     raw = group["shingles"]
     sets = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in first]
-    near = linked(sets)
+    near = linked(sets, percent)
     root = np.full(len(sets), -1)
     for start in range(len(sets)):
         reached = np.zeros(len(sets), bool)
@@ -119,10 +134,11 @@ def _links(group: pa.Table) -> pa.Table:
     return pa.table({"a": names[moved], "b": names[root[moved]]})
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for every row of ``docs``.
 
-    Needs the columns ``doc_id`` and ``text``; others are ignored.  Words are
+    Documents are linked from a similarity of ``percent`` hundredths on.  Needs
+    the columns ``doc_id`` and ``text``; others are ignored.  Words are
     separated by white space and A-Z counts as a-z.  ``component_id`` is the
     smallest id of the group and ``kept`` marks the document that has it.  A
     text of under five words is one shingle; a NULL or empty text has none and
@@ -131,13 +147,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     only; it isn't kept, unless no member of its group has an id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = staged(
-        docs.mapInPandas(_sketch, "doc_id long, n_shingles long, set_hash long, bands array<long>"), "sketches"
+    n_bands = bands_needed(percent)
+    sketches = docs.mapInPandas(
+        lambda batches: _sketch(batches, n_bands), "doc_id long, n_shingles long, set_hash long, bands array<long>"
     )
+    rows = staged(sketches, "sketches")
     some = rows.where("set_hash IS NOT NULL")
 
     distinct = some.groupBy("set_hash").agg(F.first("bands").alias("bands"))
-    first, second = F.slice("bands", 1, BANDS), F.slice("bands", BANDS + 1, BANDS)
+    first, second = F.slice("bands", 1, n_bands), F.slice("bands", n_bands + 1, n_bands)
     tensored = F.transform(first, lambda x, i: F.transform(second, lambda y, j: F.xxhash64(x, y, i, j)))
     keys = distinct.select("set_hash", F.explode(F.flatten(tensored)).alias("key"))
     leaders = keys.groupBy("key").agg(F.min("set_hash").alias("leader"), F.max("set_hash").alias("last"))
@@ -160,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("leader", "set_hash", mine.alias("mine"), other.alias("other"))
         .select("leader", "set_hash", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
     )
-    links = dealt.join(sets, "set_hash").groupBy("leader", "low", "high").applyInArrow(_links, "a long, b long")
+    tasks = dealt.join(sets, "set_hash").groupBy("leader", "low", "high")
+    links = tasks.applyInArrow(lambda group: _links(group, percent), "a long, b long")
 
     roots = connected_components(links)
     component = (
@@ -181,13 +200,14 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
+    Documents are linked from a similarity of ``percent`` hundredths on.
     Of repeated rows (equal in id and text) one stays.  Documents without an id
     and texts without words stay.
     """
-    found = near_duplicate_groups(docs).where("doc_id IS NOT NULL")
+    found = near_duplicate_groups(docs, percent).where("doc_id IS NOT NULL")
     states = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
     special = staged(states.where("repeated OR NOT kept"), "near-duplicates")
     repeated = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from quarry.llm import near_duplicates
 from quarry.llm.components import connected_components
 from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -19,7 +20,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     root = {i: i for i in sets}
 
@@ -30,7 +31,7 @@ def brute_force(rows):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {(i, len(s), find(i), find(i) == i) for i, s in sets.items()}
@@ -63,6 +64,26 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert {tuple(r) for r in found.collect()} == brute_force(rows)
 
 
+def test_lower_limit_links_more(spark):
+    dice = random.Random(8)
+    rows = []
+    for i in range(40):  # invented texts; the second has 49 of the first one's 60 shingles: a similarity of 0.82
+        words = ["".join(dice.choices("abcdefgh", k=5)) for _ in range(64)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:53]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (85, 80):
+        found = near_duplicate_groups(docs, percent)
+        assert {tuple(r) for r in found.collect()} == brute_force(rows, percent)
+    assert drop_near_duplicates(docs).count() == 80
+    assert corpus_pipeline.remove_near_duplicates(spark, docs, "").count() == 40
+
+
+def test_bands_keep_the_chance_of_a_miss():
+    assert [near_duplicates.bands_needed(p) for p in (100, 85, 80)] == [1, 8, 11]
+    with pytest.raises(ValueError):
+        near_duplicates.bands_needed(0)
+
+
 def test_odd_rows(spark):
     text = "one two three four five six"
     rows = [(1, text, "x"), (1, text, "x"), (1, "other text", "y"), (None, text, None), (3, text, "z"), (None, None, None)]
