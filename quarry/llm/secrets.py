@@ -42,8 +42,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: What stands between the lines of a key: white space, or marks of quoted and escaped text.
+_GAP = r"""[\x20\t\r\n\\>"']*+"""
+#: From the BEGIN line to the END line.  Without an END line before the next dashed one, to the end of the base64
+#: text: long runs, then a shorter one if it ends its line or doesn't look like a word.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]++)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)*+"
+    rf"(?:{_GAP}(?=[A-Za-z]*+(?:[0-9+/=]|(?![^\r\n]))|[A-Z]*+[a-z]++[A-Z])[A-Za-z0-9+/]++={{0,2}}+)?+)"
+)
 KEY_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"(ghp_|gho_|ghu_|ghs_|ghr_|github_pat_)[A-Za-z0-9_]{30,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
