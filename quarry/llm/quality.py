@@ -1,8 +1,8 @@
 """Texts unlike their language: divergence from reference histograms.
 
-Every text gets two histograms: its characters by class, and its most common
-words of several languages against all other words.  The references are the
-mean histograms of all documents of a language that pass the plain rules.  A
+Every text gets two histograms: its characters by class, and the most common
+words of all languages in the data against all other words.  The references are
+the mean histograms of all documents of a language that pass the plain rules.  A
 text's divergence is the Jensen-Shannon distance to the nearest reference, the
 mean of both histograms'.  Shouting, tables of rare words, strewn symbols and
 word salad lie far from any language; short texts say too little to be judged.
@@ -10,19 +10,14 @@ word salad lie far from any language; short texts say too little to be judged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import let, staged
 from quarry.sources.files import read_table
 
-#: Everyday words of each language that has a reference.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "is"),
-    "fr": ("le", "la", "de", "et", "les", "des"),
-    "de": ("der", "die", "und", "das", "ist", "den"),
-    "es": ("el", "los", "que", "en", "del", "las"),
-}
+#: Everyday words that each language adds to the histogram of words.
+COMMON_WORDS = 6
 #: Character classes; what is in none of them forms another.
 CLASSES = (r"\p{Lu}", r"\p{Ll}", r"\p{N}", r"\s", r"[\p{P}&&[^#*%&]]", r"[\p{S}#*%&]")
 
@@ -70,8 +65,20 @@ def _histogram(counts: list[Column], total: Column) -> Column:
     return F.transform(F.array(*counts, rest), lambda n: n / F.greatest(total, F.lit(1)))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, the counts that the plain rules need, and the histograms ``characters`` and ``words``."""
+def common_words(docs: DataFrame) -> list[str]:
+    """The most common words of every ``lang``, by their mean share in its texts that are long enough to be judged."""
+    words = F.split(F.lower("text"), r"[\s.,;]+")
+    texts = docs.where("lang IS NOT NULL").select("lang", words.alias("words")).where(F.size("words") >= MIN_JUDGED_WORDS)
+    share = F.floor(F.lit(1e9) / F.size("words"))  # whole numbers, whose sum doesn't depend on their order
+    shares = texts.select("lang", share.alias("share"), F.explode("words").alias("word"))
+    shares = shares.groupBy("lang", "word").agg(F.sum("share").alias("share")).where(F.rlike("word", F.lit(r"\p{L}")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
+    top = shares.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    return sorted({r.word for r in top.select("word").collect()})
+
+
+def text_statistics(docs: DataFrame, common: list[str]) -> DataFrame:
+    """``doc_id``, ``lang``, the counts that the plain rules need, and the histograms ``characters`` and ``words`` (the ``common`` ones)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), F.lit(0))
     counted = let(words, lambda w: F.struct(F.size(w).alias("n"), _words_in_repeated_windows(w).alias("repeated")))
@@ -79,8 +86,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\s.,;]+", "  "), F.lit(" "))
 
     def word_counts(t: Column) -> Column:
-        common = sorted({w for several in COMMON_WORDS.values() for w in several})
-        return F.array(*[(F.octet_length(t) - F.octet_length(F.replace(t, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in common])
+        removed = lambda w: F.octet_length(t) - F.octet_length(F.replace(t, F.lit(f" {w} "), F.lit("")))
+        return F.array(*[removed(w) / (len(w.encode()) + 2) for w in common]).cast("array<double>")
 
     rows = docs.select(
         "doc_id",
@@ -122,20 +129,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     of their words in repeated five-word windows.  ``kept`` is false for these
     and for texts whose ``divergence`` from every reference exceeds the limit
     for their length.
-    ``lang`` serves only to build references; without any, ``divergence`` is NULL
-    and the plain rules decide.  A NULL text has no words.  Repeated rows are
+    Every ``lang`` with a good text of 50 words has a reference.  Where a text's
+    language has none, ``divergence`` is NULL and the plain rules decide.  A text
+    without ``lang`` is held against all references.  A NULL text has no words.  Repeated rows are
     judged alike, other columns ignored.
     """
-    rows = staged(text_statistics(docs), "text-statistics").withColumn("base_failed", _fails_plain_rules())
-    good = rows.where(~F.col("base_failed") & F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= MIN_JUDGED_WORDS))
-    sizes = {"characters": len(CLASSES) + 1, "words": len({w for several in COMMON_WORDS.values() for w in several}) + 1}
+    common = common_words(docs)
+    rows = staged(text_statistics(docs, common), "text-statistics").withColumn("base_failed", _fails_plain_rules())
+    good = rows.where(~F.col("base_failed") & F.col("lang").isNotNull() & (F.col("n_words") >= MIN_JUDGED_WORDS))
+    sizes = {"characters": len(CLASSES) + 1, "words": len(common) + 1}
     means = {h: F.array(*[F.avg(F.get(h, F.lit(k))) for k in range(n)]).alias(h) for h, n in sizes.items()}
     references = good.groupBy("lang").agg(*means.values()).orderBy("lang").collect()
     distances = [
         (jensen_shannon(F.col("characters"), F.lit(r["characters"])) + jensen_shannon(F.col("words"), F.lit(r["words"]))) / 2
         for r in references
     ]
-    divergence = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    known = F.col("lang").isNull() | F.col("lang").isin([r["lang"] for r in references])
+    divergence = F.when(known, F.array_min(F.array(*distances))) if distances else F.lit(None).cast("double")
     allowed = MAX_DIVERGENCE + CHANCE_DIVERGENCE / F.sqrt("n_words")
     unlike = (F.col("n_words") >= MIN_JUDGED_WORDS) & (F.coalesce("divergence", F.lit(0.0)) > allowed)
     return rows.withColumn("divergence", divergence).select(

@@ -47,6 +47,24 @@ def test_distance(spark):
     assert abs(found[0] - math.sqrt((kl(p) + kl(q)) / 2)) < 1e-9 and found[1] == 0
 
 
+def test_every_language_has_a_reference(spark):
+    dice = random.Random(6)
+
+    def prose(letters, n=120):  # invented words, a few of them common
+        words = ["".join(dice.choices(letters, k=dice.randrange(2, 7))) for _ in range(400)]
+        return lambda: " ".join(dice.choices(common[letters] + words, [12] * 4 + [1] * 400, k=n)) + "."
+
+    korean, latin = "가나다라마바사아자차카타파하", "abcdefghijklmnop"
+    common = {korean: ["그리고", "이", "그", "수"], latin: ["the", "of", "and", "to"]}
+    write = {"ko": prose(korean), "en": prose(latin)}
+    rows = [(i, write[lang](), lang) for i, lang in enumerate(["ko", "en"] * 30)]
+    rows += [(100, write["ko"](), None), (101, "#$ %& 12 " * 3 + " ".join(f"{k}#%&*{k * k}" for k in range(80)), "ko")]
+    rows += [(102, " ".join(write["ko"]().split()[:40]), "xx")]
+    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [i for i, r in found.items() if not r.kept] == [101]
+    assert found[102].divergence is None and found[100].divergence < 0.15
+
+
 def test_verdicts_follow_labels(spark, small_dir):
     labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet"))
     found = document_quality(spark, small_dir).join(labels, "doc_id")
