@@ -13,4 +13,7 @@ a job ``(spark, data_dir)`` that applies it to the whole ``documents`` table:
 * ``decontamination``   -- benchmark items inside documents (MinHash containment)
 * ``packing``           -- token sequences of a fixed length (non-negative least squares)
 * ``sharding``          -- shards below a byte limit (extendible hashing)
+* ``quality_classifier`` -- learned quality scores (logistic regression over hashed n-grams)
+* ``conversation_trie`` -- shared beginnings of conversations (truncation peeling)
+* ``collocations``      -- phrases that hold together (weighted acyclic automata)
 """

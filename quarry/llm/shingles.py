@@ -8,6 +8,7 @@ hashed without a Python loop over words.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -34,21 +35,37 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+class Words(NamedTuple):
+    """The words of some texts: their hashes, the bounds of each text in them, and where they start in ``buffer``."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    buffer: np.ndarray
+
+
 class WordHasher:
     """Hash the words of texts: runs of bytes that are not in ``separators``.
 
-    The letters A-Z count as a-z.  ``separators`` must hold the space.
+    The letters A-Z count as a-z, unless ``fold_case`` is off.  ``separators``
+    must hold the space.
     """
 
-    def __init__(self, separators: bytes = WHITE_SPACE):
+    def __init__(self, separators: bytes = WHITE_SPACE, fold_case: bool = True):
         values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+        if fold_case:
+            values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
         values[list(separators)] = 0
         self._values = values
         self._up = self._down = np.ones(1, np.uint64)
 
     def __call__(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each chunk of consecutive texts: the hashes of all words, and the bounds of each text in them."""
+        for words in self.located(texts):
+            yield words.hashes, words.bounds
+
+    def located(self, texts: Sequence[str]) -> Iterator[Words]:
+        """The words of each chunk of consecutive texts, with their places."""
         chunk, size = [], 0
         for text in texts:
             raw = text.encode("utf-8", "surrogatepass")
@@ -60,18 +77,19 @@ class WordHasher:
         if chunk:
             yield self._hash(chunk)
 
-    def _hash(self, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        values = self._values[np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)]
+    def _hash(self, raw: list[bytes]) -> Words:
+        buffer = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
+        values = self._values[buffer]
         inside = values != 0
         starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
         offsets = np.cumsum([1] + [len(r) + 1 for r in raw])
         bounds = np.searchsorted(starts, offsets)
         if not len(starts):
-            return np.empty(0, np.uint64), bounds
+            return Words(np.empty(0, np.uint64), bounds, starts, buffer)
         if len(self._up) < len(values):
             self._up, self._down = _powers(_BASE, 2 * len(values)), _powers(_INVERSE, 2 * len(values))
         values *= self._up[: len(values)]
-        return mix(np.add.reduceat(values, starts) * self._down[starts]), bounds
+        return Words(mix(np.add.reduceat(values, starts) * self._down[starts]), bounds, starts, buffer)
 
 
 def shingle_sets(hasher: WordHasher, texts: Sequence[str], size: int = 5) -> Iterator[np.ndarray]:
