@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import let, staged
+from quarry.operators.filters import with_columns_once
 from quarry.sources.files import read_table
 
 #: Everyday words that each language adds to the histogram of words.
 COMMON_WORDS = 6
-#: Character classes; what is in none of them forms another.
-CLASSES = (r"\p{Lu}", r"\p{Ll}", r"\p{N}", r"\s", r"[\p{P}&&[^#*%&]]", r"[\p{S}#*%&]")
+#: Character classes, the commonest first; what is in none of them forms another.
+CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"\s", r"[\p{P}&&[^#*%&]]", r"[\p{S}#*%&]")
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -65,10 +66,15 @@ def _histogram(counts: list[Column], total: Column) -> Column:
     return F.transform(F.array(*counts, rest), lambda n: n / F.greatest(total, F.lit(1)))
 
 
+def _plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without the marks that usually follow them."""
+    return F.split(F.lower(text), r"[\s.,;]+")
+
+
 def common_words(docs: DataFrame) -> list[str]:
     """The most common words of every ``lang``, by their mean share in its texts that are long enough to be judged."""
-    words = F.split(F.lower("text"), r"[\s.,;]+")
-    texts = docs.where("lang IS NOT NULL").select("lang", words.alias("words")).where(F.size("words") >= MIN_JUDGED_WORDS)
+    texts = with_columns_once(docs.where("lang IS NOT NULL").select("lang", "text"), {"words": _plain_words(F.col("text"))})
+    texts = texts.where(F.size("words") >= MIN_JUDGED_WORDS)
     share = F.floor(F.lit(1e9) / F.size("words"))  # whole numbers, whose sum doesn't depend on their order
     shares = texts.select("lang", share.alias("share"), F.explode("words").alias("word"))
     shares = shares.groupBy("lang", "word").agg(F.sum("share").alias("share")).where(F.rlike("word", F.lit(r"\p{L}")))
@@ -81,32 +87,39 @@ def text_statistics(docs: DataFrame, common: list[str]) -> DataFrame:
     """``doc_id``, ``lang``, the counts that the plain rules need, and the histograms ``characters`` and ``words`` (the ``common`` ones)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), F.lit(0))
-    counted = let(words, lambda w: F.struct(F.size(w).alias("n"), _words_in_repeated_windows(w).alias("repeated")))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.rlike(line, F.lit(f"[^{_SPACE}]")))
-    spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\s.,;]+", "  "), F.lit(" "))
 
-    def word_counts(t: Column) -> Column:
-        removed = lambda w: F.octet_length(t) - F.octet_length(F.replace(t, F.lit(f" {w} "), F.lit("")))
-        return F.array(*[removed(w) / (len(w.encode()) + 2) for w in common]).cast("array<double>")
+    def count_words(w: Column) -> Column:
+        chars = F.length(F.array_join(w, "")).cast("long")
+        return F.struct(F.size(w).alias("n"), chars.alias("chars"), _words_in_repeated_windows(w).alias("repeated"))
+
+    def count_characters(rest: Column) -> Column:
+        """All classes, from what is left of the text without the first."""
+        return F.struct(
+            (F.length(text) - F.length(rest)).alias("class_0"),
+            *[_removed(rest, c).alias(f"class_{k}") for k, c in enumerate(CLASSES) if k],
+            _removed(rest, r"[#*$%&|<>]").cast("long").alias("n_symbols"),
+        )
+
+    lines = F.filter(F.split(text, "\n", -1), lambda line: F.rlike(line, F.lit(f"[^{_SPACE}]")))
+    held = F.filter(_plain_words(text), lambda w: w.isin(common))
+    word_counts = lambda h: F.array(*[F.size(h) - F.size(F.array_remove(h, w)) for w in common]).cast("array<double>")
 
     rows = docs.select(
         "doc_id",
         "lang",
-        counted.alias("counted"),
-        _removed(text, f"[^{_SPACE}]").cast("long").alias("word_chars"),
-        _removed(text, r"[#*$%&|<>]").cast("long").alias("n_symbols"),
+        let(words, count_words).alias("counted"),
+        let(F.regexp_replace(text, f"{CLASSES[0]}+", ""), count_characters).alias("characters"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.length(text).alias("n_chars"),
-        *[_removed(text, c).alias(f"class_{k}") for k, c in enumerate(CLASSES)],
-        let(spaced, word_counts).alias("common"),
+        let(held, word_counts).alias("common"),
     )
     n_words = F.col("counted.n").cast("long")
     share = F.transform("common", lambda n: n / F.greatest(n_words, F.lit(1)))
     rest = F.greatest(1 - F.aggregate(share, F.lit(0.0), lambda total, n: total + n), F.lit(0.0))
     return rows.select(
-        "doc_id", "lang", n_words.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", "lang", n_words.alias("n_words"), F.col("counted.chars").alias("word_chars"), "characters.n_symbols", "n_dup_lines",
         F.col("counted.repeated").cast("long").alias("n_repeat_words"),
-        _histogram([F.col(f"class_{k}") for k in range(len(CLASSES))], F.col("n_chars")).alias("characters"),
+        _histogram([F.col(f"characters.class_{k}") for k in range(len(CLASSES))], F.col("n_chars")).alias("characters"),
         F.concat(share, F.array(rest)).alias("words"),
     )
 
