@@ -52,7 +52,7 @@ def _holding(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
     A hash of item and shingle deals ``wanted`` to blocks of about ``LOOKUP_ROWS`` rows.
     """
     blocks = -(-wanted.count() // LOOKUP_ROWS) or 1
-    block = F.pmod(F.xxhash64("shingle", "item_id"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("shingle", "item_id", "item_hash"), F.lit(blocks))
     parts = [shingles.join(F.broadcast(wanted.where(block == k)), "shingle") for k in range(blocks)]
     return reduce(DataFrame.union, parts)
 
@@ -63,20 +63,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Needs ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     items; other columns are ignored.  Repeated rows give one result row.  NULL
     and empty texts contain nothing and are contained in nothing.  Documents
-    without an id are told apart by ``text_hash``.  An item of under five words
-    is found only as a whole document.
+    without an id are told apart by ``text_hash``.  Every different text of the
+    benchmark is an item of its own, also if it has no id or shares one; a
+    document that contains several texts of one id has a result row for each.  An
+    item of under five words is found only as a whole document.
     """
-    items = benchmark.select("item_id", F.explode(text_shingles(F.col("text"))).alias("shingle")).distinct()
-    n_items = items.groupBy("item_id").agg(F.count("*").alias("n_item"))
-    items = staged(items.join(n_items, "item_id"), "benchmark-shingles")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), text_shingles(F.col("text")).alias("shingles"))
+    items = items.select("item_id", "item_hash", F.size("shingles").cast("long").alias("n_item"), F.explode("shingles").alias("shingle"))
+    items = staged(items.distinct(), "benchmark-shingles")
 
     largest = F.pow(F.lit(2), F.ceil(F.log2("n_item")))  # upper bound of the item's size partition
     kept = F.least(F.floor(largest * (100 - MIN_PERCENT) / 100) + 1, F.lit(MAX_MINHASHES)).cast("int")
     least = F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("shingle").alias("hash"), "shingle"))), 1, MAX_MINHASHES)
     minhashes = (
-        items.groupBy("item_id", "n_item").agg(least.alias("least"))
-        .select("item_id", F.explode(F.slice("least", F.lit(1), kept)).alias("least"))
-        .select("item_id", F.col("least.shingle").alias("shingle"))
+        items.groupBy("item_id", "item_hash", "n_item").agg(least.alias("least"))
+        .select("item_id", "item_hash", F.explode(F.slice("least", F.lit(1), kept)).alias("least"))
+        .select("item_id", "item_hash", F.col("least.shingle").alias("shingle"))
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     shingles = texts.select("doc_id", "text_hash", F.explode(text_shingles(F.col("text"))).alias("shingle"))
@@ -85,7 +87,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     suspects = texts.join(candidates, same_text(texts, candidates), "left_semi").dropDuplicates(["doc_id", "text_hash"])
     shingles = suspects.select("doc_id", "text_hash", F.explode(text_shingles(F.col("text"))).alias("shingle"))
-    found = _holding(shingles, items).groupBy("doc_id", "text_hash", "item_id", "n_item").agg(F.count("*").alias("n_found"))
+    found = _holding(shingles, items).groupBy("doc_id", "text_hash", "item_id", "item_hash", "n_item").agg(F.count("*").alias("n_found"))
     found = found.where(F.col("n_found") * 100 >= F.col("n_item") * MIN_PERCENT)
     return found.select(
         "doc_id", "text_hash", "item_id", "n_found", "n_item", (F.col("n_found") / F.col("n_item")).alias("containment")

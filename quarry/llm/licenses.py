@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import let, same_text, staged
+from quarry.operators.filters import with_columns_once
 from quarry.sources.files import read_table
 
 #: Phrases and the labels that they give.
@@ -35,6 +36,13 @@ TEMPLATES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("gpl", "licensed under the gnu general public license version 3"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "licensed under the gnu lesser general public license version 3"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("agpl", "licensed under the gnu affero general public license version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("epl", "made available under the terms of the eclipse public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
 )
@@ -114,8 +122,7 @@ def find_license_blocks(docs: DataFrame, words: DataFrame, templates: tuple[tupl
     candidates = staged(words.where(enough).select("doc_id", "text_hash").distinct(), "license-candidates")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     texts = texts.join(candidates, same_text(texts, candidates), "left_semi")
-    split = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
-    texts = texts.select("doc_id", "text_hash", split.alias("words"))
+    texts = with_columns_once(texts, {"words": F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))}).drop("text")
     places = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word")).join(prefixes, "word")
     begin = F.greatest(F.col("at") - F.col("reach"), F.lit(0))
     block = F.array_distinct(F.slice("words", begin + 1, F.col("at") - begin + F.col("reach") + 1))

@@ -83,6 +83,7 @@ def _sketch(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFram
         ]
         out = pd.DataFrame(rows, columns=["n_shingles", "set_hash", "bands"], dtype=object)
         out.insert(0, "doc_id", batch["doc_id"].array)
+        out.insert(1, "text_hash", batch["text_hash"].array)
         yield out
 
 
@@ -134,22 +135,17 @@ def _links(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": names[moved], "b": names[root[moved]]})
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for every row of ``docs``.
+def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """Every row's ``doc_id``, ``text_hash``, ``n_shingles``, its group's ``root``, and ``component_id``, the smallest id there.
 
-    Documents are linked from a similarity of ``percent`` hundredths on.  Needs
-    the columns ``doc_id`` and ``text``; others are ignored.  Words are
-    separated by white space and A-Z counts as a-z.  ``component_id`` is the
-    smallest id of the group and ``kept`` marks the document that has it.  A
-    text of under five words is one shingle; a NULL or empty text has none and
-    forms a group of its own.  Repeated rows are members of one group, each
-    with its own result row.  A row without an id is matched by equal shingles
-    only; it isn't kept, unless no member of its group has an id.
+    ``root`` is NULL for texts without words.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text")
+    )
     n_bands = bands_needed(percent)
     sketches = docs.mapInPandas(
-        lambda batches: _sketch(batches, n_bands), "doc_id long, n_shingles long, set_hash long, bands array<long>"
+        lambda batches: _sketch(batches, n_bands), "doc_id long, text_hash long, n_shingles long, set_hash long, bands array<long>"
     )
     rows = staged(sketches, "sketches")
     some = rows.where("set_hash IS NOT NULL")
@@ -187,9 +183,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
         .select("set_hash", "doc_id", F.coalesce("root", "set_hash").alias("root"))
     )
     least = component.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = component.join(least, "root").select("set_hash", "component_id")
-    found = rows.join(component, "set_hash", "left")
-    group = F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    component = component.join(least, "root").select("set_hash", "root", "component_id")
+    return rows.join(component, "set_hash", "left").select("doc_id", "text_hash", "n_shingles", "root", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for every row of ``docs``.
+
+    Documents are linked from a similarity of ``percent`` hundredths on.  Needs
+    the columns ``doc_id`` and ``text``; others are ignored.  Words are
+    separated by white space and A-Z counts as a-z.  ``component_id`` is the
+    smallest id of the group and ``kept`` marks the document that has it.  A
+    text of under five words is one shingle; a NULL or empty text has none and
+    forms a group of its own.  Repeated rows are members of one group, each
+    with its own result row.  A row without an id is matched by equal shingles
+    only; it isn't kept, unless no member of its group has an id.
+    """
+    found = _grouped_rows(docs, percent)
+    group = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select(
         "doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept")
     )
@@ -203,12 +214,18 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Documents are linked from a similarity of ``percent`` hundredths on.
-    Of repeated rows (equal in id and text) one stays.  Documents without an id
-    and texts without words stay.
+    Documents are linked from a similarity of ``percent`` hundredths on.  Rows
+    are told apart by id and text: where several texts share the smallest id, one
+    of them stays, and a document without an id stays only if its group has none
+    with one.  Of repeated rows (equal in id and text) one stays.  Texts without
+    words all stay.
     """
-    found = near_duplicate_groups(docs, percent).where("doc_id IS NOT NULL")
-    states = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
-    special = staged(states.where("repeated OR NOT kept"), "near-duplicates")
-    repeated = docs.join(special.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(special.select("doc_id"), "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
+    found = _grouped_rows(docs, percent).where("root IS NOT NULL")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    rows = found.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    first = rows.groupBy("root").agg(F.min(place).alias("first"))
+    judged = rows.join(first, "root").select("doc_id", "text_hash", "n", place.eqNullSafe(F.col("first")).alias("kept"))
+    special = staged(judged.where("n > 1 OR NOT kept"), "near-duplicates").withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
+    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("__hash")) & docs["doc_id"].eqNullSafe(F.col("__id"))
+    repeated = docs.join(special.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(special, same, "left_anti").unionByName(repeated).select(docs.columns)

@@ -9,6 +9,7 @@ the expression run.  A rule without mandatory trigrams scans every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
@@ -17,7 +18,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import let, staged
+from quarry.llm.tables import let, running, staged
 from quarry.sources.files import read_table
 
 
@@ -63,7 +64,7 @@ KEY_RULES = (
 )
 RULES = BASE_RULES + KEY_RULES
 
-#: Ways to spell a part of a pattern that are followed up; beyond them the part is left open.
+#: Ways to spell a pattern that are followed up; a part that would make more is left open.
 MAX_SPELLINGS = 64
 _OPEN = "\n"  # stands for text that the pattern leaves open; joins no trigram
 
@@ -86,9 +87,7 @@ def _spellings(node) -> set[str]:
             part = {s + _OPEN for s in _spellings(value[2])}
         else:
             part = {_OPEN}
-        found = {a + b for a, b in product(found, part if len(part) <= MAX_SPELLINGS else {_OPEN})}
-        if len(found) > MAX_SPELLINGS:
-            found = {_OPEN}
+        found = {a + b for a, b in product(found, part if len(found) * len(part) <= MAX_SPELLINGS else {_OPEN})}
     return found
 
 
@@ -122,36 +121,36 @@ def rule_candidates(index: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     return found.where(F.size("kinds") > 0)
 
 
-def _matches(text: Column, rule: Rule, order: int) -> Column:
-    """The rule's matches from left to right as (start, order, kind, end), in characters, end exclusive."""
-    pattern = F.lit(rule.pattern)
-    spans = "array<struct<start:int,order:int,kind:string,end:int>>"
-    between = F.transform(F.split(text, rule.pattern, -1), F.length)
-    whole = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
-    judged = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + match["between"]
-        end = start + match["whole"]
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        kept = F.when(match["judged"] >= rule.least, F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
-    found = F.arrays_zip(
-        F.slice(between, F.lit(1), F.size(whole)).alias("between"), whole.alias("whole"), judged.alias("judged")
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
-    none = F.array().cast(spans)
-    return F.when(F.rlike(text, pattern), F.aggregate(found, start, step)["spans"].cast(spans)).otherwise(none)
-
+#: Positions in characters and in bytes of UTF-8, ends exclusive.
+_SPANS = "array<struct<start:int,order:int,kind:string,end:int,start_byte:int,end_byte:int>>"
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``secrets``: spans ``start``, ``order``, ``kind``, ``end`` by start, then rule order.
 
-    Needs ``doc_id`` and ``text``; whole texts are searched and a NULL text is
-    empty.  Matches of one rule never overlap; those of different rules may.
-    Repeated rows get equal results.  A column named ``secrets`` is replaced.
-    """
+def _matches(text: Column, rule: Rule, order: int) -> Column:
+    """The rule's matches from left to right."""
+    pattern, none = F.lit(rule.pattern), F.array().cast(_SPANS)
+
+    def spans(whole: Column) -> Column:
+        def ends(size: Callable[[Column], Column]) -> Column:
+            return running(F.zip_with(between, whole, lambda a, b: size(a) + size(b)), lambda a, b: a + b)
+
+        between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(whole))
+        judged = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
+        found = F.arrays_zip(whole.alias("whole"), judged.alias("judged"), ends(F.length).alias("end"), ends(F.octet_length).alias("end_byte"))
+        span = lambda m: F.struct(
+            (m["end"] - F.length(m["whole"])).alias("start"),
+            F.lit(order).alias("order"),
+            F.lit(rule.kind).alias("kind"),
+            m["end"],
+            (m["end_byte"] - F.octet_length(m["whole"])).alias("start_byte"),
+            m["end_byte"],
+        )
+        return F.transform(F.filter(found, lambda m: m["judged"] >= rule.least), span).cast(_SPANS)
+
+    return F.when(F.rlike(text, pattern), let(F.regexp_extract_all(text, pattern, F.lit(0)), spans)).otherwise(none)
+
+
+def _locate(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``docs`` with ``secrets``, by start and then rule order, positions in bytes included."""
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     index = staged(trigram_index(texts, rules), "trigram-index")
@@ -164,12 +163,22 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     for order, rule in enumerate(rules):
         spans = _matches(text, rule, order)
         if trigram_query(rule.pattern):
-            none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-            spans = F.when(F.array_contains("__candidate.kinds", rule.kind), spans).otherwise(none)
+            spans = F.when(F.array_contains("__candidate.kinds", rule.kind), spans).otherwise(F.array().cast(_SPANS))
         found.append(spans)
     return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("__candidate")
 
 
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with ``secrets``: spans ``start``, ``order``, ``kind``, ``end`` by start, then rule order.
+
+    Needs ``doc_id`` and ``text``; whole texts are searched and a NULL text is
+    empty.  Matches of one rule never overlap; those of different rules may.
+    Repeated rows get equal results.  A column named ``secrets`` is replaced.
+    """
+    span = lambda s: F.struct(s["start"], s["order"], s["kind"], s["end"])
+    return _locate(docs, rules).withColumn("secrets", F.transform("secrets", span))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -192,20 +201,20 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together.  Other texts stay as they are.
     """
-    text = F.col("text")
+    def blank(raw: Column, reach: Column) -> Column:
+        """The text before each secret that no earlier one reaches into, a mark for it, and what follows the last."""
 
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(new, F.concat(done["out"], before, F.lit("[secret]"))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+        def piece(span: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(reach, i - 1)).otherwise(0)
+            kept = F.substr(raw, before + 1, span["start_byte"] - before).cast("string")
+            return F.when((i == 0) | (span["start_byte"] >= before), F.concat(kept, F.lit("[secret]"))).otherwise("")
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        rest = F.substr(raw, F.element_at(reach, -1) + 1, F.octet_length(raw)).cast("string")
+        return F.concat(F.array_join(F.transform("secrets", piece), ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    found = find_secrets(docs.withColumn("__row", F.struct(*docs.columns)).select("doc_id", "text", "__row"))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, finish)).otherwise(text)
+    found = _locate(docs.withColumn("__row", F.struct(*docs.columns)).select("doc_id", "text", "__row"), RULES)
+    reach = running(F.transform("secrets", lambda s: s["end_byte"]), F.greatest)
+    clean = F.when(F.size("secrets") > 0, let(F.encode("text", "utf-8"), lambda raw: let(reach, lambda r: blank(raw, r)))).otherwise(F.col("text"))
     out = found.select("__row", clean.alias("__text"), (F.size("secrets") > 0).alias("__changed"))
     columns = {c: F.col(f"__row.{c}") for c in docs.columns}
     columns["text"] = F.col("__text")

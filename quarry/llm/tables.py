@@ -27,6 +27,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """An array of what ``join`` makes of each element and all before it, such as running sums.
+
+    Each pass joins elements twice as far apart, so n of them take n log n steps.
+    """
+
+    def reach(so_far: Column, step: Column) -> Column:
+        joined = F.transform(so_far, lambda x, i: F.when(i < step, x).otherwise(join(F.get(so_far, i - step), x)))
+        return F.when(F.size(so_far) > step, joined).otherwise(so_far)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(30)]), values, reach)
+
+
 def same_text(a: DataFrame, b: DataFrame) -> Column:
     """Join condition: equal ``doc_id`` (NULL equals NULL) and ``text_hash``."""
     return a["text_hash"].eqNullSafe(b["text_hash"]) & a["doc_id"].eqNullSafe(b["doc_id"])

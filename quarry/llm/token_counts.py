@@ -4,7 +4,8 @@ A byte-pair tokenizer first splits a text into pre-tokens and never merges
 across them.  The leaves of a document's tree are runs of 32 pre-tokens with
 their characters and tokens; inner nodes hold sums.  An edit re-encodes only the
 leaves it touches and the context around them, up to where the old and the new
-pre-tokens meet again, and then updates the sums above.
+pre-tokens meet again, and then updates the sums above.  Text that outgrows its
+leaves gets new ones.
 """
 
 from __future__ import annotations
@@ -57,6 +58,22 @@ def piece_counts(path: str) -> PieceCounts:
     return PieceCounts(path)
 
 
+def _leaves(values: list[int]) -> np.ndarray:
+    """Sums of runs of pre-tokens; at least one."""
+    padded = np.zeros(max(-(-len(values) // LEAF), 1) * LEAF, np.int32)
+    padded[: len(values)] = values
+    return padded.reshape(-1, LEAF).sum(axis=1, dtype=np.int32)
+
+
+def _sum_up(leaves: np.ndarray) -> np.ndarray:
+    """The leaves, filled up to a power of two, under the sums of all nodes above them."""
+    levels = [np.zeros(1 << (len(leaves) - 1).bit_length(), np.int32)]
+    levels[0][: len(leaves)] = leaves
+    while len(levels[0]) > 1:
+        levels.insert(0, levels[0].reshape(-1, 2).sum(axis=1, dtype=np.int32))
+    return np.concatenate([np.zeros(1, np.int32), *levels])
+
+
 class TokenTree:
     """Sums of characters and tokens over a document's leaves, as a binary heap: node k has the children 2k and 2k + 1."""
 
@@ -67,18 +84,7 @@ class TokenTree:
     @classmethod
     def build(cls, text: str, counts: PieceCounts) -> TokenTree:
         pieces = counts.split.findall(text)
-        size = 1
-        while size * LEAF < len(pieces):
-            size *= 2
-        levels = []
-        for values in (map(len, pieces), map(counts.__getitem__, pieces)):
-            leaves = np.zeros(size * LEAF, np.int32)
-            leaves[: len(pieces)] = list(values)
-            level = [leaves.reshape(size, LEAF).sum(axis=1, dtype=np.int32)]
-            while len(level[0]) > 1:
-                level.insert(0, level[0].reshape(-1, 2).sum(axis=1, dtype=np.int32))
-            levels.append(np.concatenate([np.zeros(1, np.int32), *level]))
-        return cls(*levels)
+        return cls(*(_sum_up(_leaves(list(values))) for values in (map(len, pieces), map(counts.__getitem__, pieces))))
 
     @property
     def n_tokens(self) -> int:
@@ -102,6 +108,22 @@ class TokenTree:
             self.tokens[node] += more_tokens
             node //= 2
 
+    def replace_leaves(self, start: int, end: int, chars: np.ndarray, tokens: np.ndarray) -> None:
+        """Put new leaves in the place of others; where they don't fit, all leaves move apart."""
+        if len(chars) <= end - start:
+            for k in range(start, end):
+                new = (int(chars[k - start]), int(tokens[k - start])) if k - start < len(chars) else (0, 0)
+                if new != (self.chars[k + self.leaves], self.tokens[k + self.leaves]):
+                    self.set_leaf(k, *new)
+            return
+        grown = []
+        for old, new in ((self.chars, chars), (self.tokens, tokens)):
+            old = old[self.leaves :]
+            grown.append(np.concatenate([old[:start], new, old[end:]]))
+        used = grown[0] > 0
+        self.chars, self.tokens = (_sum_up(leaves[used]) for leaves in grown)
+        self.leaves = len(self.chars) // 2
+
     def edit(self, text: str, start: int, end: int, replacement: str, counts: PieceCounts) -> tuple[str, int]:
         """Replace ``text[start:end]``; returns the new text and how many characters were encoded again."""
         start = min(max(start, 0), len(text))
@@ -112,7 +134,7 @@ class TokenTree:
             leaf -= 1
             begin -= int(self.chars[leaf + self.leaves])
         stop, old_end = leaf, begin  # old leaves up to here are replaced
-        tokens, at, shift = 0, begin, len(new) - len(text)
+        lengths, tokens, at, shift = [], [], begin, len(new) - len(text)
         for piece in counts.split.finditer(new, begin):
             if at >= start + len(replacement):
                 while stop < self.leaves and old_end < at - shift:
@@ -120,14 +142,12 @@ class TokenTree:
                     stop += 1
                 if old_end == at - shift and old_end >= end and stop > leaf:
                     break
-            tokens += counts[piece[0]]
+            lengths.append(len(piece[0]))
+            tokens.append(counts[piece[0]])
             at = piece.end()
         else:
             stop = self.leaves
-        for k in range(leaf + 1, stop):
-            if self.chars[k + self.leaves]:
-                self.set_leaf(k, 0, 0)
-        self.set_leaf(leaf, at - begin, tokens)
+        self.replace_leaves(leaf, stop, _leaves(lengths), _leaves(tokens))
         return new, at - begin
 
 

@@ -58,3 +58,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and sorted(r.item_id for r in kept.collect()) == [2, 4, 5]
     assert find_contamination(docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 6
+
+
+def test_items_without_an_id_or_with_a_shared_one(spark):
+    texts = ["one two three four five six seven", "a b c d e f g h i j k l m n", "red green blue black white grey"]
+    docs = spark.createDataFrame([(k, f"x y z {text} x y z", 0) for k, text in enumerate(texts)] + [(9, "clean", 0)], "doc_id long, text string, item_hash int")
+    benchmark = spark.createDataFrame([(None, texts[0]), (5, texts[1]), (5, texts[2]), (5, texts[2])], "item_id long, text string")
+    found = find_contamination(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(0, None, 1.0), (1, 5, 1.0), (2, 5, 1.0)]
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [9]

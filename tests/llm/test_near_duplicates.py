@@ -105,3 +105,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     found = {tuple(r) for r in connected_components(edges).collect()}
     assert found == {(i, 0) for i in range(41)} | {(100, 99), (99, 99)}
+
+
+def test_rows_are_chosen_by_id_and_text(spark):
+    words = [f"word{k}" for k in range(60)]
+    text, near, other = " ".join(words), " ".join(words[:-1] + ["end"]), "quite another text that has nothing in common with them"
+    rows = [(None, text), (None, near), (5, near), (5, text), (7, text), (5, other), (None, other), (None, "alone it stays here"), (None, None), (None, None)]
+    found = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = [tuple(r) for r in found.collect()]
+    assert len(kept) == 5 and kept.count((None, None)) == 2
+    assert (5, other) in kept and (None, "alone it stays here") in kept and ((5, text) in kept) != ((5, near) in kept)

@@ -25,6 +25,16 @@ def test_edited_tree_equals_a_new_count(text, edits):
         assert tree.chars[1] == len(text)
 
 
+def test_many_edits_in_one_place_stay_small():
+    text, counts = "", piece_counts(default_ranks())
+    tree = TokenTree.build(text, counts)
+    for k in range(1500):
+        at = len(text) if k < 1000 else 500
+        text, encoded = tree.edit(text, at, at, f" word {k} and some more text.", counts)
+        assert encoded < 1000
+    assert tree.n_tokens == tokens(text) and tree.chars[1] == len(text)
+
+
 def test_small_edits_read_little_of_a_long_text(spark):
     text = "some words, and more. " * 20_000
     rows = [(1, text, [(9, 12, "old"), (100_000, 100_000, " new")], "x"), (1, None, [(0, 4, "a b")], "x"), (None, "kept", None, None), (2, "", [], "")]
