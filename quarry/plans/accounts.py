@@ -8,7 +8,7 @@ as they are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
@@ -92,6 +92,71 @@ def export_accounts(spark: SparkSession, accounts: TableRef, destination: str, r
     return copy
 
 
+def _without_each(name: Column) -> Column:
+    """The name without its first character, without its second, and so on."""
+    places = F.when(F.length(name) > 0, F.sequence(F.lit(1), F.length(name)))
+    return F.transform(places, lambda i: F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1)))
+
+
+def _with_neighbours_swapped(name: Column) -> Column:
+    """The different names that come from swapping two characters next to each other."""
+    places = F.when(F.length(name) > 1, F.sequence(F.lit(1), F.length(name) - 1))
+    swap = lambda i: F.concat(
+        F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1, F.lit(1)), F.substr(name, i, F.lit(1)), F.substr(name, i + 2)
+    )
+    return F.filter(F.transform(places, swap), lambda other: other != name)
+
+
+def twin_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts whose usernames are equal or one edit apart, the case of A to Z aside.
+
+    An edit inserts, removes or replaces a character, or swaps two neighbours.
+    Accounts are first reduced to their different names, so a very common name
+    costs no more than a rare one.  Names that differ in one character are equal
+    without it: they are found by grouping on what is left and the place, and
+    such a group holds at most one name per character there is.  The other edits
+    are looked up among the names.  No two names are ever compared.
+    """
+    ensure_checkpoint_dir(accounts.sparkSession)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    named = accounts.filter("username IS NOT NULL").select("user_id", "username", F.translate("username", upper, lower).alias("name"))
+    names = named.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first_id")).checkpoint()
+
+    member = F.struct("first_id", "n", "name")
+    left = names.select("first_id", "n", "name", F.posexplode(_without_each(F.col("name"))).alias("place", "left"))
+    alike = left.groupBy("left", "place").agg(F.sort_array(F.collect_list(member)).alias("members")).filter(F.size("members") > 1)
+    total = F.aggregate("members", F.lit(0).cast("long"), lambda n, m: n + m["n"])
+    first_other = lambda m: F.when(m["name"] == F.get("members", 0)["name"], F.get("members", 1)["first_id"]).otherwise(F.get("members", 0)["first_id"])
+    replaced = alike.withColumn("total", total).select(
+        F.inline(F.transform("members", lambda m: F.struct(m["name"].alias("name"), (F.col("total") - m["n"]).alias("n"), first_other(m).alias("first_id"))))
+    )
+    other = names.select(F.col("name").alias("other"), F.col("n").alias("other_n"), F.col("first_id").alias("other_id"))
+    shorter = names.withColumn("other", F.explode(F.array_distinct(_without_each(F.col("name"))))).join(other, "other")
+    swapped = names.withColumn("other", F.explode(_with_neighbours_swapped(F.col("name")))).join(other, "other")
+    edited = (
+        replaced.union(shorter.select("name", "other_n", "other_id"))
+        .union(shorter.select("other", "n", "first_id"))
+        .union(swapped.select("name", "other_n", "other_id"))
+        .groupBy("name")
+        .agg(F.sum("n").alias("edited"), F.min("first_id").alias("edited_id"))
+    )
+    repeated = names.filter("n > 1").select("name", "first_id")
+    second = named.join(repeated, "name").filter("user_id > first_id").groupBy("name").agg(F.min("user_id").alias("second_id"))
+    known = names.join(edited, "name", "left").join(second, "name", "left").filter("n > 1 OR edited IS NOT NULL")
+    same_name = F.when(F.col("user_id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id"))
+    return named.join(known, "name").select(
+        "user_id",
+        "username",
+        (F.col("n") - 1 + F.coalesce("edited", F.lit(0))).alias("twins"),
+        F.least(same_name, "edited_id").alias("first_twin_id"),
+    )
+
+
+def account_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that may belong to one person, to review before roles are given out."""
+    return twin_accounts(read_accounts(spark, data_dir))
+
+
 def roles_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles_without_accounts(read_roles(spark, data_dir), read_accounts(spark, data_dir))
 
@@ -100,6 +165,11 @@ def role_account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles_with_accounts(read_roles(spark, data_dir), read_accounts(spark, data_dir))
 
 
+ACCOUNT_TWINS_SQL = (
+    "SELECT a.user_id, a.username, count(*)::BIGINT AS twins, min(b.user_id) AS first_twin_id FROM accounts a JOIN accounts b "
+    "ON a.user_id <> b.user_id AND damerau_levenshtein(lower(a.username), lower(b.username)) <= 1 GROUP BY a.user_id, a.username"
+)
+
 ROLES_WITHOUT_ACCOUNT_SQL = (
     "SELECT role_id, role_name FROM roles r WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.user_id = r.role_id)"
 )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import decimal_number
 from quarry.functions.times import parse_timestamp
+from quarry.operators.dedup import latest_per_key
 from quarry.operators.filters import with_columns_once
 from quarry.operators.profiles import profile_columns
 from quarry.operators.sets import cached_scan
-from quarry.plans.incidents import us12_sql, read_incidents
+from quarry.plans.incidents import DEFAULT_CUTOFF, is_arrest, read_incidents, us12_sql
 from quarry.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from quarry.session import job_dir
 from quarry.sources.files import scan_quoted_csv
@@ -87,8 +88,68 @@ def incident_version_history(spark: SparkSession, data_dir: str, output: str | N
     return spark.read.parquet(output)
 
 
+# ---------------------------------------------------------------- figures as once known
+
+
+def figures_as_known(raw: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Incidents and arrests per month as the reports stood at the end of every month with updates.
+
+    Of each report only the last version of a month counts, however often it was
+    delivered.  It adds to its incident month until a later version takes its
+    place, so a report contributes two rows per change rather than one for every
+    month that it lasts; running totals over the changes give the figures.  A
+    version without a readable ``updated_on`` counts as older than all others.
+    """
+    texts = raw.select("incident_id", "date", "arrest", "updated_on")
+    versions = with_columns_once(texts, {"updated": parse_timestamp("updated_on"), "time": parse_timestamp("date")})
+    month = F.trunc("updated", "month")
+    ends = sorted(versions.agg(F.collect_set(month)).first()[0])  # one date per calendar month
+    first = F.lit(ends[0] if ends else None).cast("date")
+    versions = versions.drop("updated_on").withColumn("month", F.coalesce(month, first))
+    last = latest_per_key(versions, ["incident_id", "month"], [F.col("updated"), F.col("arrest"), F.col("date")])
+
+    counted = F.when(F.col("time") <= F.lit(cutoff).cast("timestamp"), F.trunc("time", "month"))
+    part = lambda of, sign: F.struct(
+        of["incident_month"].alias("incident_month"), F.lit(sign).alias("incidents"), (of["arrest"] * sign).alias("arrests")
+    )
+    now = F.struct(counted.alias("incident_month"), F.coalesce(is_arrest(), F.lit(False)).cast("int").alias("arrest"))
+    before = F.lag("now").over(Window.partitionBy("incident_id").orderBy("month"))
+    states = last.select("incident_id", "month", now.alias("now")).withColumn("before", before)
+    changes = states.select("month", F.inline(F.array(part(F.col("now"), 1), part(F.col("before"), -1))))
+    changes = changes.filter("incident_month IS NOT NULL").groupBy("incident_month", "month").agg(
+        F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests")
+    )
+    order = Window.partitionBy("incident_month").orderBy("month")
+    figures = changes.select(
+        "incident_month",
+        "month",
+        F.lead("month").over(order).alias("next"),
+        F.sum("incidents").over(order).alias("incidents"),
+        F.sum("arrests").over(order).alias("arrests"),
+    )
+    holds = lambda m: (m >= F.col("month")) & (F.col("next").isNull() | (m < F.col("next")))
+    months = F.filter(F.array(*map(F.lit, ends)).cast("array<date>"), holds)
+    as_of = F.explode(F.transform(months, F.last_day)).alias("as_of")
+    return figures.filter("incidents > 0").select(as_of, "incident_month", "incidents", "arrests")
+
+
+def arrests_as_known(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How each month's incident and arrest figures grew and were corrected later."""
+    return figures_as_known(read_incidents(spark, data_dir), cutoff)
+
+
 # ---------------------------------------------------------------- statements (DuckDB)
 
+ARRESTS_AS_KNOWN_SQL = (
+    "WITH v AS (SELECT DISTINCT incident_id, arrest, date AS written, " + us12_sql("date") + " AS d, " + us12_sql("updated_on") + " AS u "
+    "FROM incident_reports), m AS (SELECT DISTINCT date_trunc('month', u) AS m FROM v WHERE u IS NOT NULL), "
+    "s AS (SELECT m, d, arrest, row_number() OVER (PARTITION BY m, incident_id "
+    "ORDER BY u DESC NULLS LAST, arrest DESC NULLS LAST, written DESC NULLS LAST) AS place "
+    "FROM m JOIN v ON u IS NULL OR u < m + INTERVAL 1 MONTH) "
+    "SELECT last_day(m)::DATE AS as_of, date_trunc('month', d)::DATE AS incident_month, count(*)::BIGINT AS incidents, "
+    "(count(*) FILTER (WHERE arrest = 'true'))::BIGINT AS arrests FROM s WHERE place = 1 AND d <= TIMESTAMP '2018-11-11' GROUP BY 1, 2"
+)
+
 INCIDENT_COLUMN_PROFILE_SQL = (
     "WITH v AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c}::VARCHAR AS value FROM incident_reports" for c in INCIDENT_COLUMNS) + "), "
     "c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL) "

@@ -56,9 +56,12 @@ def origin_counts(ok: DataFrame) -> DataFrame:
     )
 
 
-def outages(probes: DataFrame) -> DataFrame:
+def failed_runs(probes: DataFrame) -> DataFrame:
     """Unbroken runs of failed calls (any status but 200, or none), in order of time and request.
 
+    One row per run: its ``first`` and ``last`` call, ``failed_calls``, and the
+    ``success`` that ended it.
+
     The failed calls before one and the same success are one outage.  That
     success is looked up within the hour first and then among the first
     successes of later hours, so no task orders more calls than an hour holds,
@@ -79,13 +82,17 @@ def outages(probes: DataFrame) -> DataFrame:
         failed.join(hours, F.col("hour").eqNullSafe(F.col("__hour")))
         .groupBy(F.coalesce("same_hour", "later_hour").alias("success"))
         .agg(F.min("call").alias("first"), F.max("call").alias("last"), F.count(F.lit(1)).alias("failed_calls"))
-        .select(
-            F.col("first.request_id").alias("first_request_id"),
-            F.col("first.requested_at").alias("started_at"),
-            F.col("last.requested_at").alias("last_failed_at"),
-            "failed_calls",
-            F.col("success.requested_at").alias("recovered_at"),
-        )
+    )
+
+
+def outages(probes: DataFrame) -> DataFrame:
+    """The runs of failed calls with their start, length and end."""
+    return failed_runs(probes).select(
+        F.col("first.request_id").alias("first_request_id"),
+        F.col("first.requested_at").alias("started_at"),
+        F.col("last.requested_at").alias("last_failed_at"),
+        "failed_calls",
+        F.col("success.requested_at").alias("recovered_at"),
     )
 
 
@@ -120,6 +127,14 @@ PROBE_ORIGIN_COUNTS_SQL = (
     "max(requested_at) AS last_seen FROM probe_responses WHERE status_code = 200 GROUP BY 1"
 )
 
+PROBE_OUTAGE_ALERTS_SQL = (
+    "WITH c AS (SELECT *, coalesce(status_code = 200, false) AS ok, row_number() OVER (ORDER BY requested_at, request_id) AS place FROM probe_responses), "
+    "b AS (SELECT *, lag(ok, 1, true) OVER (ORDER BY place) AS before, coalesce(max(CASE WHEN ok THEN place END) "
+    "OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS success FROM c) "
+    "SELECT request_id, requested_at, CASE WHEN ok THEN 'up' ELSE 'down' END AS alert, "
+    "CASE WHEN ok THEN place - success - 1 END AS failed_calls FROM b WHERE ok <> before"
+)
+
 PROBE_OUTAGES_SQL = (
     "WITH c AS (SELECT *, coalesce(status_code = 200, false) AS ok FROM probe_responses), "
     "n AS (SELECT *, count(*) FILTER (WHERE ok) OVER (ORDER BY requested_at, request_id) AS successes FROM c), "

@@ -1,4 +1,4 @@
-"""Checks of the weather load: days without readings, and rows that differ from their source."""
+"""Checks of the weather load: days without readings, what was known before, and rows that differ from their source."""
 
 from __future__ import annotations
 
@@ -55,6 +55,48 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
     )
 
 
+def last_known_readings(responses: DataFrame) -> DataFrame:
+    """Every call without a valid reading, next to the last one its city had before it.
+
+    A reading counts as known only from the moment after it was made; of several
+    made at once the greatest ``request_id`` wins.  Copies of a call count once.
+    It is looked up among the city's calls of the same day first, then among the
+    last readings of earlier days, so no task orders more than a city's calls of
+    one day, or one row per day.
+    """
+    ensure_checkpoint_dir(responses.sparkSession)
+    answered = F.col("status_code").eqNullSafe(200)
+    call = ["request_id", "city_query", "run_date", "requested_at", "status_code"]
+    marked = validate_flat(flatten_responses(responses.withColumn("body", F.when(answered, F.col("body"))), call))
+    reading = F.struct(
+        F.col("requested_at").alias("reading_at"),
+        F.col("request_id").alias("reading_id"),
+        F.col("temp").cast("float").alias("temp"),
+        F.col("humidity").cast("float").alias("humidity"),
+        "weather",
+    )
+    valid = F.col("valid") & answered
+    calls = marked.select(*call, F.to_date("requested_at").alias("day"), valid.alias("valid"), F.when(valid, reading).alias("reading"))
+    calls = calls.dropDuplicates(["request_id"]).checkpoint()
+
+    # At one moment, calls without a reading come first: they don't know the others yet.
+    order = Window.partitionBy("city_query", "day").orderBy("requested_at", "valid", "request_id")
+    same_day = F.last("reading", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    days = calls.groupBy("city_query", "day").agg(F.max("reading").alias("latest"))
+    earlier = Window.partitionBy("city_query").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("city_query", "day", F.last("latest", ignorenulls=True).over(earlier).alias("earlier"))
+    missing = calls.withColumn("same_day", same_day).filter("NOT valid").join(days, ["city_query", "day"], "left")
+    known = F.when(F.col("city_query").isNotNull(), F.coalesce("same_day", "earlier"))
+    return missing.withColumn("known", known).select(
+        *call, *[F.col(f"known.{c}").alias(c) for c in ("reading_id", "reading_at", "temp", "humidity", "weather")]
+    )
+
+
+def weather_last_known_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every call that brought no valid reading, what to show instead."""
+    return last_known_readings(read_responses(spark, data_dir))
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days for which a city has no valid weather reading, as date ranges."""
     return coverage_gaps(read_responses(spark, data_dir))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import job_dir
+
 
 def read_table(
     spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
@@ -142,18 +144,30 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line with ``file_name``, 1-based ``line_no`` and ``value``.
 
-    Each file is read whole by one task (line numbers need the file's start),
-    so this suits many small files, such as daily text drops; large single
-    files should go through :func:`scan_lines`.  A final line break does not
-    start an extra empty line.
+    Lines end at a line feed, a carriage return, or both; a final line break does
+    not start an extra empty line, and a byte order mark is no part of the text.
+    Large files are read in blocks by many tasks.  A line's number is its place in
+    its block plus the lines of all earlier blocks of the file, of which there is
+    one short row each.  The lines are written to the work folder on the way, so
+    they keep their places even if a task is run again.  In folders partitioned by
+    ``file_name``, that is the name; otherwise it is the path.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_replace(F.col("value"), "\\r?\\n$", "").alias("text"),
+    lines = spark.read.text(path)
+    name = F.col("file_name") if "file_name" in lines.columns else F.col("_metadata.file_path")
+    folder = job_dir(spark, "numbered_lines")
+    lines.select(
+        name.cast("string").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),  # in order within a block
+        "value",
+    ).write.parquet(folder)
+    lines = spark.read.schema("file_name string, block long, row long, value string").parquet(folder)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "value"
     )
-    return files.select(
-        "file_name", F.posexplode(F.split(F.col("text"), "\\r?\\n")).alias("pos", "value")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

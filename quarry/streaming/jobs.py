@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import branch_means
 from quarry.operators.validation import split_by_status
 from quarry.plans.passengers import BRANCH_ROUTES
+from quarry.plans.probes import PROBE_SCHEMA, failed_runs
 from quarry.plans.weather import (
     CHECKED_FIELDS,
     daily_valid_counts,
@@ -24,9 +25,9 @@ from quarry.plans.weather import (
     validate_flat,
 )
 from quarry.schemas import PASSENGER_SCHEMA, WEATHER_RESPONSE_SCHEMA, WEATHER_TARGET_COLUMNS
-from quarry.session import job_dir
+from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.sinks import child_folders
-from quarry.streaming.files import POLL_INTERVAL, run_incremental, stream_file_arrivals, write_batch, write_snapshot
+from quarry.streaming.files import POLL_INTERVAL, batch_folder, run_incremental, stream_file_arrivals, write_batch, write_snapshot
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
@@ -213,3 +214,51 @@ def start_segment_means(
         interval=interval,
         output_mode="complete",
     )
+
+
+ALERT_SCHEMA = "request_id long, requested_at timestamp_ntz, alert string, failed_calls long"
+_OPEN_OUTAGE = "request_id long, requested_at timestamp_ntz, failed_calls long"
+
+
+def send_outage_alerts(
+    stream: DataFrame, alerts: str, state: str, checkpoint: str, available_now: bool = True, interval: str = POLL_INTERVAL
+) -> None:
+    """Write an alert as soon as the probed endpoint goes down, and one when it is back.
+
+    The calls must arrive in order of time.  What a batch leaves behind is at
+    most one row: the last failed call of an outage that is still going on, and
+    how many there were.  The next batch starts with that call, so an outage may
+    span any number of batches.  Alerts and state have a folder per batch; a
+    batch that is run again reads the state before it and replaces its own.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        before = spark.read.schema(_OPEN_OUTAGE).parquet(batch_folder(state, batch_id - 1)).first() if batch_id else None
+        calls = batch.select("request_id", "requested_at", "status_code")
+        if before:
+            still_down = spark.createDataFrame([(before.request_id, before.requested_at, None)], calls.schema)
+            calls = calls.union(still_down)
+        known = F.col("first.request_id").eqNullSafe(F.lit(before and before.request_id).cast("long"))
+        runs = failed_runs(calls).withColumn("known", known & F.lit(before is not None)).checkpoint()
+        failed = F.col("failed_calls") + F.when(F.col("known"), F.lit(before.failed_calls - 1 if before else 0)).otherwise(0)
+        alert = lambda call, kind, n: [F.col(f"{call}.request_id"), F.col(f"{call}.requested_at"), F.lit(kind).alias("alert"), n.alias("failed_calls")]
+        down = runs.filter("NOT known").select(alert("first", "down", F.lit(None).cast("long")))
+        up = runs.filter("success IS NOT NULL").select(alert("success", "up", failed))
+        write_batch(down.union(up), alerts, batch_id)
+        going_on = runs.filter("success IS NULL").select("last.request_id", "last.requested_at", failed.alias("failed_calls"))
+        write_batch(going_on, state, batch_id)
+
+    run_incremental(stream, handle, checkpoint, available_now, interval)
+
+
+def probe_outage_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One scheduled run over the probes that landed since the last; returns all alerts so far.
+
+    Progress, state and alerts are kept under ``root``.
+    """
+    root = root or job_dir(spark, "probe_outage_alerts")
+    stream = table_stream(spark, data_dir, "probe_responses", PROBE_SCHEMA)
+    send_outage_alerts(stream, f"{root}/alerts", f"{root}/state", f"{root}/checkpoint")
+    return spark.read.schema(f"{ALERT_SCHEMA}, load_batch int").parquet(f"{root}/alerts").drop("load_batch")

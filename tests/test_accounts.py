@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from compare import assert_same
@@ -83,3 +85,29 @@ def test_incomplete_export_fails(spark, small_dir, scratch_dir):
 
     with pytest.raises(RuntimeError, match="its copy"):
         accounts.export_accounts(spark, Forgetful(f"{small_dir}/accounts.parquet"), f"{scratch_dir}/copy")
+
+
+def test_twins_equal_a_comparison_of_all_names(spark, small_dir):
+    assert_same(accounts.account_twins(spark, small_dir), accounts.ACCOUNT_TWINS_SQL, small_dir)
+    dice = random.Random(9)
+    names = ["".join(dice.choices("abÄé😀 B", k=dice.randrange(5))) for _ in range(400)] + ["same"] * 50 + ["Same", "sam", None]
+    lower = [n and n.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) for n in names]
+
+    def twins(a, b):
+        if None in (a, b) or abs(len(a) - len(b)) > 1:
+            return False
+        if len(a) > len(b):
+            a, b = b, a
+        if len(a) < len(b):
+            return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+        other = [i for i in range(len(a)) if a[i] != b[i]]
+        return len(other) < 2 or (len(other) == 2 and other[1] == other[0] + 1 and a[other[0]] == b[other[1]] and a[other[1]] == b[other[0]])
+
+    want = []
+    for i, name in enumerate(names):
+        found = [k for k in range(len(names)) if k != i and twins(lower[i], lower[k])]
+        if found:
+            want.append((i, name, len(found), found[0]))
+    table = spark.createDataFrame(list(enumerate(names)), "user_id long, username string")
+    assert sorted(map(tuple, accounts.twin_accounts(table).collect())) == want
+    assert accounts.twin_accounts(table.limit(0)).collect() == []

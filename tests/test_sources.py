@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions import fill_template, parse_date, shift_date, stamp_run_date, weekday_name, weekday_number
 from quarry.operators.sets import cached_scan, union_all
 from quarry.plans import tally
+from quarry.session import session_conf
 from quarry.sources.files import scan_csv, scan_csv_inferred, scan_json, scan_numbered_lines, scan_text, sql_over_views, table_from_rows
 from quarry.sources.sinks import ensure_table, publish_dataset
 from quarry.schemas import WEATHER_TARGET_SCHEMA
@@ -161,3 +162,26 @@ def test_text_totals_number_lines_of_files_with_malformed_ones(spark, scratch_di
     totals = {r.Name: r.Sum for r in tally.key_value_totals_from_text(spark, folder, quarantine).collect()}
     assert totals == {"a": 3, "b": 5}
     assert [(os.path.basename(r.file_name), r.line_no) for r in spark.read.parquet(quarantine).collect()] == [("bad.txt", 3)]
+
+
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, scratch_dir):
+    ends = ["\n", "\r", "\r\n"]
+    lines = [f"line {k} " + "é" * (k % 50) for k in range(3000)]
+    with open(os.path.join(scratch_dir, "large.txt"), "wb") as out:
+        out.write("\ufeff".encode() + "".join(line + ends[k % 3] for k, line in enumerate(lines)).encode())
+    for size in ("1000", "7777", "128m"):
+        with session_conf(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "1"}):
+            found = scan_numbered_lines(spark, scratch_dir)
+        assert [r.value for r in found.orderBy("line_no").collect()] == lines
+        assert found.agg({"line_no": "max"}).first()[0] == 3000
+
+
+def test_tally_files_are_imported_with_their_quarantine(spark, scratch_dir):
+    # Made-up lines for the test, some deliberately malformed.
+    for name, text in (("007", "name, value\nax, 14\n\nby, x7\n"), ("b", "ax, 1")):
+        os.makedirs(os.path.join(scratch_dir, "files", f"file_name={name}"))
+        _write(os.path.join(scratch_dir, "files", f"file_name={name}", "part.txt"), text)
+    table = tally.import_tally_files(spark, os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "out"))
+    assert sorted(map(tuple, table.collect())) == [("007", 2, "ax", 14), ("b", 1, "ax", 1)]
+    held = spark.read.parquet(os.path.join(scratch_dir, "out", "quarantine")).select("file_name", "line_no", "value")
+    assert sorted(map(tuple, held.collect())) == [("007", 3, ""), ("007", 4, "by, x7")]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 
-from compare import _key, spark_rows
-from quarry.plans import passengers, weather
+from compare import _key, assert_same, spark_rows
+from quarry.plans import passengers, probes, weather
 from quarry.streaming import jobs
 
 
@@ -161,3 +161,19 @@ def test_incremental_merge_equals_the_batch_merge(spark, small_dir, scratch_dir)
     want = weather.merge_into_target(new_rows, existing)
     assert sorted(spark_rows(got), key=_key) == sorted(spark_rows(want), key=_key)
     assert again.count() == got.count()
+
+
+def test_outage_alerts_do_not_depend_on_the_batches(spark, small_dir, odd_dir, scratch_dir):
+    for n, folder in enumerate((small_dir, odd_dir)):
+        calls = probes.read_probes(spark, folder).orderBy("requested_at", "request_id").collect()
+        source, root = f"{scratch_dir}/landing{n}", f"{scratch_dir}/job{n}"
+        os.makedirs(source)
+        cuts = [0, 1, 2, 3, *range(17, len(calls), max(len(calls) // 12, 1)), len(calls)]
+        for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            part = spark.createDataFrame(calls[start:end], probes.PROBE_SCHEMA)
+            part.coalesce(1).write.parquet(f"{scratch_dir}/part{n}-{k}")
+            [name] = [f for f in os.listdir(f"{scratch_dir}/part{n}-{k}") if f.endswith(".parquet")]
+            os.rename(f"{scratch_dir}/part{n}-{k}/{name}", f"{source}/probe_responses_{k}.parquet")
+            found = jobs.probe_outage_alerts(spark, source, root)
+        assert_same(found, probes.PROBE_OUTAGE_ALERTS_SQL, folder)
+        assert_same(jobs.probe_outage_alerts(spark, source, root), probes.PROBE_OUTAGE_ALERTS_SQL, folder)

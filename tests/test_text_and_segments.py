@@ -18,7 +18,7 @@ from quarry.sources.sinks import publish_dataset
     "module,job",
     [(prose, "line_term_counts"), (prose, "term_counts_per_file"), (prose, "lines_publish"),
      (passengers, "segment_mean_age"), (passengers, "survival_by_class_sex"), (passengers, "passenger_age_by_class_sex"), (passengers, "passenger_sex_values"),
-     (probes, "probe_message_text"), (probes, "probe_origin_counts"), (probes, "probe_outages"), (prose, "prose_word_index")],
+     (probes, "probe_message_text"), (probes, "probe_origin_counts"), (probes, "probe_outages"), (prose, "prose_word_index"), (prose, "prose_phrase_search")],
 )
 def test_job_matches_statement(spark, small_dir, odd_dir, module, job):
     for folder in (small_dir, odd_dir):
@@ -131,3 +131,16 @@ def test_own_outcome_never_moves_the_chance(spark, small_dir):
         assert after.survival_chance == pytest.approx(before[one], abs=1e-9)
     alone = passengers.survival_chances(people.where(F.col("passenger_id") == min(before))).first()
     assert alone.survival_chance == 0.5
+
+
+def test_phrases_run_over_lines_and_overlap(spark, monkeypatch):
+    monkeypatch.setattr(prose, "LINES_PER_BLOCK", 2)
+    rows = [
+        ("a", 1, "to be, to"), ("a", 2, ""), ("a", 3, "be to"), ("a", 5, "-- be to be"), ("a", 4, None),
+        ("b", 1, "To be"), ("b", 2, "be to"), ("b", 7, "be"), ("c", 1, "to"), ("d", 1, "be to be"), ("e", 3, "to.be?to(be"),
+    ]
+    positions = prose.word_positions(spark.createDataFrame(rows, "file_name string, line_no int, value string"))
+    found = lambda phrase: sorted(map(tuple, prose.find_phrase(positions, phrase).collect()))
+    assert found("to be") == [("a", 4, 1, 1), ("b", 1, 2, 3), ("d", 1, 1, 3), ("e", 2, 3, 2)]
+    assert found("to -be- to") == [("a", 3, 1, 1), ("e", 1, 3, 2)]
+    assert found("...") == found("not there") == []
