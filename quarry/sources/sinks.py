@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import session_conf
+from quarry.session import job_dir, session_conf
 
 
 def publish_dataset(df: DataFrame, uri: str, fmt: str = "parquet") -> DataFrame:
@@ -139,3 +139,15 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows to the Parquet table at ``path`` by column name."""
     align_to(df, schema).write.mode("append").parquet(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's shared folder and read it back.
+
+    What follows no longer depends on the tasks before it, so a lost executor
+    costs no recomputation, and Spark knows the size of the written table when
+    it picks a join.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
