@@ -15,15 +15,16 @@ links connect.
    followers of one leader hold every pair that shares a key, at one row per
    follower rather than per pair.
 4. The followers of a leader are compared exactly, on their full shingle sets.
-   Many followers are dealt to several tasks, two blocks of them at a time, so
-   that each pair still meets.  Each task returns only the links that connect
-   its groups.
+   Many followers are dealt to blocks, each with the leader.  Those connected
+   with the leader there are in one group already and need not meet across
+   blocks; only the others are then compared with every follower.  Each task
+   returns only the links that connect its groups.
 5. Connected components of the links give the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,16 +32,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
 from quarry.llm.shingles import WordHasher, mix, shingle_sets
 from quarry.llm.tables import staged
+from quarry.operators.components import connected_components
 from quarry.sources.files import read_table
 
 #: Linked from this similarity on, in hundredths, unless the caller names another.
 MIN_PERCENT = 85
 #: Chance at most that two sets at the threshold share no key.
 MAX_MISSED = 7.1e-5
-#: Followers of one leader that a task compares with as many others at most.
+#: Followers of one leader that a task compares with each other, about.
 BLOCK = 2000
 #: Columns of the membership matrix held at a time when sets are compared.
 COLUMNS = 4096
@@ -97,8 +98,11 @@ def _member_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"set_hash": found[same], "shingles": [s.tobytes() for s, ok in zip(sets, same) if ok]})
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which pairs of distinct-valued sets have 100 * intersection >= percent * union, as a Boolean matrix."""
+def linked(sets: list[np.ndarray], percent: int, seeking: np.ndarray) -> np.ndarray:
+    """Which sets have 100 * intersection >= percent * union with those at the places ``seeking``, as a Boolean matrix.
+
+    It has a row for each of ``seeking`` and a column for each set.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, token, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -107,32 +111,83 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, token = owner[shared[token]], column[token[shared[token]]]
     order = np.argsort(token, kind="stable")
     owner, token = owner[order], token[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(seeking), len(sets)), np.float32)
     for at in range(0, int(shared.sum()), COLUMNS):
         lo, hi = np.searchsorted(token, [at, at + COLUMNS])
         member = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - at)), np.float32)
         member[owner[lo:hi], token[lo:hi] - at] = 1
-        common += member @ member.T
-    return (100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :])
+        common += member[seeking] @ member.T
+    near = (100 + percent) * common >= percent * (sizes[seeking, None] + sizes[None, :])
+    near[np.arange(len(seeking)), seeking] = True
+    return near
 
 
 def _links(group: pa.Table, percent: int) -> pa.Table:
-    """Links from each set to the smallest one that it is connected with inside this task."""
+    """Each set with the smallest one that it is connected with inside this task, if that is another or not the leader."""
     names = group["set_hash"].to_numpy()
+    seeks = np.unique(names[group["seeks"].to_numpy(zero_copy_only=False)])
     names, first = np.unique(names, return_index=True)
     raw = group["shingles"]
     sets = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in first]
-    near = linked(sets, percent)
-    root = np.full(len(sets), -1)
-    for start in range(len(sets)):
-        reached = np.zeros(len(sets), bool)
-        new = np.array([start]) if root[start] < 0 else np.empty(0, int)
+    near = linked(sets, percent, np.searchsorted(names, seeks))
+    root = np.arange(len(sets))
+    left = np.ones(len(seeks), bool)
+    while left.any():
+        new, reached = np.flatnonzero(left)[:1], np.zeros(len(sets), bool)
         while len(new):
-            reached[new] = True
-            new = np.flatnonzero(near[new].any(axis=0) & ~reached)
-        root[reached] = start
-    moved = root != np.arange(len(sets))
-    return pa.table({"a": names[moved], "b": names[root[moved]]})
+            left[new] = False
+            fresh = near[new].any(axis=0) & ~reached
+            reached |= fresh
+            new = np.flatnonzero(left & near[:, fresh].any(axis=1))
+        root[reached] = np.flatnonzero(reached)[0]
+    leader = group["leader"][0].as_py()
+    apart = names[root] != leader
+    told = apart | (root != np.arange(len(sets)))
+    return pa.table({"leader": np.full(told.sum(), leader), "a": names[told], "b": names[root[told]], "apart": apart[told]})
+
+
+def comparisons(followers: DataFrame, block: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Which sets meet in which task: first in blocks, each with the leader, then those still apart from it with all.
+
+    The second part is a function of what :func:`compare` returns for the
+    first.  In a task, sets that ``seek`` are compared with all others there.
+    """
+    blocks = followers.groupBy("leader").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = followers.join(blocks, "leader")
+    first = placed.select(
+        "leader",
+        F.explode(F.when(F.col("set_hash") == F.col("leader"), everywhere).otherwise(F.array(mine))).alias("block"),
+        F.lit(0).alias("part"),
+        "set_hash",
+        F.lit(True).alias("seeks"),
+    )
+
+    def second(found: DataFrame) -> DataFrame:
+        large = blocks.where("blocks > 1")
+        apart = found.where("apart").select("leader", F.col("a").alias("set_hash")).join(large, "leader")
+        parts = apart.groupBy("leader").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("set_hash", F.lit(1)), F.col("parts")).cast("int")
+        seeking = apart.join(parts, "leader").select(
+            "leader", F.explode(everywhere).alias("block"), part.alias("part"), "set_hash", F.lit(True).alias("seeks")
+        )
+        others = placed.join(parts, "leader").select(
+            "leader",
+            mine.alias("block"),
+            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            "set_hash",
+            F.lit(False).alias("seeks"),
+        )
+        return seeking.union(others)
+
+    return first, second
+
+
+def compare(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the sets dealt to each task: links from ``a`` to ``b``, and whether ``a`` is ``apart`` from the leader."""
+    tasks = dealt.join(sets, "set_hash").groupBy("leader", "block", "part")
+    return tasks.applyInArrow(lambda group: _links(group, percent), "leader long, a long, b long, apart boolean")
 
 
 def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
@@ -159,23 +214,15 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     followers = staged(keys.join(leaders, "key").select("leader", "set_hash").distinct(), "followers")
 
     ids = some.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
-    members = followers.select("set_hash").distinct().join(ids, "set_hash")
-    sets = docs.join(members, "doc_id").mapInPandas(_member_sets, "set_hash long, shingles binary")
 
-    blocks = followers.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")
-    other = F.explode(
-        F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != mine)
-        )
-    )
-    dealt = (
-        followers.join(blocks, "leader")
-        .select("leader", "set_hash", mine.alias("mine"), other.alias("other"))
-        .select("leader", "set_hash", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
-    )
-    tasks = dealt.join(sets, "set_hash").groupBy("leader", "low", "high")
-    links = tasks.applyInArrow(lambda group: _links(group, percent), "a long, b long")
+    def sets_of(dealt: DataFrame) -> DataFrame:
+        members = dealt.select("set_hash").distinct().join(ids, "set_hash")
+        return docs.join(members, "doc_id").mapInPandas(_member_sets, "set_hash long, shingles binary")
+
+    first, second = comparisons(followers, BLOCK)
+    near_leader = staged(compare(first, sets_of(followers), percent), "links")
+    rest = staged(second(near_leader), "apart")
+    links = near_leader.union(compare(rest, sets_of(rest), percent)).select("a", "b")
 
     roots = connected_components(links)
     component = (

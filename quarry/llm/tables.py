@@ -7,19 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import job_dir
+from quarry.sources import sinks
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the session's shared folder and read it back.
-
-    What follows no longer depends on the tasks before it, so a lost executor
-    costs no recomputation, and Spark knows the size of the written table when
-    it picks a join.
-    """
-    path = job_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` under the session's shared folder, among this package's tables, and read it back."""
+    return sinks.staged(df, f"llm/{name}")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

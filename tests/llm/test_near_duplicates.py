@@ -5,11 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from quarry.llm import near_duplicates
-from quarry.llm.components import connected_components
 from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -101,10 +101,22 @@ def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_components_of_a_long_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
-    found = {tuple(r) for r in connected_components(edges).collect()}
-    assert found == {(i, 0) for i in range(41)} | {(100, 99), (99, 99)}
+def test_edited_copies_are_compared_with_few_others(spark):
+    """Members that their leader's group already holds meet nobody else; the others meet every member."""
+    dice = random.Random(4)  # made-up sets: 300 near copies, 5 strangers
+    base = dice.sample(range(1, 1 << 40), 200)
+    sets = {k: np.unique(np.array(base[: 199 - k % 5] + [k], np.uint64)) for k in range(300)}
+    sets |= {k: np.array(dice.sample(range(1, 1 << 40), 50), np.uint64) for k in range(1000, 1005)}
+    followers = spark.createDataFrame([(0, k) for k in sets], "leader long, set_hash long")
+    rows = spark.createDataFrame([(k, bytearray(s.tobytes())) for k, s in sets.items()], "set_hash long, shingles binary")
+    first, second = near_duplicates.comparisons(followers, block=50)
+    assert first.count() == 305 + first.select("block").distinct().count() - 1  # each set once, the leader in every block
+    links = near_duplicates.compare(first, rows, 85).cache()
+    assert {r.a for r in links.where("apart").collect()} == set(range(1000, 1005))
+    dealt = second(links)
+    assert dealt.where("seeks").select("set_hash").distinct().count() == 5
+    assert dealt.where("NOT seeks").count() == 305
+    assert second(links.where("NOT apart")).count() == 0
 
 
 def test_rows_are_chosen_by_id_and_text(spark):
