@@ -216,7 +216,8 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     ids = some.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
 
     def sets_of(dealt: DataFrame) -> DataFrame:
-        members = dealt.select("set_hash").distinct().join(ids, "set_hash")
+        # Once written, a short list of members is known to be one, and the texts need no shuffle to meet it.
+        members = staged(dealt.select("set_hash").distinct().join(ids, "set_hash"), "members")
         return docs.join(members, "doc_id").mapInPandas(_member_sets, "set_hash long, shingles binary")
 
     first, second = comparisons(followers, BLOCK)
