@@ -45,6 +45,8 @@ MAX_MISSED = 7.1e-5
 BLOCK = 2000
 #: Columns of the membership matrix held at a time when sets are compared.
 COLUMNS = 4096
+#: Texts whose shingle sets a task holds at a time.
+PIECE = 500
 
 
 def bands_needed(percent: int) -> int:
@@ -75,9 +77,16 @@ def _bands(shingles: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return mix(mix(least[0::2]) + least[1::2]).view(np.int64)
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, few at a time: shingle sets take several times the memory of their texts."""
+    for batch in batches:
+        for at in range(0, len(batch), PIECE):
+            yield batch.iloc[at : at + PIECE]
+
+
 def _sketch(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFrame]:
     hasher, odd = WordHasher(), _multipliers(bands)
-    for batch in batches:
+    for batch in _pieces(batches):
         rows = [
             (len(s), _set_hash(s), _bands(s, odd)) if len(s) else (0, None, None)
             for s in shingle_sets(hasher, batch["text"].fillna(""))
@@ -91,10 +100,10 @@ def _sketch(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFram
 def _member_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The full shingle set of each document; rows whose id stands for another text go."""
     hasher = WordHasher()
-    for batch in batches:
+    for batch in _pieces(batches):
         sets = list(shingle_sets(hasher, batch["text"].fillna("")))
-        found = pd.Series([_set_hash(s) if len(s) else 0 for s in sets], dtype="int64")
-        same = (found == batch["set_hash"]).to_numpy()
+        found = np.array([_set_hash(s) if len(s) else 0 for s in sets], np.int64)
+        same = found == batch["set_hash"].to_numpy()
         yield pd.DataFrame({"set_hash": found[same], "shingles": [s.tobytes() for s, ok in zip(sets, same) if ok]})
 
 
@@ -116,7 +125,7 @@ def linked(sets: list[np.ndarray], percent: int, seeking: np.ndarray) -> np.ndar
         lo, hi = np.searchsorted(token, [at, at + COLUMNS])
         member = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - at)), np.float32)
         member[owner[lo:hi], token[lo:hi] - at] = 1
-        common += member[seeking] @ member.T
+        common += (member if len(seeking) == len(sets) else member[seeking]) @ member.T
     near = (100 + percent) * common >= percent * (sizes[seeking, None] + sizes[None, :])
     near[np.arange(len(seeking)), seeking] = True
     return near

@@ -15,7 +15,7 @@ import numpy as np
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Bytes of text hashed at a time; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
