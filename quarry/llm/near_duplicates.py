@@ -224,15 +224,16 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
 
     ids = some.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
 
-    def sets_of(dealt: DataFrame) -> DataFrame:
-        # Once written, a short list of members is known to be one, and the texts need no shuffle to meet it.
-        members = staged(dealt.select("set_hash").distinct().join(ids, "set_hash"), "members")
+    def sets_of(members: DataFrame) -> DataFrame:
         return docs.join(members, "doc_id").mapInPandas(_member_sets, "set_hash long, shingles binary")
 
     first, second = comparisons(followers, BLOCK)
-    near_leader = staged(compare(first, sets_of(followers), percent), "links")
+    members = followers.select("set_hash").distinct().join(ids, "set_hash")
+    near_leader = staged(compare(first, sets_of(members), percent), "links")
     rest = staged(second(near_leader), "apart")
-    links = near_leader.union(compare(rest, sets_of(rest), percent)).select("a", "b")
+    # Once written, this short list is known to be one, and the texts need no shuffle to meet it.
+    few = staged(rest.select("set_hash").distinct().join(ids, "set_hash"), "members")
+    links = near_leader.union(compare(rest, sets_of(few), percent)).select("a", "b")
 
     roots = connected_components(links)
     component = (
