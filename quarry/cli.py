@@ -13,6 +13,7 @@ import inspect
 
 from quarry.plans import (
     accounts,
+    hotspots,
     incident_patterns,
     incident_records,
     incidents,
@@ -25,11 +26,12 @@ from quarry.plans import (
     weather_checks,
 )
 from quarry.session import build_session
+from quarry.streaming import incident_counts
 from quarry.streaming import jobs as streaming_jobs
 
 _MODULES = (
     incidents, incident_patterns, incident_records, stations, weather, weather_checks, tally, prose, passengers, probes,
-    accounts, streaming_jobs,
+    accounts, hotspots, streaming_jobs, incident_counts,
 )
 
 
