@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from quarry.sources.files import read_table
 
+#: Groups of ids in which a language's examples are chosen first.
+ID_GROUPS = 64
 #: Texts of each language to learn from, and texts altogether, at most.
 EXAMPLES_PER_LANGUAGE = 400
 MAX_EXAMPLES = 20_000
@@ -84,6 +86,20 @@ def _packed_presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": batch["lang"], "ngrams": packed})
 
 
+def chosen_ids(labelled: DataFrame) -> DataFrame:
+    """``doc_id`` and ``lang`` of the examples: those with the smallest hashes of each language.
+
+    They are chosen in groups of a language's ids first, then among what the
+    groups leave, so that no task ranks a whole language.
+    """
+    group = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(ID_GROUPS)).alias("group")
+    ids = labelled.select("doc_id", "lang", group)
+    for keys in (["lang", "group"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES_PER_LANGUAGE)
+    return ids.orderBy("place", "lang").limit(MAX_EXAMPLES).select("doc_id", "lang")
+
+
 def train(docs: DataFrame) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of ``docs`` (``doc_id`` only picks rows); None without such texts.
 
@@ -91,10 +107,8 @@ def train(docs: DataFrame) -> LanguageModel | None:
     language, and ``MAX_EXAMPLES`` altogether.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    ids = ids.where(F.col("place") <= EXAMPLES_PER_LANGUAGE).orderBy("place", "lang").limit(MAX_EXAMPLES)
-    picked = labelled.select("doc_id", "lang", "text").join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"])
+    ids = chosen_ids(labelled)
+    picked = labelled.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"])
     rows = picked.mapInPandas(_packed_presence, "lang string, ngrams binary").limit(MAX_EXAMPLES).collect()
     if not rows:
         return None

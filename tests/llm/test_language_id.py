@@ -20,6 +20,14 @@ def test_held_out_accuracy(spark, small_dir):
     assert right > 0.97
 
 
+def test_examples_have_the_smallest_hashes_of_their_language(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "EXAMPLES_PER_LANGUAGE", 30)
+    rows = spark.range(3000).selectExpr("id % 2900 AS doc_id", "IF(id % 2900 % 50 = 0, 'fr', 'en') AS lang").repartition(7)
+    hashed = sorted((r.h, r.doc_id, r.lang) for r in rows.select("*", F.xxhash64("doc_id").alias("h")).collect())
+    want = [(i, lang) for name in ("en", "fr") for _, i, lang in [r for r in hashed if r[2] == name][:30]]
+    assert sorted(map(tuple, language_id.chosen_ids(rows).collect())) == sorted(want)
+
+
 def test_kernel_counts_shared_ngrams():
     a, b = language_id.ngram_presence("Hola"), language_id.ngram_presence("hola, ola")
     kernel = language_id._kernel(np.stack([a]), (b / np.sqrt(b.sum()))[:, None].astype(np.float32))
