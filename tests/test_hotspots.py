@@ -9,7 +9,7 @@ import random
 import pytest
 
 from quarry.operators.components import connected_components
-from quarry.plans.hotspots import hotspots, incident_hotspots
+from quarry.plans.hotspots import Grid, hotspots, incident_hotspots
 from quarry.plans.incidents import base_incidents
 
 SCHEMA = "incident_id long, date timestamp, latitude string, longitude string"
@@ -78,6 +78,15 @@ def test_limits_count_as_near_and_chains_grow(spark):
     assert [tuple(r) for r in found] == [(2, day(7), day(35), 10.0, 10.0, 20.0, 20.0, 5)]
 
 
+def test_each_incident_goes_to_few_blocks_and_long_hotspots_are_put_together(spark):
+    at = dt.datetime(2017, 1, 1)  # made-up incidents 200 m and half a day apart, over 60 km
+    rows = [(i, at + dt.timedelta(hours=12 * i), f"{41 + i * 0.0018:.4f}", "-87.7") for i in range(300)]
+    (found,) = hotspots(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert (found.first_incident_id, found.incidents, found.south, found.ended_at) == (1, 300, 41.0, rows[-1][1])
+    points = spark.range(20000).selectExpr("id * 7000000000 AS at", "41 + id * 7919 % 20000 / 4e4 AS latitude", "-87 - id * 104729 % 20000 / 4e4 AS longitude")
+    assert 20000 <= Grid(250, 7).spread(points).count() < 3 * 20000
+
+
 def test_whole_table(spark, tiny_dir, odd_dir):
     for folder in (tiny_dir, odd_dir):
         base = base_incidents(spark, folder).select("incident_id", "date", "latitude", "longitude")
