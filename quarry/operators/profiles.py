@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Values that one task counts, repeats included; more input means more tasks, not larger ones.
+VALUES_PER_TASK = 3_000_000
+
+
+def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``column_name, value, n``: how often each column of a batch has each value."""
+    for batch in batches:
+        for name, values in zip(batch.schema.names, batch.columns, strict=True):
+            value, n = pc.value_counts(values).flatten()
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), value, n], ["column_name", "value", "n"])
+
+
+def value_counts(df: DataFrame) -> DataFrame:
+    """``column_name, value, n``: each value of each column, as text, and how often it occurs.
+
+    Equal values are counted in each small batch of rows first, so a frequent one
+    costs a row per batch and no task has to hold all values it reads.
+    """
+    texts = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    tasks = 1 + df.count() * len(df.columns) // VALUES_PER_TASK
+    counted = texts.mapInArrow(_count_batches, "column_name string, value string, n long")
+    return counted.repartition(tasks, "column_name", "value").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: missing, blank, distinct and most frequent values.
 
-    Values are compared as text, exactly.  One scan turns every row into a
-    (column, value) pair per column; equal pairs are counted inside each task
-    first, so a frequent value costs one row per task.  Of equally frequent
-    values the smallest in code point order is the top one.
+    Values are compared as text, exactly.  Of equally frequent values the
+    smallest in code point order is the top one.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
-    counted = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counted = value_counts(df)
     # A row per column that counts nothing, so that an empty table has a profile too.
     names = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n long")
     value, none = F.col("value"), F.lit(0).cast("long")
