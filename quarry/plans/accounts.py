account_twins: names meet in one shuffle instead of several

Symptom: finding accounts with nearly equal usernames shuffled many times what it read.
Evidence: each name was listed three times over, once for replaced, removed and swapped characters each, with its full text and joined with all names again; 76 MB shuffled for 80,000 accounts, 1,087 JVM and 42 GC seconds per GB.
Fix: a name is listed once, whole and without each of its characters, with only the removed character beside it; all kinds of edits are recognised where the same text is left, and names that meet no other are dropped there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 214 s, shuffle 1.63 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 306 -> 273 MB; at 6 GB of input CPU 1877 -> 845 s, shuffle 10.89 -> 3.43 GB, spill 1.94 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 273 -> 382 MB; with hot keys, at 1 GB of input CPU 461 -> 320 s, shuffle 1.63 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 306 -> 273 MB.

@@ -8,7 +8,7 @@ as they are small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
@@ -107,47 +107,70 @@ def _with_neighbours_swapped(name: Column) -> Column:
     return F.filter(F.transform(places, swap), lambda other: other != name)
 
 
+def _names_with_twins(names: DataFrame) -> DataFrame:
+    """Names that several accounts have or that are one edit from others (``edited`` accounts, the first is ``edited_id``).
+
+    Each name is dealt out whole (place 0) and without each of its characters,
+    and meets the names of which the same is ``left``.  They are one edit apart if
+    one is whole, if both lack the character at the same place, or if the same
+    character was removed from neighbouring places.
+    """
+    name, n, first_id, place, left = map(F.col, ("name", "n", "first_id", "place", "left"))
+    whole = place == 0
+    cuts = F.concat(F.array(name), F.coalesce(_without_each(name), F.array().cast("array<string>")))
+    removed = F.when(~whole, F.substr(name, place, F.lit(1))).alias("removed")
+    # One sort serves these windows and those of a single place.
+    everyone = (Window.unboundedPreceding, Window.unboundedFollowing)
+    alike = Window.partitionBy("left").orderBy("place", "first_id", "removed").rowsBetween(*everyone)
+    dealt = names.select("name", "n", "first_id", F.posexplode(cuts).alias("place", "left")).select("n", "first_id", "place", "left", removed)
+    met = dealt.withColumn("members", F.count(F.lit(1)).over(alike)).filter("members > 1 OR (place = 0 AND n > 1)")
+    met = met.withColumn("name", F.when(whole, left).otherwise(F.overlay("left", "removed", "place", F.lit(0))))
+    # The same is left of "aab" without its first or its second character; only the first counts.
+    met = met.withColumn("shorter", ~whole & (F.array_position(_without_each(name), left) == place))
+
+    shorter = F.col("shorter")
+    by_id = Window.partitionBy("left", "place").orderBy("first_id", "removed")
+    first_other = F.when(F.row_number().over(by_id) > 1, F.first(first_id).over(by_id)).otherwise(F.lead(first_id).over(by_id))
+    of = lambda accounts, first: F.struct(accounts.alias("n"), first.alias("first_id"))
+    met = met.withColumns({
+        "added": of(F.sum(F.when(shorter, n)).over(alike), F.min(F.when(shorter, first_id)).over(alike)),
+        "missing": of(F.max(F.when(whole, n)).over(alike), F.max(F.when(whole, first_id)).over(alike)),
+        "replaced": of(F.sum(n).over(by_id.rowsBetween(*everyone)) - n, first_other),
+    })
+    met = met.withColumn("next", F.lead(F.struct("name", "n", "first_id")).over(Window.partitionBy("left", "removed").orderBy("place")))
+    swapped = F.array_contains(_with_neighbours_swapped(name), F.col("next.name"))
+    others = [(whole, "added"), (shorter, "missing"), (~whole, "replaced"), (swapped, "next")]
+    edited = sum(F.coalesce(F.when(has, F.col(f"{kind}.n")), F.lit(0)) for has, kind in others)
+    edited_id = F.least(*[F.when(has, F.col(f"{kind}.first_id")) for has, kind in others])
+    return (
+        met.select("name", "n", "first_id", edited.alias("edited"), edited_id.alias("edited_id"))
+        .groupBy("name")
+        .agg(F.max("n").alias("n"), F.min("first_id").alias("first_id"), F.sum("edited").alias("edited"), F.min("edited_id").alias("edited_id"))
+        .filter("n > 1 OR edited > 0")
+    )
+
+
 def twin_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts whose usernames are equal or one edit apart, the case of A to Z aside.
 
     An edit inserts, removes or replaces a character, or swaps two neighbours.
     Accounts are first reduced to their different names, so a very common name
-    costs no more than a rare one.  Names that differ in one character are equal
-    without it: they are found by grouping on what is left and the place, and
-    such a group holds at most one name per character there is.  The other edits
-    are looked up among the names.  No two names are ever compared.
+    costs no more than a rare one.  Names one edit apart are found by what is left
+    of them without one character; no two names are ever compared.
     """
     ensure_checkpoint_dir(accounts.sparkSession)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     named = accounts.filter("username IS NOT NULL").select("user_id", "username", F.translate("username", upper, lower).alias("name"))
     names = named.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("first_id")).checkpoint()
 
-    member = F.struct("first_id", "n", "name")
-    left = names.select("first_id", "n", "name", F.posexplode(_without_each(F.col("name"))).alias("place", "left"))
-    alike = left.groupBy("left", "place").agg(F.sort_array(F.collect_list(member)).alias("members")).filter(F.size("members") > 1)
-    total = F.aggregate("members", F.lit(0).cast("long"), lambda n, m: n + m["n"])
-    first_other = lambda m: F.when(m["name"] == F.get("members", 0)["name"], F.get("members", 1)["first_id"]).otherwise(F.get("members", 0)["first_id"])
-    replaced = alike.withColumn("total", total).select(
-        F.inline(F.transform("members", lambda m: F.struct(m["name"].alias("name"), (F.col("total") - m["n"]).alias("n"), first_other(m).alias("first_id"))))
-    )
-    other = names.select(F.col("name").alias("other"), F.col("n").alias("other_n"), F.col("first_id").alias("other_id"))
-    shorter = names.withColumn("other", F.explode(F.array_distinct(_without_each(F.col("name"))))).join(other, "other")
-    swapped = names.withColumn("other", F.explode(_with_neighbours_swapped(F.col("name")))).join(other, "other")
-    edited = (
-        replaced.union(shorter.select("name", "other_n", "other_id"))
-        .union(shorter.select("other", "n", "first_id"))
-        .union(swapped.select("name", "other_n", "other_id"))
-        .groupBy("name")
-        .agg(F.sum("n").alias("edited"), F.min("first_id").alias("edited_id"))
-    )
     repeated = names.filter("n > 1").select("name", "first_id")
     second = named.join(repeated, "name").filter("user_id > first_id").groupBy("name").agg(F.min("user_id").alias("second_id"))
-    known = names.join(edited, "name", "left").join(second, "name", "left").filter("n > 1 OR edited IS NOT NULL")
+    known = _names_with_twins(names).join(second, "name", "left")
     same_name = F.when(F.col("user_id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id"))
     return named.join(known, "name").select(
         "user_id",
         "username",
-        (F.col("n") - 1 + F.coalesce("edited", F.lit(0))).alias("twins"),
+        (F.col("n") - 1 + F.col("edited")).alias("twins"),
         F.least(same_name, "edited_id").alias("first_twin_id"),
     )
 

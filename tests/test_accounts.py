@@ -91,6 +91,7 @@ def test_twins_equal_a_comparison_of_all_names(spark, small_dir):
     assert_same(accounts.account_twins(spark, small_dir), accounts.ACCOUNT_TWINS_SQL, small_dir)
     dice = random.Random(9)
     names = ["".join(dice.choices("abÄé😀 B", k=dice.randrange(5))) for _ in range(400)] + ["same"] * 50 + ["Same", "sam", None]
+    names += ["".join(dice.choices("xy", k=dice.randrange(8))) for _ in range(100)]  # the same characters in a row
     lower = [n and n.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) for n in names]
 
     def twins(a, b):
@@ -111,3 +112,14 @@ def test_twins_equal_a_comparison_of_all_names(spark, small_dir):
     table = spark.createDataFrame(list(enumerate(names)), "user_id long, username string")
     assert sorted(map(tuple, accounts.twin_accounts(table).collect())) == want
     assert accounts.twin_accounts(table.limit(0)).collect() == []
+
+
+def test_twins_of_accounts_listed_twice(spark):
+    rows = [(1, "ann"), (1, "ann"), (2, "anm"), (3, "bob"), (3, "rob"), (4, "alone"), (4, None), (5, "")]  # made-up accounts
+    found = accounts.twin_accounts(spark.createDataFrame(rows, "user_id long, username string")).collect()
+    assert sorted(map(tuple, found)) == [(1, "ann", 2, 2), (1, "ann", 2, 2), (2, "anm", 2, 1), (3, "bob", 1, 3), (3, "rob", 1, 3)]
+
+
+def test_names_are_dealt_out_once_to_find_twins(spark, small_dir):
+    plan = accounts.account_twins(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1
