@@ -185,3 +185,11 @@ def test_tally_files_are_imported_with_their_quarantine(spark, scratch_dir):
     assert sorted(map(tuple, table.collect())) == [("007", 2, "ax", 14), ("b", 1, "ax", 1)]
     held = spark.read.parquet(os.path.join(scratch_dir, "out", "quarantine")).select("file_name", "line_no", "value")
     assert sorted(map(tuple, held.collect())) == [("007", 3, ""), ("007", 4, "by, x7")]
+
+
+def test_lines_are_not_shuffled_to_be_numbered(spark, scratch_dir):
+    for k in range(3):
+        _write(os.path.join(scratch_dir, f"{k}.txt"), "a\nb\n")
+    lines = scan_numbered_lines(spark, scratch_dir)
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line_no for r in lines.collect()) == [1, 1, 1, 2, 2, 2]
