@@ -43,18 +43,20 @@ def import_incident_csv(spark: SparkSession, path: str, root: str | None = None)
     root = root or job_dir(spark, "incident_csv_import")
     raw = scan_quoted_csv(spark, path, INCIDENT_SCHEMA)
     overwrite = lambda df, name: df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/{name}")
-    with cached_scan(with_columns_once(raw, {"__time": parse_timestamp("date")})) as records:
-        typed = {
-            "date": F.col("__time"),
-            "arrest": _flag("arrest"),
-            "domestic": _flag("domestic"),
-            "latitude": decimal_number("latitude"),
-            "longitude": decimal_number("longitude"),
-            "updated_on": parse_timestamp("updated_on"),
-        }
-        usable = records.filter("__time IS NOT NULL")
-        overwrite(usable.select(*[typed.get(c, F.col(c)).alias(c) for c in INCIDENT_COLUMNS]), "incidents")
-        overwrite(records.filter("__time IS NULL").drop("__time"), "quarantine")
+    typed = {
+        "date": F.col("__time"),
+        "arrest": _flag("arrest"),
+        "domestic": _flag("domestic"),
+        "latitude": decimal_number("latitude"),
+        "longitude": decimal_number("longitude"),
+        "updated_on": parse_timestamp("updated_on"),
+    }
+    # Both writes share one reading of the files; raw text is kept for them only of the records held back.
+    held_back = F.when(F.col("__time").isNull(), F.struct(*raw.columns)).alias("__held_back")
+    timed = with_columns_once(raw, {"__time": parse_timestamp("date")})
+    with cached_scan(timed.select(*[typed.get(c, F.col(c)).alias(c) for c in INCIDENT_COLUMNS], held_back)) as records:
+        overwrite(records.filter("__held_back IS NULL").drop("__held_back"), "incidents")
+        overwrite(records.filter("__held_back IS NOT NULL").select("__held_back.*"), "quarantine")
     return spark.read.parquet(f"{root}/incidents")
 
 
